@@ -22,6 +22,11 @@ from pitlake.plans import reports
 from pitlake.plans import research
 from pitlake.sources import listings as lst
 from pitlake.sources import prices as px
+from pitlake.sources import reports as rep
+from pitlake.sources import csv_reports as csvr
+from pitlake.sources import tables as tab
+from pitlake.plans import ingest as ing
+from pitlake.operators import validation as val
 
 MONTHLY_RUNS = (("gst", "eway_value_cr"), ("railway", "freight_mt"))
 BACKTEST_FACTOR = "gst_eway_composite"
@@ -336,3 +341,106 @@ def feature_daily_counts(spark, tables_dir) -> DataFrame:
 
 def factor_catalogue(spark, tables_dir, as_of="2024-12-31") -> DataFrame:
     return reports.factor_catalogue(_features(spark, tables_dir), as_of)
+
+
+# ------------------------------------------------------------------ ingest
+
+CALENDAR_START, CALENDAR_END = "2022-01-01", "2024-12-31"
+
+
+def _files(spark, tables_dir) -> DataFrame:
+    return _t(spark, tables_dir, "report_files")
+
+
+def _aliases(spark, tables_dir) -> DataFrame:
+    return _t(spark, tables_dir, "label_aliases")
+
+
+def _cells(spark, tables_dir) -> DataFrame:
+    return _t(spark, tables_dir, "cell_rows")
+
+
+def artifact_calendar(spark, tables_dir, start=CALENDAR_START, end=CALENDAR_END) -> DataFrame:
+    return rep.artifact_calendar(_files(spark, tables_dir), start, end)
+
+
+def pending_artifacts(spark, tables_dir, start=CALENDAR_START, end=CALENDAR_END, force=False) -> DataFrame:
+    return rep.pending_artifacts(_files(spark, tables_dir), start, end, force)
+
+
+def archive_discovery(spark, tables_dir) -> DataFrame:
+    return rep.archive_discovery(_files(spark, tables_dir))
+
+
+def format_routing(spark, tables_dir) -> DataFrame:
+    return rep.format_routing(_files(spark, tables_dir))
+
+
+def bronze_sink(spark, tables_dir) -> DataFrame:
+    """The bronze table with payload bytes, written partitioned by source; returned without
+    the payload column."""
+    written = store.write_table(rep.bronze_table(_files(spark, tables_dir)), "bronze", partition_by=["source"])
+    return written.drop("content")
+
+
+def clean_numbers(spark, tables_dir) -> DataFrame:
+    return tab.clean_numbers(_cells(spark, tables_dir))
+
+
+def power_csv_ingest(spark, tables_dir) -> DataFrame:
+    rows, _ = csvr.power_csv_ingest(_files(spark, tables_dir), _aliases(spark, tables_dir))
+    return rows.drop("fetched_at")
+
+
+def power_csv_quarantine(spark, tables_dir) -> DataFrame:
+    _, quarantined = csvr.power_csv_ingest(_files(spark, tables_dir), _aliases(spark, tables_dir))
+    return quarantined
+
+
+def eway_csv_ingest(spark, tables_dir) -> DataFrame:
+    rows, _ = csvr.monthly_csv_ingest(_files(spark, tables_dir), _aliases(spark, tables_dir), "gst")
+    return rows.drop("fetched_at")
+
+
+def freight_csv_ingest(spark, tables_dir) -> DataFrame:
+    rows, _ = csvr.monthly_csv_ingest(_files(spark, tables_dir), _aliases(spark, tables_dir), "railway")
+    return rows.drop("fetched_at")
+
+
+def workbook_cells(spark, tables_dir) -> DataFrame:
+    return tab.workbook_cells(_files(spark, tables_dir))
+
+
+def power_table_ingest(spark, tables_dir) -> DataFrame:
+    out = tab.power_table_ingest(_cells(spark, tables_dir), _files(spark, tables_dir), _aliases(spark, tables_dir))
+    return out.drop("file_id", "fetched_at")
+
+
+def eway_table_ingest(spark, tables_dir) -> DataFrame:
+    out = tab.monthly_table_ingest(_cells(spark, tables_dir), _files(spark, tables_dir), _aliases(spark, tables_dir), "gst")
+    return out.drop("file_id", "fetched_at")
+
+
+def freight_table_ingest(spark, tables_dir) -> DataFrame:
+    out = tab.monthly_table_ingest(_cells(spark, tables_dir), _files(spark, tables_dir), _aliases(spark, tables_dir),
+                                   "railway")
+    return out.drop("file_id", "fetched_at")
+
+
+def ingest_range(spark, tables_dir) -> DataFrame:
+    """Every landed payload to current silver, written as the silver table."""
+    state = ing.ingest_range(_files(spark, tables_dir), _cells(spark, tables_dir), _aliases(spark, tables_dir))
+    written = store.write_table(state, "silver_ingest", partition_by=["source"], sort_within=["observation_date"])
+    return ing.silver_from_state(written)
+
+
+def ingest_audit(spark, tables_dir) -> DataFrame:
+    return ing.ingest_audit(_files(spark, tables_dir), _cells(spark, tables_dir), _aliases(spark, tables_dir))
+
+
+def contract_validation(spark, tables_dir) -> DataFrame:
+    return val.validate_observations(_t(spark, tables_dir, "observations"))
+
+
+def observation_key(spark, tables_dir) -> DataFrame:
+    return val.observation_keys(_t(spark, tables_dir, "observations"))
