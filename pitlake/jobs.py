@@ -27,6 +27,7 @@ from pitlake.sources import csv_reports as csvr
 from pitlake.sources import tables as tab
 from pitlake.plans import ingest as ing
 from pitlake.operators import validation as val
+from pitlake.sources import releases as rel
 
 MONTHLY_RUNS = (("gst", "eway_value_cr"), ("railway", "freight_mt"))
 BACKTEST_FACTOR = "gst_eway_composite"
@@ -444,3 +445,84 @@ def contract_validation(spark, tables_dir) -> DataFrame:
 
 def observation_key(spark, tables_dir) -> DataFrame:
     return val.observation_keys(_t(spark, tables_dir, "observations"))
+
+
+# ---------------------------------------------------------------- releases
+
+RELEASE_START, RELEASE_END = "2022-01-01", "2024-12-31"
+
+
+def _pages(spark, tables_dir) -> DataFrame:
+    return _t(spark, tables_dir, "release_pages")
+
+
+def _manifest(spark, tables_dir) -> DataFrame:
+    return _t(spark, tables_dir, "release_manifest")
+
+
+def page_text(spark, tables_dir) -> DataFrame:
+    return rel.with_page_text(_pages(spark, tables_dir)).select("page_id", "month", "kind", "text")
+
+
+def release_month_guard(spark, tables_dir) -> DataFrame:
+    return rel.release_month_guard(_pages(spark, tables_dir))
+
+
+def release_extract(spark, tables_dir) -> DataFrame:
+    return rel.release_extract(_pages(spark, tables_dir))
+
+
+def release_id_vote(spark, tables_dir) -> DataFrame:
+    return rel.release_id_vote(_pages(spark, tables_dir))
+
+
+def manifest_scan(spark, tables_dir) -> DataFrame:
+    return rel.manifest_scan(_manifest(spark, tables_dir))
+
+
+def release_resolution(spark, tables_dir, start=RELEASE_START, end=RELEASE_END) -> DataFrame:
+    return rel.release_resolution(_manifest(spark, tables_dir), _pages(spark, tables_dir), start, end)
+
+
+def release_quality_gate(spark, tables_dir, start=RELEASE_START, end=RELEASE_END) -> DataFrame:
+    return rel.release_quality_gate(_manifest(spark, tables_dir), _pages(spark, tables_dir), start, end)
+
+
+def release_backfill(spark, tables_dir, start=RELEASE_START, end=RELEASE_END) -> DataFrame:
+    return rel.release_backfill(_manifest(spark, tables_dir), _pages(spark, tables_dir), start, end) \
+              .select("month", "commodity", "freight_mt")
+
+
+def monthly_csv_export(spark, tables_dir, start=RELEASE_START, end=RELEASE_END) -> DataFrame:
+    """Freight CSV lines of every accepted month, also written as one text file per month."""
+    lines = rel.monthly_csv_lines(rel.release_backfill(_manifest(spark, tables_dir), _pages(spark, tables_dir),
+                                                       start, end))
+    written = store.write_table(lines, "freight_csv_lines", partition_by=["month"], sort_within=["line_no"])
+    path = store.new_table_path(spark, "freight_csv")
+    written.repartition("month").sortWithinPartitions("month", "line_no").select("month", "line") \
+           .write.partitionBy("month").text(path)
+    return written.select("filename", "line_no", "line")
+
+
+# ------------------------------------------------------- plug-in sources and recipes
+
+
+def custom_source_ingest(spark, tables_dir, source="railway") -> DataFrame:
+    """Runs the payload parser registered under ``source`` through the shared lineage and
+    silver merge, and writes the result."""
+    parsed = ing.parse_all(_files(spark, tables_dir), _cells(spark, tables_dir), _aliases(spark, tables_dir),
+                           [source])
+    state = ing.merge_writes(parsed.writes)
+    written = store.write_table(state, f"silver_{source}", sort_within=["observation_date"])
+    return ing.silver_from_state(written)
+
+
+def custom_feature_recipe(spark, tables_dir, source="gst", start=FEATURE_START, end=FEATURE_END,
+                          run_date=RUN_DATE) -> DataFrame:
+    """Runs the feature recipe registered under ``source`` with its look-back and merges the
+    rows into a feature store, written partitioned by name."""
+    rows = feat.run_recipe(current_silver(spark, tables_dir), current_listings(spark, tables_dir), source,
+                           start, end, run_date)
+    stamped = rows.withColumn("ingested_at", F.current_timestamp())
+    merged = upsert.feature_upsert(stamped)
+    return store.write_table(merged, f"features_{source}", partition_by=["feature_name"]).drop("ingested_at")

@@ -9,6 +9,7 @@ aggregation, so a rerun, a replay or an incremental batch gives the same table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -31,32 +32,66 @@ class Parsed:
     quarantined: DataFrame  # file_id, uri, reason
 
 
-def parse_all(files: DataFrame, cell_rows: DataFrame, aliases: DataFrame) -> Parsed:
+def _shape(df, source, entity, parser, by_uri, table_no=None, row_no=None):
+    return df.select(
+        F.lit(source).alias("source"), "observation_date", F.col(entity).alias("entity"), "metric", "value",
+        "unit", "published_date", F.col("uri").alias("bronze_uri"), "fetched_at", "file_id",
+        (F.col(table_no) if table_no else F.lit(0)).cast("int").alias("table_no"),
+        (F.col(row_no) if row_no else F.lit(0)).cast("int").alias("row_no"),
+        F.lit(parser).alias("parser"),
+        # csv parsers report per file_id, table parsers per uri
+        (F.col("uri") if by_uri else F.col("file_id").cast("string")).alias("parser_key"))
+
+
+def parse_power(files: DataFrame, cell_rows: DataFrame, aliases: DataFrame) -> Parsed:
+    rows, quarantined = power_csv_ingest(files, aliases)
+    tables = power_table_ingest(cell_rows, files, aliases)
+    writes = _shape(rows, "posoco", "state", "csv", False, row_no="row_no").unionByName(
+        _shape(tables, "posoco", "state", "table", True, "table_no", "row_no"))
+    return Parsed(writes, quarantined)
+
+
+def parse_monthly(files: DataFrame, cell_rows: DataFrame, aliases: DataFrame, source: str) -> Parsed:
+    rows, quarantined = monthly_csv_ingest(files, aliases, source)
+    tables = monthly_table_ingest(cell_rows, files, aliases, source)
+    writes = _shape(rows, source, "industry", "csv", False).unionByName(
+        _shape(tables, source, "industry", "table", True))
+    return Parsed(writes, quarantined)
+
+
+# Feed name -> parser of its payloads into silver writes. Users add their own with
+# :func:`register_source`.
+Parser = Callable[[DataFrame, DataFrame, DataFrame], Parsed]
+SOURCES: dict[str, Parser] = {
+    "posoco": parse_power,
+    "gst": lambda files, cells, aliases: parse_monthly(files, cells, aliases, "gst"),
+    "railway": lambda files, cells, aliases: parse_monthly(files, cells, aliases, "railway"),
+}
+
+
+def register_source(name: str, parser: Parser) -> None:
+    """Adds a payload parser ``(files, cell_rows, aliases) -> Parsed`` under ``name``.
+
+    Its writes must carry the silver columns plus the lineage and order columns of
+    ``WRITE_COLUMNS``; the shared merge then applies."""
+    SOURCES[name] = parser
+
+
+def source_parser(name: str) -> Parser:
+    """The parser registered under ``name``; unknown names raise ``KeyError``."""
+    return SOURCES[name]
+
+
+def parse_all(files: DataFrame, cell_rows: DataFrame, aliases: DataFrame,
+              sources: list[str] | None = None) -> Parsed:
     """Parsed observation writes of every landing, in silver shape, with their merge order."""
-    power_csv, q_power = power_csv_ingest(files, aliases)
-    gst_csv, q_gst = monthly_csv_ingest(files, aliases, "gst")
-    rail_csv, q_rail = monthly_csv_ingest(files, aliases, "railway")
-    power_tab = power_table_ingest(cell_rows, files, aliases)
-    gst_tab = monthly_table_ingest(cell_rows, files, aliases, "gst")
-    rail_tab = monthly_table_ingest(cell_rows, files, aliases, "railway")
-
-    def shape(df, source, entity, parser, by_uri, table_no=None, row_no=None):
-        return df.select(
-            F.lit(source).alias("source"), "observation_date", F.col(entity).alias("entity"), "metric", "value",
-            "unit", "published_date", F.col("uri").alias("bronze_uri"), "fetched_at", "file_id",
-            (F.col(table_no) if table_no else F.lit(0)).cast("int").alias("table_no"),
-            (F.col(row_no) if row_no else F.lit(0)).cast("int").alias("row_no"),
-            F.lit(parser).alias("parser"),
-            # csv parsers report per file_id, table parsers per uri
-            (F.col("uri") if by_uri else F.col("file_id").cast("string")).alias("parser_key"))
-
-    writes = (shape(power_csv, "posoco", "state", "csv", False, row_no="row_no")
-              .unionByName(shape(gst_csv, "gst", "industry", "csv", False))
-              .unionByName(shape(rail_csv, "railway", "industry", "csv", False))
-              .unionByName(shape(power_tab, "posoco", "state", "table", True, "table_no", "row_no"))
-              .unionByName(shape(gst_tab, "gst", "industry", "table", True))
-              .unionByName(shape(rail_tab, "railway", "industry", "table", True)))
-    return Parsed(writes, q_power.unionByName(q_gst).unionByName(q_rail))
+    parts = [source_parser(s)(files.where(F.col("source") == s), cell_rows, aliases)
+             for s in (sources or list(SOURCES))]
+    writes, quarantined = parts[0].writes, parts[0].quarantined
+    for p in parts[1:]:
+        writes = writes.unionByName(p.writes)
+        quarantined = quarantined.unionByName(p.quarantined)
+    return Parsed(writes.select(*WRITE_COLUMNS), quarantined)
 
 
 def merge_writes(writes: DataFrame) -> DataFrame:
@@ -73,26 +108,35 @@ def merge_writes(writes: DataFrame) -> DataFrame:
     return merged
 
 
-def merge_silver_state(state: DataFrame, writes: DataFrame) -> DataFrame:
-    """Merges new parsed writes into a stored silver state (as written by :func:`merge_writes`)."""
-    old_latest = state.select("source", "observation_date", "entity", "metric", "value", "published_date",
-                              "bronze_uri", "fetched_at", "file_id", "table_no", "row_no",
-                              F.lit(None).cast("string").alias("unit"))
-    old_first = state.select("source", "observation_date", "entity", "metric", F.lit(None).cast("double").alias("value"),
-                             F.lit(None).cast("date").alias("published_date"), F.lit(None).cast("string").alias("bronze_uri"),
-                             "_first_order.*", "unit")
-    order = ["fetched_at", "file_id", "table_no", "row_no"]
-    both = writes.select(*old_latest.columns)
-    # a stored state row stands for two writes: its latest one and its first one
-    stacked = old_latest.withColumn("_role", F.lit(1)).unionByName(old_first.withColumn("_role", F.lit(2))) \
-                        .unionByName(both.withColumn("_role", F.lit(3)))
+def merge_state(state: DataFrame, writes: DataFrame, keys: list[str], latest: list[str], first: list[str],
+                order: list[str]) -> DataFrame:
+    """Merges new writes into a stored merge state.
+
+    A state row stands for two writes, its latest one (the ``latest`` and ``order`` columns)
+    and its first one (``first`` and ``_first_order``); merging it with the new writes gives
+    the same table as one merge over all writes ever seen."""
+    def nulls(cols, types):
+        return [F.lit(None).cast(types[c]).alias(c) for c in cols]
+
+    types = dict(writes.dtypes)
+    as_latest = state.select(*keys, *latest, *order, *nulls(first, types), F.lit(1).alias("_role"))
+    as_first = state.select(*keys, *nulls(latest, types), "_first_order.*", *first, F.lit(2).alias("_role"))
+    new = writes.select(*keys, *latest, *order, *first, F.lit(3).alias("_role"))
+    stacked = as_latest.unionByName(as_first).unionByName(new)
     o = F.struct(*order)
-    latest_ok = F.col("_role") != 2
-    first_ok = F.col("_role") != 1
-    agg = stacked.groupBy("source", "observation_date", "entity", "metric").agg(
-        F.max_by(F.struct("value", "published_date", "bronze_uri", *order), F.when(latest_ok, o)).alias("_latest"),
-        F.min_by(F.struct("unit", F.struct(*order).alias("_first_order")), F.when(first_ok, o)).alias("_first"))
-    return agg.select("source", "observation_date", "entity", "metric", "_latest.*", "_first.*")
+    agg = stacked.groupBy(*keys).agg(
+        F.max_by(F.struct(*latest, *order), F.when(F.col("_role") != 2, o)).alias("_latest"),
+        F.min_by(F.struct(*first, o.alias("_first_order")), F.when(F.col("_role") != 1, o)).alias("_first"))
+    return agg.select(*keys, "_latest.*", "_first.*")
+
+
+SILVER_KEYS = ["source", "observation_date", "entity", "metric"]
+INGEST_ORDER = ["fetched_at", "file_id", "table_no", "row_no"]
+
+
+def merge_silver_state(state: DataFrame, writes: DataFrame) -> DataFrame:
+    """Merges parsed writes into a silver state written by :func:`merge_writes`."""
+    return merge_state(state, writes, SILVER_KEYS, ["value", "published_date", "bronze_uri"], ["unit"], INGEST_ORDER)
 
 
 def silver_from_state(state: DataFrame) -> DataFrame:
