@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitlake import store
 from pitlake.functions.dates import as_date, month_firsts, month_firsts_list
 from pitlake.operators.crosssection import (
     MIN_SIGNALS, long_short_weights, percentile_rank, spearman, summary_ratio)
@@ -57,22 +58,28 @@ def backtest_periods(features: DataFrame, closes: DataFrame, universe: DataFrame
     sig = rebalance_signals(features, universe, t1, t_last_start, factors)
     sig = sig.withColumnRenamed("rebalance_date", "period_start")
     ranked = percentile_rank(sig, ["factor", "period_start"])
-    weights = long_short_weights(ranked, ["factor", "period_start"])
+    weights = long_short_weights(ranked, ["factor", "period_start"]).select(
+        "factor", "period_start", "ticker", "weight")
 
-    panel = price_panel(closes, universe, t1, tn)
-    fwd = forward_returns(price_asof_monthly(panel, universe, t1, tn, since=t1))
+    panel_px = price_panel(closes, universe, t1, tn)
+    fwd = forward_returns(price_asof_monthly(panel_px, universe, t1, tn, since=t1))
     fwd = fwd.withColumnRenamed("rebalance_date", "period_start")
 
-    with_fwd = weights.join(fwd, ["period_start", "ticker"], "left")
-    gross = with_fwd.groupBy("factor", "period_start").agg(
-        F.sum(F.col("weight") * F.coalesce(F.col("fwd_ret"), F.lit(0.0))).alias("gross"))
-    ic = spearman(with_fwd, ["factor", "period_start"], "signal", "fwd_ret").drop("n_pairs")
-    n_sig = ranked.groupBy("factor", "period_start").agg(F.count(F.lit(1)).alias("n_signals"))
+    # One row per factor, period and company with a signal: the table every output below is
+    # aggregated from. It is small next to the feature and price inputs, so it is
+    # materialised once instead of re-deriving those inputs for each aggregate.
+    book = (ranked.join(weights, ["factor", "period_start", "ticker"], "left")
+            .join(fwd, ["period_start", "ticker"], "left")
+            .select("factor", "period_start", "ticker", "signal", "n_signals", "weight", "fwd_ret"))
+    book = store.checkpoint(book)
 
-    turnover = _turnover(weights)
+    per_period = book.groupBy("factor", "period_start").agg(
+        F.count(F.lit(1)).alias("n_signals"),
+        F.sum(F.col("weight") * F.coalesce(F.col("fwd_ret"), F.lit(0.0))).alias("gross"))
+    ic = spearman(book, ["factor", "period_start"], "signal", "fwd_ret").drop("n_pairs")
+    turnover = _turnover(book.where(F.col("weight").isNotNull()))
 
-    out = (spine.join(n_sig, ["factor", "period_start"], "left")
-           .join(gross, ["factor", "period_start"], "left")
+    out = (spine.join(per_period, ["factor", "period_start"], "left")
            .join(turnover, ["factor", "period_start"], "left")
            .join(ic, ["factor", "period_start"], "left"))
     n = F.coalesce(F.col("n_signals"), F.lit(0)).cast("bigint")
@@ -161,16 +168,23 @@ def equity_curve(periods: DataFrame, group: Sequence[str] = ("factor",)) -> Data
 
 
 def backtest_scorecard(periods: DataFrame, group: Sequence[str] = ("factor",)) -> DataFrame:
-    """One row per factor: rebalances, CAGRs, Sharpe, cumulative net return and IC stats."""
-    growth = compound_growth(periods, group)
-    sharpe = sharpe_ratio(periods, group).drop("n_periods")
+    """One row per factor: rebalances, CAGRs, Sharpe, cumulative net return and IC statistics,
+    all from one aggregation over the periods."""
     x = F.col("ic")
-    ic = periods.groupBy(*group).agg(
-        F.avg(x).alias("mean_ic"), F.stddev_samp(x).alias("_sd"), F.count(x).alias("ic_periods"),
-        (F.min(x) == F.max(x)).alias("_flat"))
-    ir = summary_ratio(F.col("mean_ic"), F.col("_sd"), F.col("ic_periods"), F.col("_flat"))
-    ic = ic.select(*group, "mean_ic", (ir * F.sqrt("ic_periods")).alias("ic_t_stat"), "ic_periods")
-    out = growth.join(sharpe, list(group)).join(ic, list(group))
-    return out.select(*group, F.col("n_periods").alias("rebalances"), F.col("cagr_gross").alias("gross_cagr"),
-                      F.col("cagr_net").alias("net_cagr"), F.col("sharpe").alias("net_sharpe"), "cum_net",
-                      "mean_ic", "ic_t_stat", "ic_periods")
+    agg = periods.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("rebalances"),
+        F.product(1 + F.col("gross")).alias("_pg"), F.product(1 + F.col("net")).alias("_pn"),
+        F.avg("net").alias("_mn"), F.stddev_samp("net").alias("_sdn"), (F.min("net") == F.max("net")).alias("_fn"),
+        F.avg(x).alias("mean_ic"), F.stddev_samp(x).alias("_sdi"), F.count(x).alias("ic_periods"),
+        (F.min(x) == F.max(x)).alias("_fi"))
+
+    def cagr(p):
+        return F.nanvl(F.pow(p, F.lit(float(PERIODS_PER_YEAR)) / F.col("rebalances")) - 1, F.lit(None))
+
+    sharpe = summary_ratio(F.col("_mn"), F.col("_sdn"), F.col("rebalances"), F.col("_fn")) \
+        * F.lit(math.sqrt(PERIODS_PER_YEAR))
+    ic_t = summary_ratio(F.col("mean_ic"), F.col("_sdi"), F.col("ic_periods"), F.coalesce(F.col("_fi"), F.lit(True))) \
+        * F.sqrt("ic_periods")
+    return agg.select(*group, "rebalances", cagr(F.col("_pg")).alias("gross_cagr"), cagr(F.col("_pn")).alias("net_cagr"),
+                      sharpe.alias("net_sharpe"), (F.col("_pn") - 1).alias("cum_net"), "mean_ic",
+                      ic_t.alias("ic_t_stat"), "ic_periods")
