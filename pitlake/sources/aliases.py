@@ -1,16 +1,24 @@
 """Mapping report labels to states and sectors through the alias table.
 
-Power labels match an alias exactly. Monthly labels match the longest alias contained in the
-cleaned label (ties to the lower file order). The substring match is an equi-join: each
-distinct label is expanded into its substrings and joined on equality with the aliases, so
-no label is ever paired with every alias.
+Power labels match an alias exactly (the highest ordinal decides a repeated alias). Monthly
+labels match the longest alias contained in the cleaned label (ties to the lower ordinal).
+
+The alias table is configuration: it grows with the number of states and commodity labels,
+not with the data. Up to ``BOOK_LIMIT`` entries per feed it is attached to each report file as
+one sorted array (an equi-join on the feed, broadcast by the planner), and labels are matched
+inside the file row with higher-order functions: no shuffle of parsed rows. Beyond the limit,
+labels are matched with joins instead: exact labels by an equi-join, substrings by expanding
+each distinct label into its substrings and joining them on equality with the aliases.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BOOK_LIMIT = 20_000
+BOOK = "_alias_book"
+
 
 def feed_aliases(aliases: DataFrame, source: str) -> DataFrame:
     return aliases.where(F.col("feed") == source).select("alias", "ordinal", "targets")
@@ -32,3 +40,32 @@ def longest_alias_targets(labels: DataFrame, aliases: DataFrame, source: str, la
     hits = subs.join(a, "alias")
     order = F.struct(F.length("alias"), -F.col("ordinal"))
     return hits.groupBy("label").agg(F.max_by("targets", order).alias("targets"))
+
+
+def book_fits(aliases: DataFrame, source: str, limit: int | None = None) -> bool:
+    """Whether the feed's alias list is small enough to attach to every file row."""
+    limit = BOOK_LIMIT if limit is None else limit
+    return feed_aliases(aliases, source).limit(limit + 1).count() <= limit
+
+
+def attach_book(df: DataFrame, aliases: DataFrame, source: str, exact: bool) -> DataFrame:
+    """Adds the feed's aliases as one array column, in match-priority order.
+
+    Exact books put the highest ordinal first; substring books the longest alias first, then
+    the lowest ordinal. Empty aliases never match and are left out."""
+    a = feed_aliases(aliases, source).where(F.length("alias") > 0)
+    key = (F.struct((-F.col("ordinal")).alias("_k1"), F.lit(0).alias("_k2")) if exact else
+           F.struct((-F.length("alias")).alias("_k1"), F.col("ordinal").alias("_k2")))
+    book = a.agg(F.array_sort(F.collect_list(F.struct(key.alias("_k"), "alias", "targets"))).alias(BOOK)) \
+            .withColumn("_feed", F.lit(source))
+    return df.join(book, df["source"] == book["_feed"]).drop("_feed")
+
+
+def exact_lookup(label: Column) -> Column:
+    """Targets of the alias equal to ``label``, null when none is."""
+    return F.get(F.filter(F.col(BOOK), lambda a: a["alias"] == label), 0)["targets"]
+
+
+def longest_lookup(label: Column) -> Column:
+    """Targets of the longest alias contained in ``label``, null when none is."""
+    return F.get(F.filter(F.col(BOOK), lambda a: F.instr(label, a["alias"]) > 0), 0)["targets"]

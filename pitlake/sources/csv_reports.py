@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitlake.functions.text import clean_label, parse_number, strip_space
-from pitlake.sources.aliases import exact_targets, longest_alias_targets
+from pitlake.sources.aliases import (BOOK, attach_book, book_fits, exact_lookup, exact_targets,
+                                     longest_alias_targets, longest_lookup)
 from pitlake.sources.feeds import FEEDS, Feed
 from pitlake.sources.reports import payload_format
 
@@ -54,10 +55,19 @@ def csv_rows(decoded: DataFrame) -> DataFrame:
     return df.withColumn("row_no", (F.col("_pos") + 1).cast("int")).withColumn("fields", split_fields(F.col("_record")))
 
 
-def cell(name: str) -> Column:
+def cell(name: str, fields: Column | None = None) -> Column:
     """The field under header ``name``, null when the file has no such column."""
     idx = F.array_position(F.col("header"), name).cast("int")
-    return F.get(F.col("fields"), idx - 1)
+    return F.get(F.col("fields") if fields is None else fields, idx - 1)
+
+
+def file_records(decoded: DataFrame) -> DataFrame:
+    """Valid files with their header names and an array of (row_no, fields) data records."""
+    header = F.transform(split_fields(F.get(F.col("_records"), 0)), lambda h: F.lower(strip_space(h)))
+    body = F.slice(F.col("_records"), 2, F.size("_records") - 1)
+    records = F.transform(body, lambda r, i: F.struct((i + 1).alias("row_no"), split_fields(r).alias("fields")))
+    return decoded.where(F.col("_valid") & (F.size("_records") > 1)).withColumn("header", header) \
+                  .withColumn("_rows", records).drop("_records", "content")
 
 
 def _metric_rows(df: DataFrame, feed: Feed, strip_rupee: bool) -> DataFrame:
@@ -71,15 +81,43 @@ def _quarantine_invalid(decoded: DataFrame) -> DataFrame:
     return decoded.where(~F.col("_valid")).select("file_id", "uri", F.lit("invalid_utf8").alias("reason"))
 
 
+def _row_date(text: Column) -> Column:
+    t = strip_space(text)
+    return F.when(t.rlike(ISO_DATE), F.try_to_date(t, "yyyy-MM-dd"))
+
+
 def power_csv_ingest(files: DataFrame, aliases: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(observations, quarantined files) of daily power CSV payloads.
 
     A kept row (its state matched an alias) whose date is not a valid yyyy-MM-dd quarantines
-    the whole file. Bad files are few: they are found with one small aggregate and removed
-    with an anti-join the planner can broadcast.
+    the whole file. With the alias book attached, each file is matched, checked and exploded
+    inside its own row in one pass.
     """
     feed = FEEDS["posoco"]
     decoded = decoded_files(files, feed.source)
+    if not book_fits(aliases, feed.source):
+        return _power_csv_joined(decoded, aliases)
+    df = attach_book(file_records(decoded), aliases, feed.source, exact=True)
+    rows = F.transform("_rows", lambda r: F.struct(
+        r["row_no"].alias("row_no"), r["fields"].alias("fields"),
+        F.get(exact_lookup(strip_space(cell("state", r["fields"]))), 0).alias("state"),
+        _row_date(cell("date", r["fields"])).alias("observation_date")))
+    df = df.withColumn("_rows", F.filter(rows, lambda r: r["state"].isNotNull())).drop(BOOK)
+    bad = F.exists("_rows", lambda r: r["observation_date"].isNull())
+    quarantined = df.where(bad).select("file_id", "uri", F.lit("bad_row_date").alias("reason"))
+    good = df.where(~bad).select("*", F.explode("_rows").alias("_r")).select("*", "_r.*").drop("_r", "_rows")
+    out = _metric_rows(good, feed, strip_rupee=False).where(F.col("value").isNotNull())
+    out = out.select("file_id", "uri", "row_no", "state", "metric", "value", "unit", "observation_date",
+                     "published_date", "fetched_at")
+    return out, _quarantine_invalid(decoded).unionByName(quarantined)
+
+
+def _power_csv_joined(decoded: DataFrame, aliases: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Power CSV parsing with labels matched by a join, for alias tables beyond the book size.
+
+    Bad files are few: they are found with one small aggregate and removed with an
+    anti-join."""
+    feed = FEEDS["posoco"]
     rows = csv_rows(decoded)
     state_cell = strip_space(cell("state"))
     date_txt = strip_space(cell("date"))
@@ -104,15 +142,22 @@ def monthly_csv_ingest(files: DataFrame, aliases: DataFrame, source: str) -> tup
     """
     feed = FEEDS[source]
     decoded = decoded_files(files, source)
-    rows = csv_rows(decoded)
-    commodity = cell("commodity")
-    if source == "gst":
-        label = F.when(commodity.isNull() | (commodity == ""), cell("hsn")).otherwise(commodity)
+
+    def label_of(fields):
+        commodity = cell("commodity", fields)
+        if source == "gst":
+            return clean_label(F.when(commodity.isNull() | (commodity == ""), cell("hsn", fields)).otherwise(commodity))
+        return clean_label(commodity)
+
+    if book_fits(aliases, source):
+        df = attach_book(file_records(decoded), aliases, source, exact=False)
+        rows = F.transform("_rows", lambda r: F.struct(r["row_no"].alias("row_no"), r["fields"].alias("fields"),
+                                                       longest_lookup(label_of(r["fields"])).alias("targets")))
+        df = df.withColumn("_rows", F.filter(rows, lambda r: r["targets"].isNotNull())).drop(BOOK)
+        matched = df.select("*", F.explode("_rows").alias("_r")).select("*", "_r.*").drop("_r", "_rows")
     else:
-        label = commodity
-    rows = rows.withColumn("label", clean_label(label))
-    targets = longest_alias_targets(rows, aliases, source)
-    matched = rows.join(targets, "label")
+        rows = csv_rows(decoded).withColumn("label", label_of(F.col("fields")))
+        matched = rows.join(longest_alias_targets(rows, aliases, source), "label")
     sector = F.get(F.col("targets"), 0) if source == "gst" else F.explode("targets")
     matched = matched.withColumn("industry", sector)
     vals = _metric_rows(matched, feed, strip_rupee=feed.strip_rupee).where(F.col("value").isNotNull())

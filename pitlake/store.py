@@ -44,16 +44,17 @@ def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
                 sort_within: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a Parquet table in a fresh folder and return it read back.
 
-    With sort columns, rows are range-partitioned on the folder and sort columns: the sampled
-    bounds split a large folder value (one source can hold most rows) over many tasks, and
-    each file comes out sorted, so later range filters skip row groups.
+    With sort columns, rows are hash-partitioned on the folder and sort columns together, so a
+    large folder value (one source can hold most rows) spreads over many tasks without the
+    extra sampling pass a range partitioning would run over the whole input plan; each file
+    comes out sorted, so later range filters skip row groups.
     """
     spark = df.sparkSession
     path = new_table_path(spark, name)
     out = df
     keys = list(partition_by or []) + list(sort_within or [])
     if sort_within:
-        out = out.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        out = out.repartition(*keys).sortWithinPartitions(*keys)
     writer = out.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
