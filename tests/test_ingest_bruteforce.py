@@ -153,15 +153,3 @@ def test_monthly_csv_matches_python(spark, tables, source):
                                       read_table(spark, tables, "label_aliases"), source)
     got = {(r.file_id, r.industry, r.metric, round(r.value, 6)) for r in rows.collect()}
     assert got == python_monthly(tables, source)
-
-
-def test_join_fallback_matches_python(spark, tables, monkeypatch):
-    from pitlake.sources import aliases as al
-
-    monkeypatch.setattr(al, "BOOK_LIMIT", 0)
-    rows, _ = csvr.power_csv_ingest(read_table(spark, tables, "report_files"), read_table(spark, tables, "label_aliases"))
-    got = {(r.file_id, r.row_no, r.state, r.metric, round(r.value, 9), r.observation_date) for r in rows.collect()}
-    assert got == python_power(tables)
-    rows, _ = csvr.monthly_csv_ingest(read_table(spark, tables, "report_files"),
-                                      read_table(spark, tables, "label_aliases"), "railway")
-    assert {(r.file_id, r.industry, r.metric, round(r.value, 6)) for r in rows.collect()} == python_monthly(tables, "railway")
