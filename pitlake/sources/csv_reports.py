@@ -8,7 +8,7 @@ on commas outside double quotes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlake.functions.text import clean_label, parse_number, strip_space
@@ -75,8 +75,8 @@ def power_csv_ingest(files: DataFrame, aliases: DataFrame) -> tuple[DataFrame, D
     """(observations, quarantined files) of daily power CSV payloads.
 
     A kept row (its state matched an alias) whose date is not a valid yyyy-MM-dd quarantines
-    the whole file. Bad files are few: they are found with one small aggregate and removed
-    with an anti-join the planner can broadcast.
+    the whole file. The check is a maximum over each file's rows, so the payloads are parsed
+    once; a file is one report, so a window partition stays small.
     """
     feed = FEEDS["posoco"]
     decoded = decoded_files(files, feed.source)
@@ -86,10 +86,10 @@ def power_csv_ingest(files: DataFrame, aliases: DataFrame) -> tuple[DataFrame, D
     rows = rows.withColumn("_label", state_cell).withColumn(
         "observation_date", F.when(date_txt.rlike(ISO_DATE), F.try_to_date(date_txt, "yyyy-MM-dd")))
     kept = rows.join(exact_targets(aliases, feed.source).withColumnRenamed("alias", "_label"), "_label")
-    kept = kept.withColumnRenamed("target", "state")
-    bad = kept.where(F.col("observation_date").isNull()).select("file_id", "uri").distinct() \
-              .withColumn("reason", F.lit("bad_row_date"))
-    good = kept.join(bad.select("file_id"), "file_id", "left_anti")
+    kept = kept.withColumnRenamed("target", "state").withColumn(
+        "_bad", F.max(F.col("observation_date").isNull()).over(Window.partitionBy("file_id")))
+    bad = kept.where("_bad").select("file_id", "uri").distinct().withColumn("reason", F.lit("bad_row_date"))
+    good = kept.where(~F.col("_bad"))
     out = _metric_rows(good, feed, strip_rupee=False).where(F.col("value").isNotNull())
     out = out.select("file_id", "uri", "row_no", "state", "metric", "value", "unit", "observation_date",
                      "published_date", "fetched_at")
