@@ -324,6 +324,11 @@ def basket_members(spark, tables_dir) -> DataFrame:
     return lst.basket_members(current_listings(spark, tables_dir))
 
 
+def state_members(spark, tables_dir, state="Gakaka Pradeshi") -> DataFrame:
+    """Tickers whose current state is ``state`` (exact match)."""
+    return current_listings(spark, tables_dir).where(F.col("state") == state).select("ticker", "name", "sector", "state")
+
+
 def universe_search(spark, tables_dir, q="  Steel ") -> DataFrame:
     return lst.universe_search(current_listings(spark, tables_dir), q)
 
@@ -384,6 +389,15 @@ def bronze_sink(spark, tables_dir) -> DataFrame:
     return written.drop("content")
 
 
+def bronze_scan(spark, tables_dir, source="posoco", start="2024-01-01", end="2024-03-31") -> DataFrame:
+    """Writes the bronze table, then reads one source and period range back with its lineage
+    columns and payload sizes; the source folder and the period filter prune the scan."""
+    written = store.write_table(rep.bronze_table(_files(spark, tables_dir)), "bronze", partition_by=["source"],
+                                sort_within=["period_date"])
+    return rep.scan_bronze(written, source, start, end).select(
+        "source", "period_date", "filename", "uri", "fetched_at", "published_date", "n_bytes")
+
+
 def clean_numbers(spark, tables_dir) -> DataFrame:
     return tab.clean_numbers(_cells(spark, tables_dir))
 

@@ -3,6 +3,7 @@ routing by leading bytes."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,3 +86,44 @@ def bronze_table(files: DataFrame) -> DataFrame:
     best = latest_landing(files, ["source", "period_date", "filename"])
     return best.select("source", "period_date", "filename", "uri", "file_id", "fetched_at", "published_date",
                        "content", F.coalesce(F.octet_length("content"), F.lit(0)).cast("bigint").alias("n_bytes"))
+
+
+def scan_landed_files(spark, root: str, sources: list[str] | None = None) -> DataFrame:
+    """Raw payloads landed as files under ``<root>/<source>/dt=<yyyy-MM-dd>/<filename>``.
+
+    Each feed's folder is read on its own so that ``dt=`` is discovered as a date partition:
+    filters on ``period_date`` prune folders before any payload is read. Feeds without a
+    folder contribute nothing."""
+    parts = []
+    for source in sources or list(FEEDS):
+        base = f"{root.rstrip('/')}/{source}"
+        try:
+            raw = (spark.read.format("binaryFile").option("basePath", base)
+                   .schema("path string, modificationTime timestamp, length long, content binary, dt date")
+                   .load(f"{base}/dt=*"))
+        except AnalysisException:
+            continue
+        parts.append(raw.select(
+            F.lit(source).alias("source"), F.col("dt").alias("period_date"),
+            F.regexp_extract("path", r"([^/]+)$", 1).alias("filename"), F.col("path").alias("uri"),
+            F.col("modificationTime").alias("fetched_at"),
+            publication_date(F.lit(source), F.col("dt")).alias("published_date"), "content"))
+    if not parts:
+        return spark.createDataFrame([], "source string, period_date date, filename string, uri string, "
+                                         "fetched_at timestamp, published_date date, content binary")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def scan_bronze(bronze: DataFrame, source: str | None = None, start=None, end=None) -> DataFrame:
+    """Bronze rows with their lineage columns, pruned by source and period range."""
+    df = bronze
+    if source is not None:
+        df = df.where(F.col("source") == source)
+    if start is not None:
+        df = df.where(F.col("period_date") >= F.lit(as_date(start)))
+    if end is not None:
+        df = df.where(F.col("period_date") <= F.lit(as_date(end)))
+    return df
