@@ -35,15 +35,21 @@ def _stamp(df: DataFrame, run_date, source: str) -> DataFrame:
 
 
 def state_fanout(daily: DataFrame, universe: DataFrame) -> DataFrame:
-    """Each state's row copied to every company whose current state equals it exactly."""
+    """Each state's row copied to every company whose current state equals it exactly.
+
+    The state rows leave the per-state windows grouped by state; they are spread by state and
+    day first, so the copies of a state holding many companies are made by many tasks."""
     members = universe.where(has_value(F.col("state"))).select("ticker", "state")
-    return daily.join(members, "state").select("ticker", "state", *[c for c in daily.columns if c != "state"])
+    spread = daily.repartition("state", "day")
+    return spread.join(members, "state").select("ticker", "state", *[c for c in daily.columns if c != "state"])
 
 
 def sector_fanout(monthly: DataFrame, universe: DataFrame) -> DataFrame:
-    """Each industry's row copied to every company whose current sector equals it exactly."""
+    """Each industry's row copied to every company whose current sector equals it exactly,
+    spread by industry and month first, as for states."""
     members = universe.where(has_value(F.col("sector"))).select("ticker", F.col("sector").alias("industry"))
-    return monthly.join(members, "industry").select("ticker", *monthly.columns)
+    spread = monthly.repartition("industry", "month_end")
+    return spread.join(members, "industry").select("ticker", *monthly.columns)
 
 
 def power_feature_rows(silver: DataFrame, universe: DataFrame, start, end) -> DataFrame:
