@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pitlake.functions.dates import as_date
+from pitlake.functions.dates import as_date, publication_date
 from pitlake.operators.timeseries import LOOKBACK_DAYS
 from pitlake.operators.upsert import with_entity_metric
 from pitlake.plans import features as feat
@@ -110,14 +110,28 @@ def _run(stream_df: DataFrame, handler, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def incremental_ingest(spark: SparkSession, landing_dir: str, file_schema: StructType, cell_rows: DataFrame,
-                       aliases: DataFrame, state_root: str, checkpoint: str, files_per_batch: int = 1) -> StateTable:
-    """Streams landed report files into the silver state; returns the state table.
-
-    Cell rows and aliases are static tables joined to each batch."""
+def landed_file_stream(spark: SparkSession, root: str, source: str, files_per_batch: int = 100) -> DataFrame:
+    """Raw report files arriving under ``<root>/<source>/dt=<yyyy-MM-dd>/``, as a stream of
+    report rows. file_id is a stable hash of the path; fetched_at the file's modification
+    time."""
+    base = f"{root.rstrip('/')}/{source}"
+    raw = (spark.readStream.format("binaryFile").option("basePath", base)
+           .option("maxFilesPerTrigger", files_per_batch)
+           .schema("path string, modificationTime timestamp, length long, content binary, dt date")
+           .load(f"{base}/dt=*"))
+    return raw.select(
+        F.xxhash64("path").alias("file_id"), F.lit(source).alias("source"), F.col("dt").alias("period_date"),
+        F.regexp_extract("path", r"([^/]+)$", 1).alias("filename"), F.col("path").alias("uri"),
+        F.col("modificationTime").alias("fetched_at"),
+        publication_date(F.lit(source), F.col("dt")).alias("published_date"), "content")
+
+
+def incremental_ingest(spark: SparkSession, files: DataFrame, cell_rows: DataFrame, aliases: DataFrame,
+                       state_root: str, checkpoint: str) -> StateTable:
+    """Streams report rows (a streaming DataFrame shaped like the report table, such as a
+    Parquet landing folder or :func:`landed_file_stream`) into the silver state; returns
+    the state table. Cell rows and aliases are static tables joined to each batch."""
     state = StateTable(spark, state_root)
-    files = (spark.readStream.schema(file_schema).option("maxFilesPerTrigger", files_per_batch)
-             .parquet(landing_dir))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         writes = ing.parse_all(batch, cell_rows, aliases).writes

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from pathlib import Path
+
+from pyspark.sql import functions as F
 
 from pitlake.operators.upsert import silver_upsert
 from pitlake.plans import features as feat
 from pitlake.plans import ingest as ing
+from pitlake.sources import reports as rep
 from pitlake.streaming import incremental as inc
 from tests.builders import CELL_SCHEMA, FILE_SCHEMA, OBS_SCHEMA, D, aliases, listings, report_file, ts
 from tests.test_parsers import POWER_ALIASES
@@ -31,12 +35,15 @@ def test_incremental_ingest_equals_batch_and_replay_is_a_no_op(spark):
     root = tempfile.mkdtemp(prefix="stream-")
     # arrival order differs from fetch order: the late revision lands first
     land(files.orderBy(files.file_id.desc()), f"{root}/landing", 1)
-    state = inc.incremental_ingest(spark, f"{root}/landing", files.schema, cells, al, f"{root}/silver", f"{root}/ckpt")
+    def stream_in():
+        return spark.readStream.schema(files.schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/landing")
+
+    state = inc.incremental_ingest(spark, stream_in(), cells, al, f"{root}/silver", f"{root}/ckpt")
     stream = sorted(ing.silver_from_state(state.latest()).collect())
     batch = sorted(ing.silver_from_state(ing.ingest_range(files, cells, al)).collect())
     assert stream == batch
     assert state.log().count() == 3
-    inc.incremental_ingest(spark, f"{root}/landing", files.schema, cells, al, f"{root}/silver", f"{root}/ckpt")
+    inc.incremental_ingest(spark, stream_in(), cells, al, f"{root}/silver", f"{root}/ckpt")
     assert sorted(ing.silver_from_state(state.latest()).collect()) == batch
     assert state.log().count() == 3
 
@@ -67,3 +74,21 @@ def test_incremental_features_equal_batch_features(spark):
         want += feat.run_recipe(silver, uni, src, "2023-01-01", "2024-12-31", "2025-01-01").select(*cols).collect()
     assert got == sorted(want)
     assert table.log().count() >= 2
+
+
+def test_raw_files_stream_like_their_batch_scan(spark):
+    root = Path(tempfile.mkdtemp(prefix="landed-"))
+    for day, text in (("2025-04-01", HEADER + "2025-04-01,Gujarat,300,10\n"),
+                      ("2025-04-02", HEADER + "2025-04-02,Maharashtra,50,\n2025-04-02,DD,7,\n")):
+        folder = root / "posoco" / f"dt={day}"
+        folder.mkdir(parents=True)
+        (folder / f"psp_{day}.csv").write_text(text)
+    cells = spark.createDataFrame([], CELL_SCHEMA)
+    al = aliases(spark, POWER_ALIASES)
+    state = inc.incremental_ingest(spark, inc.landed_file_stream(spark, str(root), "posoco", 1), cells, al,
+                                   str(root / "_silver"), str(root / "_ckpt"))
+    got = sorted((r.observation_date, r.entity, r.metric, r.value) for r in ing.silver_from_state(state.latest()).collect())
+    batch = rep.scan_landed_files(spark, str(root), ["posoco"]).withColumn("file_id", F.xxhash64("uri"))
+    want = sorted((r.observation_date, r.entity, r.metric, r.value)
+                  for r in ing.silver_from_state(ing.ingest_range(batch, cells, al)).collect())
+    assert got == want and len(got) == 4
