@@ -540,3 +540,13 @@ def custom_feature_recipe(spark, tables_dir, source="gst", start=FEATURE_START,
     stamped = rows.withColumn("ingested_at", F.current_timestamp())
     merged = upsert.feature_upsert(stamped)
     return store.write_table(merged, f"features_{source}", partition_by=["feature_name"]).drop("ingested_at")
+
+
+def ingest_audit_totals(spark, tables_dir) -> DataFrame:
+    """Per-run totals of the ingest audit: files, parsed rows, empty and quarantined files."""
+    return ing.audit_totals(ingest_audit(spark, tables_dir))
+
+
+def release_gate_totals(spark, tables_dir, start=RELEASE_START, end=RELEASE_END) -> DataFrame:
+    """Written and skipped month totals of the release quality gate."""
+    return rel.gate_totals(release_quality_gate(spark, tables_dir, start, end))
