@@ -2,9 +2,9 @@
 
 For every factor and month-first rebalance date the plan takes the signal each company could
 see (point-in-time as-of join), ranks it, forms legs, and joins the as-of closes of the next
-rebalance date. The only state the original month loop carried is the previous traded
+rebalance date. The only state that carries from one month to the next is the previous traded
 weights; it does not depend on returns, so it becomes a union-and-aggregate over consecutive
-traded periods. All factors run in one plan, and each factor's rows equal a run for it alone.
+traded periods rather than a loop over months. All factors run in one plan, and each factor's rows equal a run for it alone.
 """
 
 from __future__ import annotations
