@@ -36,10 +36,6 @@ def information_coefficient(features: DataFrame, closes: DataFrame, universe: Da
     return spearman(pairs, ["feature_name", "rebalance_date"], "value", "fwd_ret")
 
 
-def feature_ic_summary(features, closes, universe, start, end) -> DataFrame:
-    return ic_summary(information_coefficient(features, closes, universe, start, end), ["feature_name"])
-
-
 def pit_blend_ic(features: DataFrame, closes: DataFrame, universe: DataFrame, start, end,
                  factors: Sequence[str] = HEADLINE_FACTORS) -> DataFrame:
     """IC of a point-in-time-safe equal-weight blend: z per factor across the companies that
