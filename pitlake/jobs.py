@@ -443,8 +443,13 @@ def freight_table_ingest(spark, tables_dir) -> DataFrame:
 
 
 def ingest_range(spark, tables_dir) -> DataFrame:
-    """Every landed payload to current silver, written as the silver table."""
-    state = ing.ingest_range(_files(spark, tables_dir), _cells(spark, tables_dir), _aliases(spark, tables_dir))
+    """Every landed payload to current silver, written as the silver table, with the per-file
+    audit written beside it. The parsed rows are materialised once and feed both."""
+    files = _files(spark, tables_dir)
+    parsed = ing.parse_all(files, _cells(spark, tables_dir), _aliases(spark, tables_dir))
+    parsed = ing.Parsed(store.checkpoint(parsed.writes), parsed.quarantined)
+    store.write_table(ing.audit_from(files, parsed), "ingest_audit")
+    state = ing.merge_writes(parsed.writes)
     written = store.write_table(state, "silver_ingest", partition_by=["source"], sort_within=["observation_date"])
     return ing.silver_from_state(written)
 

@@ -151,7 +151,11 @@ def ingest_range(files: DataFrame, cell_rows: DataFrame, aliases: DataFrame) ->
 def ingest_audit(files: DataFrame, cell_rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """Per landing: format, rows its parser produced, distinct silver keys among them, and
     whether it was quarantined or gave nothing."""
-    parsed = parse_all(files, cell_rows, aliases)
+    return audit_from(files, parse_all(files, cell_rows, aliases))
+
+
+def audit_from(files: DataFrame, parsed: Parsed) -> DataFrame:
+    """The ingest audit of already parsed writes."""
     per_key = parsed.writes.groupBy("parser", "parser_key").agg(
         F.count(F.lit(1)).alias("parsed_rows"),
         F.count_distinct("source", "observation_date", "entity", "metric").alias("stored_keys"))

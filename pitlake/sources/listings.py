@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitlake.operators.upsert import universe_upsert
 
-current_listings = universe_upsert
 
 
 def has_value(col):
