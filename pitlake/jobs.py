@@ -447,7 +447,7 @@ def ingest_range(spark, tables_dir) -> DataFrame:
     audit written beside it. The parsed rows are materialised once and feed both."""
     files = _files(spark, tables_dir)
     parsed = ing.parse_all(files, _cells(spark, tables_dir), _aliases(spark, tables_dir))
-    parsed = ing.Parsed(store.checkpoint(parsed.writes), parsed.quarantined)
+    parsed = parsed.materialised()
     store.write_table(ing.audit_from(files, parsed), "ingest_audit")
     state = ing.merge_writes(parsed.writes)
     written = store.write_table(state, "silver_ingest", partition_by=["source"], sort_within=["observation_date"])

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitlake.operators.upsert import merge_latest
-from pitlake.sources.csv_reports import monthly_csv_ingest, power_csv_ingest
+from pitlake import store
+from pitlake.sources.csv_reports import monthly_csv_ingest, power_csv_flagged
 from pitlake.sources.reports import payload_format
 from pitlake.sources.tables import monthly_table_ingest, power_table_ingest
 
@@ -28,12 +29,33 @@ WRITE_COLUMNS = ["source", "observation_date", "entity", "metric", "value", "uni
 
 @dataclass
 class Parsed:
-    writes: DataFrame       # one row per parsed observation, before merging
-    quarantined: DataFrame  # file_id, uri, reason
+    """Parser output: ``rows`` in silver shape (``WRITE_COLUMNS``) plus a boolean ``_bad``
+    marking rows of files quarantined after parsing, and ``invalid``, the files quarantined
+    before parsing (file_id, uri, reason). Rows with a null value are dropped as writes."""
+
+    rows: DataFrame
+    invalid: DataFrame
+
+    @property
+    def writes(self) -> DataFrame:
+        """One row per parsed observation, before merging."""
+        return self.rows.where(~F.col("_bad") & F.col("value").isNotNull()).select(*WRITE_COLUMNS)
+
+    @property
+    def quarantined(self) -> DataFrame:
+        """Every quarantined file with its reason."""
+        bad = self.rows.where("_bad").select("file_id", F.col("bronze_uri").alias("uri")).distinct()
+        return self.invalid.unionByName(bad.withColumn("reason", F.lit("bad_row_date")))
+
+    def materialised(self) -> Parsed:
+        """The same output with the parsed rows written to the checkpoint folder once, so
+        writes, audit and quarantine list do not parse the payloads again."""
+        return Parsed(store.checkpoint(self.rows), self.invalid)
 
 
 def _shape(df, source, entity, parser, by_uri, table_no=None, row_no=None):
-    return df.select(
+    bad = F.col("_bad") if "_bad" in df.columns else F.lit(False)
+    return df.select(bad.alias("_bad"),
         F.lit(source).alias("source"), "observation_date", F.col(entity).alias("entity"), "metric", "value",
         "unit", "published_date", F.col("uri").alias("bronze_uri"), "fetched_at", "file_id",
         (F.col(table_no) if table_no else F.lit(0)).cast("int").alias("table_no"),
@@ -44,19 +66,19 @@ def _shape(df, source, entity, parser, by_uri, table_no=None, row_no=None):
 
 
 def parse_power(files: DataFrame, cell_rows: DataFrame, aliases: DataFrame) -> Parsed:
-    rows, quarantined = power_csv_ingest(files, aliases)
+    flagged, invalid = power_csv_flagged(files, aliases)
     tables = power_table_ingest(cell_rows, files, aliases)
-    writes = _shape(rows, "posoco", "state", "csv", False, row_no="row_no").unionByName(
+    rows = _shape(flagged, "posoco", "state", "csv", False, row_no="row_no").unionByName(
         _shape(tables, "posoco", "state", "table", True, "table_no", "row_no"))
-    return Parsed(writes, quarantined)
+    return Parsed(rows, invalid)
 
 
 def parse_monthly(files: DataFrame, cell_rows: DataFrame, aliases: DataFrame, source: str) -> Parsed:
-    rows, quarantined = monthly_csv_ingest(files, aliases, source)
+    rows, invalid = monthly_csv_ingest(files, aliases, source)
     tables = monthly_table_ingest(cell_rows, files, aliases, source)
-    writes = _shape(rows, source, "industry", "csv", False).unionByName(
+    shaped = _shape(rows, source, "industry", "csv", False).unionByName(
         _shape(tables, source, "industry", "table", True))
-    return Parsed(writes, quarantined)
+    return Parsed(shaped, invalid)
 
 
 # Feed name -> parser of its payloads into silver writes. Users add their own with
@@ -72,8 +94,8 @@ SOURCES: dict[str, Parser] = {
 def register_source(name: str, parser: Parser) -> None:
     """Adds a payload parser ``(files, cell_rows, aliases) -> Parsed`` under ``name``.
 
-    Its writes must carry the silver columns plus the lineage and order columns of
-    ``WRITE_COLUMNS``; the shared merge then applies."""
+    Its rows must carry the silver columns plus the lineage and order columns of
+    ``WRITE_COLUMNS`` and ``_bad``; the shared merge then applies."""
     SOURCES[name] = parser
 
 
@@ -87,11 +109,11 @@ def parse_all(files: DataFrame, cell_rows: DataFrame, aliases: DataFrame,
     """Parsed observation writes of every landing, in silver shape, with their merge order."""
     parts = [source_parser(s)(files.where(F.col("source") == s), cell_rows, aliases)
              for s in (sources or list(SOURCES))]
-    writes, quarantined = parts[0].writes, parts[0].quarantined
+    rows, invalid = parts[0].rows, parts[0].invalid
     for p in parts[1:]:
-        writes = writes.unionByName(p.writes)
-        quarantined = quarantined.unionByName(p.quarantined)
-    return Parsed(writes.select(*WRITE_COLUMNS), quarantined)
+        rows = rows.unionByName(p.rows)
+        invalid = invalid.unionByName(p.invalid)
+    return Parsed(rows.select("_bad", *WRITE_COLUMNS), invalid)
 
 
 def merge_writes(writes: DataFrame) -> DataFrame:

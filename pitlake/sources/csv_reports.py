@@ -71,13 +71,14 @@ def _quarantine_invalid(decoded: DataFrame) -> DataFrame:
     return decoded.where(~F.col("_valid")).select("file_id", "uri", F.lit("invalid_utf8").alias("reason"))
 
 
-def power_csv_ingest(files: DataFrame, aliases: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(observations, quarantined files) of daily power CSV payloads.
-
-    A kept row (its state matched an alias) whose date is not a valid yyyy-MM-dd quarantines
-    the whole file. The check is a maximum over each file's rows, so the payloads are parsed
-    once; a file is one report, so a window partition stays small.
-    """
+def power_csv_flagged(files: DataFrame, aliases: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(metric rows of every matched record, files quarantined before parsing).
+
+    Rows carry ``_bad``: a kept row (its state matched an alias) whose date is not a valid
+    yyyy-MM-dd quarantines its whole file. The check is a maximum over each file's rows, so
+    the payloads are parsed once; a file is one report, so a window partition stays small.
+    Metric cells that are not numbers stay as null values, so a quarantined file is visible
+    even when none of its cells parse."""
     feed = FEEDS["posoco"]
     decoded = decoded_files(files, feed.source)
     rows = csv_rows(decoded)
@@ -88,12 +89,21 @@ def power_csv_ingest(files: DataFrame, aliases: DataFrame) -> tuple[DataFrame, D
     kept = rows.join(exact_targets(aliases, feed.source).withColumnRenamed("alias", "_label"), "_label")
     kept = kept.withColumnRenamed("target", "state").withColumn(
         "_bad", F.max(F.col("observation_date").isNull()).over(Window.partitionBy("file_id")))
-    bad = kept.where("_bad").select("file_id", "uri").distinct().withColumn("reason", F.lit("bad_row_date"))
-    good = kept.where(~F.col("_bad"))
-    out = _metric_rows(good, feed, strip_rupee=False).where(F.col("value").isNotNull())
+    out = _metric_rows(kept, feed, strip_rupee=False)
     out = out.select("file_id", "uri", "row_no", "state", "metric", "value", "unit", "observation_date",
-                     "published_date", "fetched_at")
-    return out, _quarantine_invalid(decoded).unionByName(bad)
+                     "published_date", "fetched_at", "_bad")
+    return out, _quarantine_invalid(decoded)
+
+
+def quarantined_files(flagged: DataFrame) -> DataFrame:
+    return flagged.where("_bad").select("file_id", "uri").distinct().withColumn("reason", F.lit("bad_row_date"))
+
+
+def power_csv_ingest(files: DataFrame, aliases: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(observations, quarantined files) of daily power CSV payloads."""
+    flagged, invalid = power_csv_flagged(files, aliases)
+    rows = flagged.where(~F.col("_bad") & F.col("value").isNotNull()).drop("_bad")
+    return rows, invalid.unionByName(quarantined_files(flagged))
 
 
 def monthly_csv_ingest(files: DataFrame, aliases: DataFrame, source: str) -> tuple[DataFrame, DataFrame]:
