@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlake.llm import html_text, language, mixing, packing, quality, simhash, urls
+from pitlake.llm import html_text, language, mixing, packing, quality, simhash, suffixes, urls
 from pitlake.store import read_table
 
 
@@ -22,6 +22,11 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return urls.judge_urls(read_table(spark, tables_dir, "pages"), labels)
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages that occur elsewhere too."""
+    return suffixes.repeat_report(read_table(spark, tables_dir, "documents"))
+
+
 def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's tokens cut into power-of-two sequences."""
     return packing.pack(read_table(spark, tables_dir, "documents"))
