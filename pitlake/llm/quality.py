@@ -145,8 +145,11 @@ def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents of ``docs`` that pass, with their own columns and nothing else."""
-    measured = measure(docs)
+    """The documents of ``docs`` that pass, with their own columns and nothing else.
+
+    The measured documents are written: they are read twice, and a filter on counts that are still
+    to be made would have the planner make them anew for every word."""
+    measured = store.write_table(measure(docs), "quality_measured")
     return judge(measured, certified_cutoffs(measured, labels)).where("kept").select("doc.*")
 
 
