@@ -33,19 +33,37 @@ LETTER = re.compile(r"[^\W\d_]")
 CHUNK = 1 << 20
 
 
-def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """All character 4-grams of the texts, four 16-bit characters in each number, and where each
-    text's begin. Texts are lower-cased and led by three spaces, so each character has one."""
-    flat = [np.frombuffer(("   " + t.lower()).encode("utf-32-le", "surrogatepass"), dtype="<u4") for t in texts]
-    starts = np.cumsum([0] + [max(1, len(f) - ORDER + 1) for f in flat])
-    out = np.zeros(starts[-1], dtype=np.uint64)
-    for f, a in zip(flat, starts):
-        c = (f & 0xFFFF).astype(np.uint64)
-        for i in range(ORDER):
-            n = len(c) - ORDER + 1
-            if n > 0:
-                out[a:a + n] |= c[i:i + n] << np.uint64(16 * (ORDER - 1 - i))
-    return out, starts
+def _pieces(texts: list[str]) -> Iterator[tuple[np.ndarray, list[str]]]:
+    """Lower-cased texts and their places in ``texts``, some CHUNK characters at a time. Each is led
+    by three spaces, so that every character has a context; a longer text comes in several pieces
+    that repeat the last three characters."""
+    held: list[tuple[int, str]] = []
+    size = 0
+    for i, text in enumerate(texts):
+        text = " " * (ORDER - 1) + text.lower()
+        for at in range(0, len(text) - ORDER + 1, CHUNK):
+            held.append((i, text[at:at + CHUNK + ORDER - 1]))
+            size += len(held[-1][1])
+            if size >= CHUNK:
+                yield np.array([i for i, _ in held]), [t for _, t in held]
+                held, size = [], 0
+    if held:
+        yield np.array([i for i, _ in held]), [t for _, t in held]
+
+
+def _grams(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """All character 4-grams, four 16-bit characters in each number, and how many each piece has."""
+    lengths = np.array([len(p) for p in pieces])
+    c = np.frombuffer("".join(pieces).encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.uint64)
+    c &= np.uint64(0xFFFF)
+    n = len(c) - ORDER + 1
+    out = np.zeros(n, dtype=np.uint64)
+    for i in range(ORDER):
+        out |= c[i:i + n] << np.uint64(16 * (ORDER - 1 - i))
+    whole = np.ones(len(c), dtype=bool)
+    for i in range(1, ORDER):
+        whole[np.cumsum(lengths) - i] = False  # runs into the next piece
+    return out[whole[:n]], lengths - ORDER + 1
 
 
 @dataclass
@@ -87,14 +105,14 @@ class Models:
 
     def entropies(self, texts: list[str]) -> np.ndarray:
         """Cross-entropy per character [text, language], in nats."""
-        grams, starts = _grams(texts)
-        total = np.zeros((len(texts), len(self.languages)))
-        owner = np.repeat(np.arange(len(texts)), np.diff(starts))
-        for i in range(0, len(grams), CHUNK):
-            p, who = self.log_p(grams[i:i + CHUNK]), owner[i:i + CHUNK]
-            first = np.flatnonzero(np.diff(who, prepend=-1))
-            total[who[first]] += np.add.reduceat(p, first, axis=0, dtype=np.float64)
-        return -total / np.diff(starts)[:, None]
+        total, n = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
+        for owner, pieces in _pieces(texts):
+            grams, lengths = _grams(pieces)
+            p = self.log_p(grams)
+            first = np.cumsum(lengths) - lengths
+            np.add.at(total, owner, np.add.reduceat(p, first, axis=0, dtype=np.float64))
+            np.add.at(n, owner, lengths)
+        return -total / np.maximum(n, 1)[:, None]
 
 
 def _tables(counts: list[tuple[np.ndarray, np.ndarray]]) -> list[Table]:
@@ -152,9 +170,10 @@ def learn(labelled: DataFrame, max_docs: int = MAX_DOCS) -> Models:
         for batch in batches:
             df = batch.to_pandas()
             for lang, texts in df.groupby("lang")["text"]:
-                grams, n = np.unique(_grams(list(texts))[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(grams)), pa.array(grams.view(np.int64)), pa.array(n)], ["lang", "gram", "n"])
+                for _, pieces in _pieces(list(texts)):
+                    grams, n = np.unique(_grams(pieces)[0], return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(grams)), pa.array(grams.view(np.int64)),
+                                                      pa.array(n)], ["lang", "gram", "n"])
 
     counted = (drawn.where("draw < 1").select("text", "lang").mapInArrow(count, "lang string, gram bigint, n bigint")
                .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow().to_pandas())

@@ -264,9 +264,11 @@ def remove_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     anchors = rows.select("key", "text").mapInArrow(_list_anchors, "gram bigint, around bigint, key bigint, at bigint")
     often = (anchors.groupBy("gram").agg(F.count("*").alias("n"), F.min("around").alias("a"), F.max("around").alias("b"))
              .where("n > 1").select("gram", (F.col("a") == F.col("b")).alias("same")))
+    # Written between join and grouping: grouping on the join's partitions would tie each anchor,
+    # however common, to one task.
+    repeated = store.write_table(anchors.join(often, "gram"), "repeated_anchors")
     shared = store.write_table(
-        anchors.join(often, "gram").groupBy("gram", "around", "key", "at", "same").agg(F.count("*").alias("n")),
-        "repeated_anchors")
+        repeated.groupBy("gram", "around", "key", "at", "same").agg(F.count("*").alias("n")), "distinct_anchors")
     unlike = shared.where("not same")
     kinds = unlike.groupBy("gram", "around").agg(F.sum("n").alias("n"), F.min(F.struct("key", "at")).alias("w"))
     crowded = store.write_table(

@@ -17,7 +17,7 @@ def made_up(lang, n, rng):
 
 def test_probabilities_sum_to_one():
     texts = ["abracadabra abrac", "banana bandana"]
-    counts = [np.unique(language._grams([t])[0], return_counts=True) for t in texts]
+    counts = [np.unique(language._grams(["   " + t])[0], return_counts=True) for t in texts]
     models = language.Models(["x", "y"], language._tables(counts), float(-np.log(1 << 16)), {})
     every = np.arange(1 << 16, dtype=np.uint64)
     for context in ("abr", "zab", "zzz", "  b"):
@@ -25,6 +25,15 @@ def test_probabilities_sum_to_one():
         assert np.allclose(np.exp(models.log_p(every | np.uint64(head))).sum(axis=0), 1, atol=1e-3)
 
 
+def test_pieces_of_a_long_text_add_up(monkeypatch):
+    texts = ["abracadabra" * 20, "ban", "", "Ana" * 9]
+    counts = [np.unique(language._grams(["   " + t])[0], return_counts=True) for t in texts[:2]]
+    models = language.Models(["x", "y"], language._tables(counts), float(-np.log(1 << 16)), {})
+    whole = models.entropies(texts)
+    monkeypatch.setattr(language, "CHUNK", 7)
+    assert np.allclose(models.entropies(texts), whole)
+
+
 def test_held_out_accuracy(spark):
     rng = random.Random(2)
     rows = [(i, lang := rng.choice(list(SYLLABLES)), made_up(lang, 12, rng)) for i in range(600)]
