@@ -27,7 +27,7 @@ CELLS = 24
 PASSAGE_WORDS = 8  # on average
 COPIES = 3
 SALTS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
-IN_MEMORY = 1 << 22  # cells subtracted at once
+IN_MEMORY = 1 << 19  # cells subtracted at once
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
