@@ -33,26 +33,31 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 LONG_WORD = re.compile(r"\S{1000}|\s{1000}")
 
 
-@lru_cache(maxsize=2)
-def _encoder(folder: str):
-    """Text to ids. tiktoken and tokenizers give the same ids for this vocabulary; the first is
-    four times as fast, the second holds up on endless words."""
+@lru_cache(maxsize=1)
+def _fast(folder: str):
     import tiktoken
-    from tokenizers import Tokenizer
 
     with open(os.path.join(folder, f"{VOCABULARY}.tiktoken"), "rb") as f:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    fast = tiktoken.Encoding(VOCABULARY, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(VOCABULARY, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
+@lru_cache(maxsize=1)
+def _steady(folder: str):
+    from tokenizers import Tokenizer
+
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    steady = Tokenizer.from_file(os.path.join(folder, f"{VOCABULARY}.json"))
-    steady.encode_special_tokens = True  # their names in a text are ordinary text
+    tokenizer = Tokenizer.from_file(os.path.join(folder, f"{VOCABULARY}.json"))
+    tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+    return tokenizer
 
-    def encode(text: str) -> list[int]:
-        if LONG_WORD.search(text):
-            return steady.encode(text, add_special_tokens=False).ids
-        return fast.encode_ordinary(text)
 
-    return encode
+def token_ids(text: str, folder: str) -> list[int]:
+    """tiktoken and tokenizers give the same ids for this vocabulary; the first is four times as
+    fast, the second holds up on endless words and is only loaded for them."""
+    if LONG_WORD.search(text):
+        return _steady(folder).encode(text, add_special_tokens=False).ids
+    return _fast(folder).encode_ordinary(text)
 
 
 def piece_lengths(n: int, length: int = LENGTH) -> list[int]:
@@ -70,11 +75,11 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, length: int = LENGTH
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"] + ["ids"] * with_ids
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+        folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
         for batch in batches:
             rows: list[list] = [[] for _ in names]
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array([*encode(text.as_py() or ""), END_ID], dtype="<u4")
+                ids = np.array([*token_ids(text.as_py() or "", folder), END_ID], dtype="<u4")
                 start = 0
                 for n in piece_lengths(len(ids), length):
                     part = ids[start:start + n]

@@ -18,7 +18,6 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -53,9 +52,10 @@ def simhash(text: str | None, words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(ones * 2 > n, bitorder="little").view("<u8")[0])
 
 
-@F.pandas_udf(LongType())
-def fingerprint(text: pd.Series) -> pd.Series:
-    return pd.Series(np.array([simhash(t) for t in text], dtype=np.uint64).view(np.int64))
+@F.arrow_udf(LongType())
+def fingerprint(text: pa.Array) -> pa.Array:
+    # One text at a time as a Python string: a batch of long texts is held once, not twice.
+    return pa.array(np.fromiter((simhash(t.as_py()) for t in text), dtype=np.uint64, count=len(text)).view(np.int64))
 
 
 def _linked(members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

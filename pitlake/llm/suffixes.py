@@ -29,7 +29,6 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -230,13 +229,13 @@ RESULT = StructType([StructField("n_bytes", LongType()), StructField("n_removed"
                      StructField("kept", StringType())])
 
 
-@F.pandas_udf(RESULT)
-def _remove(text: pd.Series, at: pd.Series, starts: pd.Series) -> pd.DataFrame:
+@F.arrow_udf(RESULT)
+def _remove(text: pa.Array, at: pa.Array, starts: pa.Array) -> pa.Array:
     rows = []
     for t, places, masks in zip(text, at, starts):
-        spans = 0
+        t, places, masks, spans = t.as_py(), places.as_py(), masks.as_py(), 0
         kept, n = t, len(t)
-        if places is not None and len(places):
+        if places:
             change = np.zeros(n + 1, dtype=np.int32)
             for place, mask in zip(places, masks):
                 first, more, to = place >> 16, place >> 8 & 255, place & 255
@@ -252,7 +251,8 @@ def _remove(text: pd.Series, at: pd.Series, starts: pd.Series) -> pd.DataFrame:
             spans = int(np.count_nonzero(np.diff(gone.view(np.int8), prepend=0) == 1))
             kept = np.frombuffer(t, np.uint8)[~gone].tobytes()
         rows.append((n, n - len(kept), spans, hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "ignore")))
-    return pd.DataFrame(rows, columns=RESULT.names)
+    types = [pa.int64()] * 3 + [pa.string()] * 2
+    return pa.StructArray.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], RESULT.names)
 
 
 def remove_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
