@@ -23,6 +23,8 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
+from pitlake.llm.batches import for_texts
+
 CELLS = 24
 PASSAGE_WORDS = 8  # on average
 COPIES = 3
@@ -166,6 +168,6 @@ def compare_versions(versions: DataFrame) -> DataFrame:
                     pa.array(sketch(b, CELLS).texts()), pa.array(near), pa.array(likeness(a, c)), pa.array(apart)], names)
 
     kind = versions.schema["doc_id"].dataType.simpleString()
-    return versions.select("doc_id", "text", "edited", "other").mapInArrow(
+    return for_texts(versions).select("doc_id", "text", "edited", "other").mapInArrow(
         compare, f"doc_id {kind}, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, "
                  "near_edited double, near_next double, n_differing bigint")

@@ -22,6 +22,8 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 
+from pitlake.llm.batches import for_texts
+
 BLOCKS = set("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption "
              "figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary "
              "table tbody td tfoot th thead tr ul".split())
@@ -146,5 +148,5 @@ def extract(pages: DataFrame) -> DataFrame:
                 ["page_id", "url", "text", "n_chars"])
 
     fields = {f.name: f.dataType.simpleString() for f in pages.schema}
-    return pages.select("page_id", "url", "html").mapInArrow(
+    return for_texts(pages).select("page_id", "url", "html").mapInArrow(
         read, f"page_id {fields['page_id']}, url {fields['url']}, text string, n_chars bigint")

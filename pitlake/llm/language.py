@@ -24,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitlake.llm.batches import for_texts
+
 UNKNOWN = "und"
 MAX_DOCS = 2000  # labelled documents per language to learn from, and a quarter more to calibrate
 DISCOUNT = 0.75
@@ -157,7 +159,7 @@ def learn(labelled: DataFrame, max_docs: int = MAX_DOCS) -> Models:
 
     N-grams are counted where the texts lie; only counts of at most ``max_docs`` documents per
     language come together."""
-    rows = labelled.select("text", "lang").dropna()
+    rows = for_texts(labelled).select("text", "lang").dropna()
     sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     languages = sorted(sizes)
     if not languages:

@@ -24,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitlake.llm.batches import for_texts
+
 LENGTH = 1024
 END_ID = 0
 VOCABULARY = "byte_bpe_50k"
@@ -89,7 +91,7 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, length: int = LENGTH
             types = [pa.int64()] * 5 + [pa.list_(pa.int32())] * with_ids
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(rows, types)], names)
 
-    out = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
+    out = for_texts(docs).select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
         pieces, fields + ", ids array<int>" * with_ids)
     return out.select("*", F.monotonically_increasing_id().alias("sequence_id"), F.lit(0).cast("bigint").alias("offset"),
                       F.log2("length").cast("int").alias("bucket"))

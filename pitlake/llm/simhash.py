@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from pitlake import store
+from pitlake.llm.batches import for_texts
 from pitlake.llm.components import connect
 
 SHINGLE_WORDS = 3
@@ -129,7 +130,7 @@ def label_documents(docs: DataFrame) -> DataFrame:
     """``doc_id, fingerprint, component_id`` per row of ``docs`` (doc_id, text).
 
     Fingerprints are written first, as the index, the groups and the result all read them."""
-    prints = store.write_table(docs.select("doc_id", fingerprint("text").alias("fp")), "simhash")
+    prints = store.write_table(for_texts(docs).select("doc_id", fingerprint("text").alias("fp")), "simhash")
     groups = near_groups(prints).select("fp", "component_id")
     return prints.join(groups, "fp").select("doc_id", hex_print(F.col("fp")).alias("fingerprint"), "component_id")
 
@@ -138,7 +139,7 @@ def keep_first(docs: DataFrame) -> DataFrame:
     """One document of each group of near-duplicates, that with the smallest id, with the columns
     of ``docs``. Rows that repeat an id and text exactly count as one document; where a group has
     no ids at all, one of its rows stays."""
-    rows = docs.select(F.struct("*").alias("doc")).withColumn("fp", fingerprint("doc.text"))
+    rows = for_texts(docs).select(F.struct("*").alias("doc")).withColumn("fp", fingerprint("doc.text"))
     prints = store.write_table(rows.select("doc.doc_id", "fp"), "simhash")
     # The first document of a group, by id and then by fingerprint.
     chosen = (near_groups(prints).groupBy("root")

@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from pitlake import store
+from pitlake.llm.batches import for_texts
 
 LENGTH = 200
 GRAM = 40
@@ -260,7 +261,7 @@ def remove_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     n_removed, n_spans (maximal removed runs), kept_sha256 and kept. ``kept`` is the remaining text;
     where a cut went through a character, the character's other bytes are left out of it."""
     text = F.coalesce(F.col("doc.text"), F.lit("")).cast("binary")
-    rows = docs.select(F.struct("*").alias("doc")).select("doc", F.xxhash64(text).alias("key"), text.alias("text"))
+    rows = for_texts(docs).select(F.struct("*").alias("doc")).select("doc", F.xxhash64(text).alias("key"), text.alias("text"))
     anchors = rows.select("key", "text").mapInArrow(_list_anchors, "gram bigint, around bigint, key bigint, at bigint")
     often = (anchors.groupBy("gram").agg(F.count("*").alias("n"), F.min("around").alias("a"), F.max("around").alias("b"))
              .where("n > 1").select("gram", (F.col("a") == F.col("b")).alias("same")))
