@@ -40,7 +40,7 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def current_silver(spark, tables_dir) -> DataFrame:
-    return upsert.silver_upsert(_t(spark, tables_dir, "observations"))
+    return upsert.silver_upsert(_t(spark, tables_dir, "observations")).select(*upsert.SILVER_COLUMNS)
 
 
 def current_listings(spark, tables_dir) -> DataFrame:
@@ -60,20 +60,30 @@ def _closes(spark, tables_dir) -> DataFrame:
 
 def silver_upsert(spark, tables_dir) -> DataFrame:
     """Current silver from every observation write, written as the silver table."""
-    return store.write_table(current_silver(spark, tables_dir), "silver", partition_by=["source"],
-                             sort_within=["observation_date"])
+    merged = upsert.silver_upsert(_t(spark, tables_dir, "observations"))
+    return store.write_table(merged, "silver", partition_by=["source"],
+                             sort_within=["observation_date"]).select(*upsert.SILVER_COLUMNS)
 
 
 def feature_upsert(spark, tables_dir) -> DataFrame:
     """The feature vintage store from every feature write, written partitioned by name."""
     return store.write_table(upsert.feature_upsert(_features(spark, tables_dir)), "features",
-                             partition_by=["feature_name"], sort_within=["feature_date"])
+                             partition_by=["feature_name"],
+                             sort_within=["feature_date"]).select(*upsert.FEATURE_STORE_COLUMNS)
+
+
+def _write_vintages(rows: DataFrame, name: str, run_date: str) -> DataFrame:
+    """Computed features merged into vintages as the feature store keeps them, written, and
+    returned in the recipe's own columns."""
+    stamped = rows.withColumn("ingested_at", F.lit(run_date).cast("timestamp"))
+    return store.write_table(upsert.feature_upsert(stamped), name, sort_within=["feature_date"]).select(*rows.columns)
 
 
 def signal_upsert(spark, tables_dir) -> DataFrame:
     """The signal table from stored signal writes, written partitioned by signal name."""
     writes = upsert.signals_from_features(_features(spark, tables_dir))
-    return store.write_table(upsert.signal_upsert(writes), "signals", partition_by=["signal_name"])
+    return store.write_table(upsert.signal_upsert(writes), "signals",
+                             partition_by=["signal_name"]).drop("first_write")
 
 
 def universe_upsert(spark, tables_dir) -> DataFrame:
@@ -124,7 +134,7 @@ def power_features(spark, tables_dir, start=FEATURE_START, end=FEATURE_END, run_
     """Daily power yoy per company, written to the feature store as new vintages."""
     rows = feat.run_recipe(current_silver(spark, tables_dir), current_listings(spark, tables_dir),
                            "posoco", start, end, run_date)
-    return store.write_table(rows, "features_posoco", sort_within=["feature_date"])
+    return _write_vintages(rows, "features_posoco", run_date)
 
 
 # ---------------------------------------------------------- monthly series
@@ -165,13 +175,13 @@ def sector_fanout(spark, tables_dir) -> DataFrame:
 def eway_features(spark, tables_dir, start=FEATURE_START, end=FEATURE_END, run_date=RUN_DATE) -> DataFrame:
     rows = feat.run_recipe(current_silver(spark, tables_dir), current_listings(spark, tables_dir),
                            "gst", start, end, run_date)
-    return store.write_table(rows, "features_gst", sort_within=["feature_date"])
+    return _write_vintages(rows, "features_gst", run_date)
 
 
 def freight_features(spark, tables_dir, start=FEATURE_START, end=FEATURE_END, run_date=RUN_DATE) -> DataFrame:
     rows = feat.run_recipe(current_silver(spark, tables_dir), current_listings(spark, tables_dir),
                            "railway", start, end, run_date)
-    return store.write_table(rows, "features_railway", sort_within=["feature_date"])
+    return _write_vintages(rows, "features_railway", run_date)
 
 
 # ----------------------------------------------------------- point in time
@@ -459,7 +469,11 @@ def ingest_audit(spark, tables_dir) -> DataFrame:
 
 
 def contract_validation(spark, tables_dir) -> DataFrame:
-    return val.validate_observations(_t(spark, tables_dir, "observations"))
+    """Every observation write with its verdict; rejected ones are also written as a table of their
+    own, with the reason."""
+    checked = val.validate_observations(_t(spark, tables_dir, "observations"))
+    store.write_table(checked.where("not accepted"), "rejected_observations")
+    return checked
 
 
 def observation_key(spark, tables_dir) -> DataFrame:
@@ -544,7 +558,7 @@ def custom_feature_recipe(spark, tables_dir, source="gst", start=FEATURE_START,
                            start, end, run_date)
     stamped = rows.withColumn("ingested_at", F.current_timestamp())
     merged = upsert.feature_upsert(stamped)
-    return store.write_table(merged, f"features_{source}", partition_by=["feature_name"]).drop("ingested_at")
+    return store.write_table(merged, f"features_{source}", partition_by=["feature_name"]).drop("ingested_at", "first_write")
 
 
 def ingest_audit_totals(spark, tables_dir) -> DataFrame:

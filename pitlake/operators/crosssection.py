@@ -103,6 +103,13 @@ def weight_lookup(weights: Mapping[str, float]) -> Column:
     return F.create_map(*pairs)
 
 
+def ordered_sum(name: str, value: Column) -> Column:
+    """The sum of ``value`` in order of ``name``: companies with equal inputs then get equal scores
+    to the last digit, and rank as ties."""
+    parts = F.array_sort(F.collect_list(F.struct(F.col(name).alias("name"), value.alias("value"))))
+    return F.aggregate(parts, F.lit(0.0), lambda total, x: total + F.coalesce(x["value"], F.lit(0.0)))
+
+
 def factor_blend(panel: DataFrame, weights: Mapping[str, float], date_col: str = "feature_date",
                  name_col: str = "feature_name") -> DataFrame:
     """score = sum of weight * z per date and ticker, z taken across tickers per date and
@@ -111,4 +118,4 @@ def factor_blend(panel: DataFrame, weights: Mapping[str, float], date_col: str =
     folded = panel.groupBy(date_col, "ticker", name_col).agg(F.avg("value").alias("value"))
     z = folded.withColumn("z", zscore("value", date_col, name_col))
     w = F.try_element_at(lookup, F.col(name_col))
-    return z.groupBy(date_col, "ticker").agg(F.sum(F.coalesce(w * F.col("z"), F.lit(0.0))).alias("score"))
+    return z.groupBy(date_col, "ticker").agg(ordered_sum(name_col, w * F.col("z")).alias("score"))

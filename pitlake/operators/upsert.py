@@ -31,6 +31,24 @@ def merge_latest(df: DataFrame, keys: Sequence[str | Column], latest: Sequence[s
     return out.select(*cols)
 
 
+def merge_writes(rows: DataFrame, keys: Sequence[str | Column], latest: Sequence[str], first: Sequence[str],
+                 order: Sequence[str]) -> DataFrame:
+    """One row per key from writes and stored rows alike.
+
+    ``order`` columns are among ``latest``. Each merged row also keeps ``first_write``, the order of
+    its earliest write, so a stored row can be merged again with any writes, old or new: it speaks
+    for its latest write through its own columns and for its first through ``first_write``."""
+    wrote = F.struct(*order)
+    if "first_write" in rows.columns:
+        began = F.coalesce(F.col("first_write"), wrote)
+    else:
+        began = wrote
+    out = rows.withColumn("first_write", began).groupBy(*keys).agg(
+        F.max_by(F.struct(*latest), wrote).alias("_latest"),
+        F.min_by(F.struct(*first, "first_write"), F.col("first_write")).alias("_first"))
+    return out.select(*[out[c] for c in out.columns if c not in ("_latest", "_first")], "_latest.*", "_first.*")
+
+
 def dimension_entries(dimensions: Column) -> Column:
     """Dimensions as a key-sorted array of entries, so key order never matters."""
     return F.array_sort(F.map_entries(dimensions))
@@ -52,10 +70,11 @@ def silver_upsert(observations: DataFrame) -> DataFrame:
     """Current silver: one row per source, date and dimension set.
 
     value, published_date, bronze_uri and ingested_at come from the latest write (ties broken
-    by value, then bronze_uri); unit comes from the earliest write.
+    by value, then bronze_uri); unit comes from the earliest write. ``observations`` may hold
+    rows of an earlier result; for that, results also carry dimensions and first_write.
     """
     obs = observations.withColumn("_dims", dimension_entries(F.col("dimensions")))
-    merged = merge_latest(
+    merged = merge_writes(
         obs,
         keys=["source", "observation_date", "_dims"],
         latest=["value", "published_date", "bronze_uri", "ingested_at"],
@@ -68,7 +87,7 @@ def silver_upsert(observations: DataFrame) -> DataFrame:
         F.coalesce(F.try_element_at(dims, F.lit("state")),
                    F.try_element_at(dims, F.lit("industry"))).alias("entity"),
         F.try_element_at(dims, F.lit("metric")).alias("metric"),
-        "value", "unit", "published_date", "bronze_uri", "ingested_at",
+        "value", "unit", "published_date", "bronze_uri", "ingested_at", dims.alias("dimensions"), "first_write",
     )
 
 
@@ -78,15 +97,16 @@ FEATURE_STORE_COLUMNS = ["ticker", "feature_date", "feature_name", "value", "pub
 
 def feature_upsert(writes: DataFrame) -> DataFrame:
     """The feature vintage store: a new published_date adds a vintage; the same key updates
-    value, as_of_date and ingested_at and keeps source and source_version of the first write."""
-    merged = merge_latest(
+    value, as_of_date and ingested_at and keeps source and source_version of the first write.
+    ``writes`` may hold rows of an earlier result."""
+    merged = merge_writes(
         writes,
         keys=["ticker", "feature_date", "feature_name", "published_date"],
         latest=["value", "as_of_date", "ingested_at"],
         first=["source", "source_version"],
         order=["ingested_at", "value", "as_of_date"],
     )
-    return merged.select(*FEATURE_STORE_COLUMNS)
+    return merged.select(*FEATURE_STORE_COLUMNS, "first_write")
 
 
 def signals_from_features(features: DataFrame) -> DataFrame:
@@ -103,8 +123,9 @@ def signals_from_features(features: DataFrame) -> DataFrame:
 
 
 def signal_upsert(writes: DataFrame) -> DataFrame:
-    """The signal table: the same key updates score and created_at, keeping model_version."""
-    merged = merge_latest(
+    """The signal table: the same key updates score and created_at, keeping model_version.
+    ``writes`` may hold rows of an earlier result."""
+    merged = merge_writes(
         writes,
         keys=["ticker", "signal_date", "signal_name", "published_date"],
         latest=["score", "created_at"],
@@ -112,7 +133,7 @@ def signal_upsert(writes: DataFrame) -> DataFrame:
         order=["created_at", "score"],
     )
     return merged.select("ticker", "signal_date", "signal_name", "published_date", "score",
-                         "model_version", "created_at")
+                         "model_version", "created_at", "first_write")
 
 
 def universe_upsert(listings: DataFrame) -> DataFrame:

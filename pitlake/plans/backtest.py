@@ -116,6 +116,8 @@ def backtest_readiness(features: DataFrame, closes: DataFrame, universe: DataFra
     n_dates = len(month_firsts_list(start, end))
     factor_rows = features.where((F.col("feature_name") == factor)
                                  & (F.col("published_date") <= F.lit(as_date(end))))
+    # Rewrites of a vintage are one row of the feature store.
+    factor_rows = factor_rows.select("ticker", "feature_date", "published_date").distinct()
     price_rows = price_normalise(closes, universe, start, end)
     tagged = factor_rows.select(F.lit(1).alias("_f"), F.lit(0).alias("_p")).unionByName(
         price_rows.select(F.lit(0).alias("_f"), F.lit(1).alias("_p")))

@@ -3,8 +3,8 @@ WITH cur AS (
   SELECT ticker FROM listings QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY updated_at DESC) = 1
 ), c AS (
   SELECT 23 AS n_rebalance_dates,
-         (SELECT count(*) FROM feature_vintages
-           WHERE feature_name = 'gst_eway_composite' AND published_date <= DATE '2024-12-01') AS n_factor_rows,
+         (SELECT count(*) FROM (SELECT DISTINCT ticker, feature_date, published_date FROM feature_vintages
+           WHERE feature_name = 'gst_eway_composite' AND published_date <= DATE '2024-12-01')) AS n_factor_rows,
          (SELECT count(*) FROM daily_closes
            WHERE quote_date BETWEEN DATE '2023-02-01' AND DATE '2024-12-01' AND symbol LIKE '%.NS'
              AND close IS NOT NULL AND NOT isnan(close)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlake.functions.dates import add_months_date, as_date
-from pitlake.operators.crosssection import factor_blend, ic_summary, spearman
+from pitlake.operators.crosssection import factor_blend, ic_summary, ordered_sum, spearman
 from pitlake.operators.pit import pit_read, signal_asof_join
 from pitlake.operators.timeseries import zscore
 from pitlake.sources.prices import forward_returns, price_asof_dates, price_asof_monthly, price_panel
@@ -43,7 +43,7 @@ def pit_blend_ic(features: DataFrame, closes: DataFrame, universe: DataFrame, st
     sig = signal_asof_join(features, start, end, list(factors))
     sig = sig.join(universe.select("ticker"), "ticker", "left_semi").where(F.col("value").isNotNull())
     z = sig.withColumn("z", zscore("value", "rebalance_date", "feature_name"))
-    score = z.groupBy("rebalance_date", "ticker").agg(F.sum("z").alias("score"))
+    score = z.groupBy("rebalance_date", "ticker").agg(ordered_sum("feature_name", F.col("z")).alias("score"))
     fwd = monthly_forward_returns(closes, universe, start, end)
     return spearman(score.join(fwd, ["rebalance_date", "ticker"]), ["rebalance_date"], "score", "fwd_ret")
 

@@ -38,8 +38,9 @@ def test_same_key_rewrite_updates_value_and_keeps_first_version(spark):
     got = pit.pit_read(features(spark, rows), "2025-05-01").collect()
     assert [(r.value, r.source_version, r.as_of_date) for r in got] == [(0.11, "v1", D("2025-04-16"))]
     store = upsert.feature_upsert(features(spark, rows))
-    again = upsert.feature_upsert(store.unionByName(features(spark, rows[:1])))
-    assert sorted(store.collect()) == sorted(again.collect())
+    for replay in (rows[:1], rows[1:], rows):
+        again = upsert.feature_upsert(store.unionByName(features(spark, replay), allowMissingColumns=True))
+        assert store.collect() == again.collect()
 
 
 def test_asof_join_keeps_newer_period_over_late_revision(spark):

@@ -30,6 +30,16 @@ def test_mentions_cut_labels_and_keep_first(spark):
     assert [(r.n_labels, r.status) for r in gate] == [(2, "skipped")]
 
 
+def test_page_resolved_for_two_months_counts_for_both(spark):
+    # invented release text for the test
+    html = "During May 2024 and during June 2024: 3 MT in Coal, 4 MT in Cement, 5 MT in Salt."
+    p = pages(spark, [(1, D("2024-06-01"), "release", 11, "u", html)])
+    lines = spark.createDataFrame([(1, "2024-05,11"), (2, "2024-06,11"), (3, "2024-06,99999999999999999999")],
+                                  "line_no int, line string")
+    gate = rel.release_quality_gate(lines, p, "2024-05-01", "2024-06-30").orderBy("month").collect()
+    assert [(r.n_labels, r.status) for r in gate] == [(3, "written"), (3, "written")]
+
+
 def test_month_guard_is_per_page(spark):
     html = "Cumulative 90 MT in the year. Loading during July, 2024: 3 MT in Coal, 4 MT in Cement, 5 MT in Salt."
     p = pages(spark, [(1, D("2024-07-01"), "release", 11, "u", html), (2, D("2024-08-01"), "release", 12, "u", html)])
