@@ -280,6 +280,13 @@ def factor_backtest(spark, tables_dir, factor=BACKTEST_FACTOR, start=BACKTEST_ST
     return _periods(spark, tables_dir, factor, start, end).drop("factor")
 
 
+def backtest_positions(spark, tables_dir, factor=BACKTEST_FACTOR, start=BACKTEST_START, end=BACKTEST_END) -> DataFrame:
+    """Portfolio weights in force in each period; raises early when the readiness check fails."""
+    feats, uni = _features(spark, tables_dir), current_listings(spark, tables_dir)
+    bt.require_ready(bt.backtest_readiness(feats, _closes(spark, tables_dir), uni, factor, start, end))
+    return bt.positions(feats, uni, factor, start, end)
+
+
 def all_factor_backtests(spark, tables_dir, start=BACKTEST_START, end=BACKTEST_END) -> DataFrame:
     feats, closes, uni = _features(spark, tables_dir), _closes(spark, tables_dir), current_listings(spark, tables_dir)
     return bt.backtest_periods(feats, closes, uni, start, end)
@@ -417,6 +424,16 @@ def power_csv_ingest(spark, tables_dir) -> DataFrame:
     return rows.drop("fetched_at")
 
 
+def csv_quarantine(spark, tables_dir) -> DataFrame:
+    """Report files that any of the three CSV parsers sets aside, with the reason."""
+    files, known = _files(spark, tables_dir), _aliases(spark, tables_dir)
+    found = csvr.power_csv_ingest(files, known)[1].select("file_id", "reason")
+    for source in ("gst", "railway"):
+        found = found.unionByName(csvr.monthly_csv_ingest(files, known, source)[1].select("file_id", "reason"))
+    return found.join(files.select("file_id", "uri", "source", "period_date"), "file_id").select(
+        "file_id", "uri", "source", "period_date", "reason")
+
+
 def power_csv_quarantine(spark, tables_dir) -> DataFrame:
     _, quarantined = csvr.power_csv_ingest(_files(spark, tables_dir), _aliases(spark, tables_dir))
     return quarantined

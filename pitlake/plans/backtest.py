@@ -91,6 +91,23 @@ def backtest_periods(features: DataFrame, closes: DataFrame, universe: DataFrame
                       F.when(traded, F.col("ic")).alias("ic"), n.alias("n_signals"))
 
 
+def positions(features: DataFrame, universe: DataFrame, factor: str, start, end) -> DataFrame:
+    """Weights in force per period of a factor's backtest. A period with too few signals to trade
+    carries those of the latest traded period before it."""
+    dates = month_firsts_list(start, end)
+    signals = rebalance_signals(features, universe, dates[0], dates[-2], [factor])
+    ranked = store.checkpoint(percentile_rank(signals, ["factor", "rebalance_date"]))
+    weights = long_short_weights(ranked, ["factor", "rebalance_date"]).select("rebalance_date", "ticker", "weight")
+    traded = ranked.where(F.col("n_signals") >= MIN_SIGNALS).select("rebalance_date").distinct()
+    periods = features.sparkSession.range(1).select(F.explode(month_firsts(dates[0], dates[-2])).alias("period_start"))
+    # One row per month of the backtest, so a single window partition stays small.
+    so_far = Window.partitionBy(F.lit(0)).orderBy("period_start").rowsBetween(Window.unboundedPreceding, 0)
+    in_force = (periods.join(traded, periods["period_start"] == traded["rebalance_date"], "left")
+                .select("period_start", F.max("rebalance_date").over(so_far).alias("rebalance_date")))
+    return (in_force.join(weights, "rebalance_date").where("weight != 0")
+            .select("period_start", "ticker", "weight", (F.col("period_start") != F.col("rebalance_date")).alias("carried")))
+
+
 def _turnover(weights: DataFrame) -> DataFrame:
     """sum |w - previous traded w| per factor and traded period, starting from zero weights.
 
