@@ -20,6 +20,7 @@ from pitlake.plans import backtest as bt
 from pitlake.plans import features as feat
 from pitlake.plans import reports
 from pitlake.plans import research
+from pitlake.sources import waybills
 from pitlake.sources import listings as lst
 from pitlake.sources import prices as px
 from pitlake.sources import reports as rep
@@ -578,6 +579,18 @@ def custom_feature_recipe(spark, tables_dir, source="gst", start=FEATURE_START,
     return store.write_table(merged, f"features_{source}", partition_by=["feature_name"]).drop("ingested_at", "first_write")
 
 
+def own_source_features(spark, tables_dir, start=FEATURE_START, end=FEATURE_END, run_date=RUN_DATE) -> DataFrame:
+    """A user's own feed from landed workbooks to feature vintages, found by its registered name.
+    Unreadable payloads are written as a table with their reason."""
+    waybills.register()
+    parsed = ing.parse_all(_t(spark, tables_dir, "workbook_files"), None, None, [waybills.SOURCE])
+    store.write_table(parsed.invalid, "unreadable_payloads")
+    silver = store.write_table(ing.merge_writes(parsed.writes), "silver_waybill", sort_within=["observation_date"])
+    rows = feat.run_recipe(ing.silver_from_state(silver), current_listings(spark, tables_dir), waybills.SOURCE,
+                           start, end, run_date)
+    return _write_vintages(rows, "features_waybill", run_date)
+
+
 def ingest_audit_totals(spark, tables_dir) -> DataFrame:
     """Per-run totals of the ingest audit: files, parsed rows, empty and quarantined files."""
     return ing.audit_totals(ingest_audit(spark, tables_dir))

@@ -10,8 +10,9 @@ from __future__ import annotations
 import io
 import re
 import sys
-import zipfile
 import xml.etree.ElementTree as ET
+import zipfile
+import zlib
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -181,7 +182,8 @@ def _unzip_batches(batches):
         for file_id, uri, data in zip(pdf["file_id"], pdf["uri"], pdf["content"]):
             try:
                 sheets = _sheet_rows(bytes(data))
-            except (zipfile.BadZipFile, ET.ParseError, KeyError, ValueError, IndexError):
+            except (zipfile.BadZipFile, zlib.error, EOFError, ET.ParseError, KeyError, ValueError, IndexError):
+                out.append((file_id, uri, None, None, None))
                 continue
             for t_no, rows in enumerate(sheets):
                 for r_no, cells in enumerate(rows):
@@ -189,11 +191,16 @@ def _unzip_batches(batches):
         yield pd.DataFrame(out, columns=["file_id", "uri", "table_no", "row_no", "cells"])
 
 
-def workbook_cells(files: DataFrame) -> DataFrame:
-    """Cell rows of every sheet of every workbook payload; payloads that are not readable
-    workbooks give none. Each task unzips its own files, in Arrow batches."""
+def read_workbooks(books: DataFrame) -> DataFrame:
+    """Cell rows of every sheet of ``books`` (file_id, uri, content). A payload that is no readable
+    workbook gives one row without cells. Each task unzips its own files, in Arrow batches."""
     # ship the unzip helpers with the task, so workers need no installed copy of this package
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    fmt = payload_format(F.col("source"), F.col("content"))
-    books = files.where(fmt == "xlsx").select("file_id", "uri", "content")
-    return books.mapInPandas(_unzip_batches, CELL_ROW_SCHEMA)
+    return books.select("file_id", "uri", "content").mapInPandas(_unzip_batches, CELL_ROW_SCHEMA)
+
+
+def workbook_cells(files: DataFrame) -> DataFrame:
+    """Cell rows of every sheet of every payload routed as a workbook; ``read_workbooks`` also lists
+    the unreadable ones."""
+    books = files.where(payload_format(F.col("source"), F.col("content")) == "xlsx")
+    return read_workbooks(books).where("table_no is not null")
