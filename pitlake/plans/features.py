@@ -34,22 +34,29 @@ def _stamp(df: DataFrame, run_date, source: str) -> DataFrame:
                      F.lit(SOURCE_VERSION).alias("source_version"))
 
 
-def state_fanout(daily: DataFrame, universe: DataFrame) -> DataFrame:
-    """Each state's row copied to every company whose current state equals it exactly.
+FANOUT_PARTS = 16
+
+
+def _copy_to_members(rows: DataFrame, members: DataFrame, basket: str, day: str) -> DataFrame:
+    """Each row copied to every member of its basket. The join is on basket and a part of the
+    calendar, with the member list repeated for each part, so that the copies of a basket holding
+    many companies are made by many tasks even when the list is too large to broadcast."""
+    parts = F.explode(F.sequence(F.lit(0), F.lit(FANOUT_PARTS - 1)))
+    dealt = rows.withColumn("_part", F.pmod(F.hash(day), F.lit(FANOUT_PARTS)))
+    return dealt.join(members.withColumn("_part", parts), [basket, "_part"]).drop("_part")
 
-    The state rows leave the per-state windows grouped by state; they are spread by state and
-    day first, so the copies of a state holding many companies are made by many tasks."""
+
+def state_fanout(daily: DataFrame, universe: DataFrame) -> DataFrame:
+    """Each state's row copied to every company whose current state equals it exactly."""
     members = universe.where(has_value(F.col("state"))).select("ticker", "state")
-    spread = daily.repartition("state", "day")
-    return spread.join(members, "state").select("ticker", "state", *[c for c in daily.columns if c != "state"])
+    return _copy_to_members(daily, members, "state", "day").select(
+        "ticker", "state", *[c for c in daily.columns if c != "state"])
 
 
 def sector_fanout(monthly: DataFrame, universe: DataFrame) -> DataFrame:
-    """Each industry's row copied to every company whose current sector equals it exactly,
-    spread by industry and month first, as for states."""
+    """Each industry's row copied to every company whose current sector equals it exactly."""
     members = universe.where(has_value(F.col("sector"))).select("ticker", F.col("sector").alias("industry"))
-    spread = monthly.repartition("industry", "month_end")
-    return spread.join(members, "industry").select("ticker", *monthly.columns)
+    return _copy_to_members(monthly, members, "industry", "month_end").select("ticker", *monthly.columns)
 
 
 def power_feature_rows(silver: DataFrame, universe: DataFrame, start, end) -> DataFrame:
