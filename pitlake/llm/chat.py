@@ -3,7 +3,8 @@ r"""Chat formatting: conversations as single training texts with a loss mask.
 A formatted conversation reads ``<|turn:user|>`` newline, text, ``<|end|>`` newline, and so on.
 Neighbouring turns of one role become one turn, their texts parted by ``<|and|>``. Texts can't
 forge a marker: in a text, ``<|`` becomes ``<\|``, ``<\|`` becomes ``<\\|`` and so on, which
-``unescape`` undoes exactly; everything else stays as written.
+``unescape`` undoes exactly; everything else stays as written. In a role, line ends are written
+``%0A`` and ``%`` is ``%25``, so that a role ends where its line does.
 
 ``mask`` gives run lengths in characters, starting with a run outside the loss: skip, learn,
 skip, learn ... The learned runs are the assistant's texts, without markers.
@@ -29,6 +30,14 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", r"<$1|")
 
 
+def _write_role(role: Column) -> Column:
+    return escape(F.replace(F.replace(role, F.lit("%"), F.lit("%25")), F.lit("\n"), F.lit("%0A")))
+
+
+def _read_role(role: Column) -> Column:
+    return F.replace(F.replace(unescape(role), F.lit("%0A"), F.lit("\n")), F.lit("%25"), F.lit("%"))
+
+
 def format_conversations(turns: DataFrame) -> DataFrame:
     """``conv_id``, ``formatted`` and ``mask`` per conversation, from rows of
     ``conv_id, turn, role, text``."""
@@ -45,7 +54,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
                     lambda x: escape(x["text"])).alias("texts"))))
 
     def head(x: Column) -> Column:
-        return F.concat(F.lit("<|turn:"), escape(x["role"]), F.lit("|>\n"))
+        return F.concat(F.lit("<|turn:"), _write_role(x["role"]), F.lit("|>\n"))
 
     def runs(x: Column) -> Column:
         """Lengths of marker and text by turns; texts that aren't learned count as markers."""
@@ -70,7 +79,7 @@ def read_turns(formatted: Column) -> Column:
     said = F.filter(F.split(formatted, r"<\|end\|>\n"), lambda s: s != "")
     return F.flatten(F.transform(said, lambda s: F.transform(
         F.split(F.regexp_replace(s, r"^<\|turn:(?s:.*?)\|>\n", ""), r"<\|and\|>\n"),
-        lambda text: F.struct(unescape(F.regexp_extract(s, r"^<\|turn:((?s:.*?))\|>\n", 1)).alias("role"),
+        lambda text: F.struct(_read_role(F.regexp_extract(s, r"^<\|turn:((?s:.*?))\|>\n", 1)).alias("role"),
                               unescape(text).alias("text")))))
 
 

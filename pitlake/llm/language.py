@@ -14,7 +14,6 @@ language. Null texts and texts without a letter are ``und`` with score 0.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,7 +30,6 @@ MAX_DOCS = 2000  # labelled documents per language to learn from, and a quarter
 DISCOUNT = 0.75
 ORDER = 4
 SCALE = 40.0  # characters' worth of evidence behind a score, however long the text
-LETTER = re.compile(r"[^\W\d_]")
 CHUNK = 1 << 20
 
 
@@ -201,7 +199,7 @@ def predict(docs: DataFrame, text: Column, models: Models) -> DataFrame:
         m = shared.value
         lang = np.full(len(texts), UNKNOWN, dtype=object)
         score, entropy = np.zeros(len(texts)), np.full(len(texts), np.nan)
-        able = np.flatnonzero([bool(m.languages) and t is not None and LETTER.search(t) is not None for t in texts])
+        able = np.flatnonzero([bool(m.languages) and t is not None and any(map(str.isalpha, t)) for t in texts])
         if len(able):
             h = m.entropies([texts.iloc[i] for i in able])
             best = h.argmin(axis=1)

@@ -48,11 +48,13 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, seed: int = SE
     """``docs`` replicated to the target weights and shuffled: ``doc`` (all input columns) and
     ``copy``, counted from 1."""
     rates = store.write_table(repetition_rates(docs, weights), "mixing_rates")
-    drawn = (docs.select(F.struct("*").alias("doc")).withColumn("of", _source(F.col("doc.source")))
+    # A row's place in the table keeps exact repeats apart when copies are spread. It is taken before
+    # any shuffle, so a task that runs again sends each copy where it went before.
+    drawn = (docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"))
+             .withColumn("of", _source(F.col("doc.source")))
              .join(rates, "of", "left"))
     n = poisson(F.col("rate"), uniform(F.lit(seed), F.col("doc.doc_id"), F.col("doc.text")))
-    copies = (drawn.select("doc", n.alias("n")).where("n > 0")
-              .select("doc", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("copy")))
-    # The row's place keeps exact repeats of one row apart.
-    place = F.xxhash64(F.lit(seed), F.monotonically_increasing_id(), "copy")
-    return copies.withColumn("place", place).repartition("place").sortWithinPartitions("place").drop("place")
+    copies = (drawn.select("doc", "row", n.alias("n")).where("n > 0")
+              .select("doc", "row", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("copy")))
+    place = F.xxhash64(F.lit(seed), "row", "copy")
+    return copies.withColumn("place", place).repartition("place").sortWithinPartitions("place").select("doc", "copy")

@@ -22,6 +22,7 @@ def test_round_trip(spark):
     convs = {1: [(i, "user" if i % 2 else "assistant", t) for i, t in enumerate(NASTY)],
              2: [(i, "assistant", t) for i, t in enumerate(NASTY)],  # one merged turn
              3: [(0, "system", "s"), (1, "user", "a"), (1, "user", "a"), (2, None, "x"), (None, "user", "first")],
+             4: [(0, "odd|>\nrole<|", "x|>\n"), (1, "50%0A%", "y"), (2, "a\n", "z")],  # made up to break out of a header
              None: [(0, "assistant", "no id")]}
     rows = [(c, *t) for c, turns in convs.items() for t in turns]
     df = spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string")

@@ -37,7 +37,7 @@ def test_pieces_of_a_long_text_add_up(monkeypatch):
 def test_held_out_accuracy(spark):
     rng = random.Random(2)
     rows = [(i, lang := rng.choice(list(SYLLABLES)), made_up(lang, 12, rng)) for i in range(600)]
-    rows += [(600, None, "kato mira"), (601, "aa", None), (602, "aa", "123 !"), (None, "aa", "tomi kara")]
+    rows += [(600, None, "kato mira"), (601, "aa", None), (602, "aa", "123 ½ ² !"), (None, "aa", "tomi kara")]
     docs = spark.createDataFrame(rows, "doc_id bigint, lang string, text string")
     got = language.identify(docs).collect()
     truth = {i: lang for i, lang, _ in rows}
