@@ -4,6 +4,10 @@
 Parameters default to the standard research settings and can be passed as keywords. Jobs
 whose purpose is to maintain a table write it under the session's shared checkpoint folder
 and return the written table.
+
+Given a ``store_dir``, ingest, feature and signal jobs instead merge into the tables kept there
+(:mod:`pitlake.warehouse`) and build on what earlier jobs left: ingest takes files it hasn't seen,
+features are computed from the stored silver, signals from the stored features.
 """
 
 from __future__ import annotations
@@ -12,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlake import store
+from pitlake import warehouse as wh
+from pitlake.functions.dates import as_date
 from pitlake.operators import crosssection as xs
 from pitlake.operators import pit
 from pitlake.operators import timeseries as ts
@@ -80,8 +86,32 @@ def _write_vintages(rows: DataFrame, name: str, run_date: str) -> DataFrame:
     return store.write_table(upsert.feature_upsert(stamped), name, sort_within=["feature_date"]).select(*rows.columns)
 
 
-def signal_upsert(spark, tables_dir) -> DataFrame:
-    """The signal table from stored signal writes, written partitioned by signal name."""
+def _refresh_features(spark, tables_dir, source, start, end, run_date, store_dir) -> DataFrame:
+    """Runs a recipe; its rows become vintages of the store, or of a table of their own."""
+    companies = current_listings(spark, tables_dir)
+    if store_dir is None:
+        rows = feat.run_recipe(current_silver(spark, tables_dir), companies, source, start, end, run_date)
+        return _write_vintages(rows, f"features_{source}", run_date)
+    house = wh.Warehouse(spark, store_dir)
+    silver = house.silver.latest()
+    if silver is None:
+        raise ValueError(f"no silver under {store_dir}: run ingest_range first")
+    rows = store.write_table(feat.run_recipe(silver, companies, source, start, end, run_date), f"features_{source}")
+    days = F.explode(F.sequence(F.lit(as_date(start)), F.lit(as_date(end))))
+    house.add_features(rows, spark.range(1).select(F.lit(source).alias("source"), days.alias("feature_date")))
+    return wh.current_features(house.features).where(
+        (F.col("source") == source) & F.col("feature_date").between(as_date(start), as_date(end))).select(*rows.columns)
+
+
+def signal_upsert(spark, tables_dir, store_dir=None) -> DataFrame:
+    """The signal table from stored feature writes, written partitioned by signal name."""
+    if store_dir is not None:
+        house = wh.Warehouse(spark, store_dir)
+        features = house.features.latest()
+        if features is None:
+            raise ValueError(f"no features under {store_dir}: run a feature job first")
+        house.add_signals(upsert.signals_from_features(features))
+        return house.signals.latest().drop("first_write", wh.PART)
     writes = upsert.signals_from_features(_features(spark, tables_dir))
     return store.write_table(upsert.signal_upsert(writes), "signals",
                              partition_by=["signal_name"]).drop("first_write")
@@ -131,11 +161,10 @@ def state_fanout(spark, tables_dir) -> DataFrame:
         "ticker", "state", "day", "yoy", "published_date")
 
 
-def power_features(spark, tables_dir, start=FEATURE_START, end=FEATURE_END, run_date=RUN_DATE) -> DataFrame:
+def power_features(spark, tables_dir, start=FEATURE_START, end=FEATURE_END, run_date=RUN_DATE,
+                   store_dir=None) -> DataFrame:
     """Daily power yoy per company, written to the feature store as new vintages."""
-    rows = feat.run_recipe(current_silver(spark, tables_dir), current_listings(spark, tables_dir),
-                           "posoco", start, end, run_date)
-    return _write_vintages(rows, "features_posoco", run_date)
+    return _refresh_features(spark, tables_dir, "posoco", start, end, run_date, store_dir)
 
 
 # ---------------------------------------------------------- monthly series
@@ -173,16 +202,16 @@ def sector_fanout(spark, tables_dir) -> DataFrame:
         "ticker", "source", "industry", "month_end", "composite")
 
 
-def eway_features(spark, tables_dir, start=FEATURE_START, end=FEATURE_END, run_date=RUN_DATE) -> DataFrame:
-    rows = feat.run_recipe(current_silver(spark, tables_dir), current_listings(spark, tables_dir),
-                           "gst", start, end, run_date)
-    return _write_vintages(rows, "features_gst", run_date)
+def eway_features(spark, tables_dir, start=FEATURE_START, end=FEATURE_END, run_date=RUN_DATE,
+                  store_dir=None) -> DataFrame:
+    """Monthly e-way bill features per company, written to the feature store as new vintages."""
+    return _refresh_features(spark, tables_dir, "gst", start, end, run_date, store_dir)
 
 
-def freight_features(spark, tables_dir, start=FEATURE_START, end=FEATURE_END, run_date=RUN_DATE) -> DataFrame:
-    rows = feat.run_recipe(current_silver(spark, tables_dir), current_listings(spark, tables_dir),
-                           "railway", start, end, run_date)
-    return _write_vintages(rows, "features_railway", run_date)
+def freight_features(spark, tables_dir, start=FEATURE_START, end=FEATURE_END, run_date=RUN_DATE,
+                     store_dir=None) -> DataFrame:
+    """Monthly freight features per company, written to the feature store as new vintages."""
+    return _refresh_features(spark, tables_dir, "railway", start, end, run_date, store_dir)
 
 
 # ----------------------------------------------------------- point in time
@@ -470,15 +499,30 @@ def freight_table_ingest(spark, tables_dir) -> DataFrame:
     return out.drop("file_id", "fetched_at")
 
 
-def ingest_range(spark, tables_dir) -> DataFrame:
-    """Every landed payload to current silver, written as the silver table, with the per-file
-    audit written beside it. The parsed rows are materialised once and feed both."""
+def ingest_range(spark, tables_dir, start=None, end=None, force=False, store_dir=None) -> DataFrame:
+    """Landed payloads of the report periods from ``start`` to ``end`` (default: all) to current
+    silver, written as the silver table, with the per-file audit written beside it. Payloads are
+    parsed once. With a ``store_dir``, files ingested there before are left out unless ``force``d."""
     files = _files(spark, tables_dir)
-    parsed = ing.parse_all(files, _cells(spark, tables_dir), _aliases(spark, tables_dir))
-    parsed = parsed.materialised()
-    store.write_table(ing.audit_from(files, parsed), "ingest_audit")
-    state = ing.merge_writes(parsed.writes)
-    written = store.write_table(state, "silver_ingest", partition_by=["source"], sort_within=["observation_date"])
+    if start is not None:
+        files = files.where(F.col("period_date") >= as_date(start))
+    if end is not None:
+        files = files.where(F.col("period_date") <= as_date(end))
+    house = wh.Warehouse(spark, store_dir) if store_dir is not None else None
+    done = house.files.latest() if house and not force else None
+    if done is not None:
+        files = files.join(store.write_table(done.select("file_id"), "ingested_ids"), "file_id", "left_anti")
+    parsed = ing.parse_all(files, _cells(spark, tables_dir), _aliases(spark, tables_dir)).materialised()
+    audit = store.write_table(ing.audit_from(files, parsed), "ingest_audit")
+    if house:
+        house.add_silver(parsed.writes.select(*upsert.SILVER_WRITE))
+        house.files.merge(audit, wh.part_key(F.col("source"), F.col("period_date")),
+                          lambda rows: rows.dropDuplicates(["file_id"]))
+        written = house.silver.latest()
+        if written is not None:
+            return ing.silver_from_state(written)
+    written = store.write_table(upsert.merge_silver(parsed.writes), "silver_ingest", partition_by=["source"],
+                                sort_within=["observation_date"])
     return ing.silver_from_state(written)
 
 
@@ -563,7 +607,7 @@ def custom_source_ingest(spark, tables_dir, source="railway") -> DataFrame:
     silver merge, and writes the result."""
     parsed = ing.parse_all(_files(spark, tables_dir), _cells(spark, tables_dir), _aliases(spark, tables_dir),
                            [source])
-    state = ing.merge_writes(parsed.writes)
+    state = upsert.merge_silver(parsed.writes)
     written = store.write_table(state, f"silver_{source}", sort_within=["observation_date"])
     return ing.silver_from_state(written)
 
@@ -585,7 +629,7 @@ def own_source_features(spark, tables_dir, start=FEATURE_START, end=FEATURE_END,
     waybills.register()
     parsed = ing.parse_all(_t(spark, tables_dir, "workbook_files"), None, None, [waybills.SOURCE])
     store.write_table(parsed.invalid, "unreadable_payloads")
-    silver = store.write_table(ing.merge_writes(parsed.writes), "silver_waybill", sort_within=["observation_date"])
+    silver = store.write_table(upsert.merge_silver(parsed.writes), "silver_waybill", sort_within=["observation_date"])
     rows = feat.run_recipe(ing.silver_from_state(silver), current_listings(spark, tables_dir), waybills.SOURCE,
                            start, end, run_date)
     return _write_vintages(rows, "features_waybill", run_date)

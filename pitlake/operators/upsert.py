@@ -91,6 +91,26 @@ def silver_upsert(observations: DataFrame) -> DataFrame:
     )
 
 
+#: A silver write from any job: its key, values, and the order in which writes of one key count.
+SILVER_KEYS = ["source", "observation_date", "entity", "metric"]
+SILVER_ORDER = ["fetched_at", "file_id", "table_no", "row_no", "value", "bronze_uri"]
+SILVER_WRITE = [*SILVER_KEYS, "unit", "published_date", *SILVER_ORDER]
+
+
+def merge_silver(writes: DataFrame) -> DataFrame:
+    """One row per observation from writes, stored rows or both: values of the latest write, unit of
+    the first. A later row of a file wins over an earlier one."""
+    return merge_writes(writes, SILVER_KEYS, ["published_date", *SILVER_ORDER], ["unit"], SILVER_ORDER)
+
+
+def observation_writes(observations: DataFrame) -> DataFrame:
+    """Observations as silver writes; they come from no file, so their value and uri break ties."""
+    nowhere = [F.lit(None).cast(kind).alias(c) for c, kind in
+               (("file_id", "bigint"), ("table_no", "int"), ("row_no", "int"))]
+    return with_entity_metric(observations).select(
+        *SILVER_KEYS, "unit", "published_date", F.col("ingested_at").alias("fetched_at"), *nowhere, "value", "bronze_uri")
+
+
 FEATURE_STORE_COLUMNS = ["ticker", "feature_date", "feature_name", "value", "published_date",
                          "as_of_date", "source", "source_version", "ingested_at"]
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitlake.operators.upsert import merge_latest
+from pitlake.operators.upsert import merge_silver
 from pitlake import store
 from pitlake.sources.csv_reports import monthly_csv_ingest, power_csv_flagged
 from pitlake.sources.reports import payload_format
@@ -48,9 +48,10 @@ class Parsed:
         return self.invalid.unionByName(bad.withColumn("reason", F.lit("bad_row_date")))
 
     def materialised(self) -> Parsed:
-        """The same output with the parsed rows written to the checkpoint folder once, so
-        writes, audit and quarantine list do not parse the payloads again."""
-        return Parsed(store.checkpoint(self.rows), self.invalid)
+        """The same output written as tables once, so that writes, audit and quarantine list do not
+        parse the payloads again."""
+        return Parsed(store.write_table(self.rows, "parsed_rows", partition_by=["source"]),
+                      store.write_table(self.invalid, "invalid_files"))
 
 
 def _shape(df, source, entity, parser, by_uri, table_no=None, row_no=None):
@@ -116,68 +117,23 @@ def parse_all(files: DataFrame, cell_rows: DataFrame, aliases: DataFrame,
     return Parsed(rows.select("_bad", *WRITE_COLUMNS), invalid)
 
 
-def merge_writes(writes: DataFrame) -> DataFrame:
-    """Current silver from parsed writes, keeping the merge order columns so that a later
-    batch can be merged in with the same result as one run over everything."""
-    order = ["fetched_at", "file_id", "table_no", "row_no"]
-    merged = merge_latest(
-        writes,
-        keys=["source", "observation_date", "entity", "metric"],
-        latest=["value", "published_date", "bronze_uri", "fetched_at", "file_id", "table_no", "row_no"],
-        first=["unit", F.struct(*order).alias("_first_order")],
-        order=order,
-    )
-    return merged
-
-
-def merge_state(state: DataFrame, writes: DataFrame, keys: list[str], latest: list[str], first: list[str],
-                order: list[str]) -> DataFrame:
-    """Merges new writes into a stored merge state.
-
-    A state row stands for two writes, its latest one (the ``latest`` and ``order`` columns)
-    and its first one (``first`` and ``_first_order``); merging it with the new writes gives
-    the same table as one merge over all writes ever seen."""
-    def nulls(cols, types):
-        return [F.lit(None).cast(types[c]).alias(c) for c in cols]
-
-    types = dict(writes.dtypes)
-    as_latest = state.select(*keys, *latest, *order, *nulls(first, types), F.lit(1).alias("_role"))
-    as_first = state.select(*keys, *nulls(latest, types), "_first_order.*", *first, F.lit(2).alias("_role"))
-    new = writes.select(*keys, *latest, *order, *first, F.lit(3).alias("_role"))
-    stacked = as_latest.unionByName(as_first).unionByName(new)
-    o = F.struct(*order)
-    agg = stacked.groupBy(*keys).agg(
-        F.max_by(F.struct(*latest, *order), F.when(F.col("_role") != 2, o)).alias("_latest"),
-        F.min_by(F.struct(*first, o.alias("_first_order")), F.when(F.col("_role") != 1, o)).alias("_first"))
-    return agg.select(*keys, "_latest.*", "_first.*")
-
-
-SILVER_KEYS = ["source", "observation_date", "entity", "metric"]
-INGEST_ORDER = ["fetched_at", "file_id", "table_no", "row_no"]
-
-
-def merge_silver_state(state: DataFrame, writes: DataFrame) -> DataFrame:
-    """Merges parsed writes into a silver state written by :func:`merge_writes`."""
-    return merge_state(state, writes, SILVER_KEYS, ["value", "published_date", "bronze_uri"], ["unit"], INGEST_ORDER)
-
-
 def silver_from_state(state: DataFrame) -> DataFrame:
     return state.select(*SILVER_OUT)
 
 
 def ingest_range(files: DataFrame, cell_rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """Current silver (with merge order columns) from every landed payload."""
-    return merge_writes(parse_all(files, cell_rows, aliases).writes)
+    return merge_silver(parse_all(files, cell_rows, aliases).writes)
 
 
 def ingest_audit(files: DataFrame, cell_rows: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Per landing: format, rows its parser produced, distinct silver keys among them, and
-    whether it was quarantined or gave nothing."""
-    return audit_from(files, parse_all(files, cell_rows, aliases))
+    """The audit of every landing; payloads are parsed once."""
+    return audit_from(files, parse_all(files, cell_rows, aliases).materialised())
 
 
 def audit_from(files: DataFrame, parsed: Parsed) -> DataFrame:
-    """The ingest audit of already parsed writes."""
+    """Per landing: format, rows its parser produced, distinct silver keys among them, and
+    whether it was quarantined or gave nothing."""
     per_key = parsed.writes.groupBy("parser", "parser_key").agg(
         F.count(F.lit(1)).alias("parsed_rows"),
         F.count_distinct("source", "observation_date", "entity", "metric").alias("stored_keys"))

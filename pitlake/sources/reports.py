@@ -3,10 +3,14 @@ routing by leading bytes."""
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitlake import store
 from pitlake.functions.dates import as_date, month_firsts, publication_date
 from pitlake.functions.text import file_extension, file_stem
 from pitlake.sources.feeds import FEEDS
@@ -82,8 +86,15 @@ def archive_discovery(files: DataFrame) -> DataFrame:
 
 
 def bronze_table(files: DataFrame) -> DataFrame:
-    """One row per source, period and filename from the latest landing, with the payload."""
-    best = latest_landing(files, ["source", "period_date", "filename"])
+    """One row per source, period and filename from the latest landing, with the payload.
+
+    Most names land once: their payloads go straight through, and only those of names that landed
+    again are shuffled to be ranked."""
+    keys = ["source", "period_date", "filename"]
+    again = store.write_table(files.groupBy(*keys).count().where("count > 1").select(
+        *[F.col(k).alias(f"_{k}") for k in keys]), "landed_again")
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    best = files.join(again, same, "left_anti").unionByName(latest_landing(files.join(again, same, "left_semi"), keys))
     return best.select("source", "period_date", "filename", "uri", "file_id", "fetched_at", "published_date",
                        "content", F.coalesce(F.octet_length("content"), F.lit(0)).cast("bigint").alias("n_bytes"))
 

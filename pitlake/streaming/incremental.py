@@ -1,107 +1,26 @@
 """Incremental ingest and feature refresh as checkpointed micro-batch streams.
 
-Each micro-batch is merged into a stored state table with the same associative merge the
-batch jobs use, so any split of the input into batches, in any order, ends in the batch
-result, and a replayed batch changes nothing. There is no watermark: reports of any age are
-accepted, because a late revision is exactly what the store exists to absorb.
-
-State tables are partitioned by source and month. A batch reads and rewrites only the
-partitions its rows touch, writing them to a fresh folder and recording them in a small
-commit log; a reader takes the newest committed version of every partition. Nothing is
-overwritten or deleted, so a batch that dies half-way leaves the previous versions intact
-and is simply run again after a restart.
+Each micro-batch is merged into the shared tables with the same associative merge the batch
+jobs use, so any split of the input into batches, in any order, ends in the batch result, and a
+replayed batch changes nothing. There is no watermark: reports of any age are accepted, because
+a late revision is exactly what the store exists to absorb.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
-import uuid
-from collections import defaultdict
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pitlake import store
 from pitlake.functions.dates import as_date, publication_date
 from pitlake.operators.timeseries import LOOKBACK_DAYS
-from pitlake.operators.upsert import with_entity_metric
+from pitlake.operators.upsert import SILVER_WRITE, observation_writes
 from pitlake.plans import features as feat
 from pitlake.plans import ingest as ing
-
-PART = "_part"
-LOG_SCHEMA = ("batch_id long, part string, path string, committed_at timestamp, input_rows long, "
-              "state_rows long, feature_rows long, schema string")
-
-
-def part_key(source: Column, date: Column) -> Column:
-    """Partition of a state row: its source and the month of its date."""
-    return F.concat_ws("|", source, F.date_format(date, "yyyy-MM"))
-
-
-def part_keys(source: str, start: dt.date, end: dt.date) -> list[str]:
-    """Partition keys of one source covering ``[start, end]``."""
-    out, m = [], start.year * 12 + start.month - 1
-    while m <= end.year * 12 + end.month - 1:
-        out.append(f"{source}|{m // 12:04d}-{m % 12 + 1:02d}")
-        m += 1
-    return out
-
-
-class StateTable:
-    """A table versioned per partition: batch folders partitioned by ``_part``, and a
-    ``_log`` naming, for every partition a batch rewrote, the folder that holds it."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
-
-    def log(self) -> DataFrame:
-        return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/_log")
-
-    def _current(self) -> dict[str, tuple[str, str]]:
-        """Partition -> (folder, schema) of its newest version; metadata, one row per partition."""
-        try:
-            log = self.log()
-            newest = F.max_by(F.struct("path", "schema"), F.struct("batch_id", "committed_at"))
-            rows = log.groupBy("part").agg(newest.alias("v")).collect()
-        except AnalysisException:  # no commit yet: the log folder does not exist
-            return {}
-        return {r["part"]: (r["v"]["path"], r["v"]["schema"]) for r in rows}
-
-    def latest(self, parts: list[str] | None = None) -> DataFrame | None:
-        """The newest version of every partition, or of ``parts`` only."""
-        current = self._current()
-        if parts is not None:
-            current = {p: current[p] for p in parts if p in current}
-        by_path = defaultdict(list)
-        for part, version in current.items():
-            by_path[version].append(part)
-        out = None
-        for (path, schema), ps in sorted(by_path.items()):
-            df = (self.spark.read.schema(StructType.fromJson(json.loads(schema))).option("basePath", path)
-                  .parquet(path).where(F.col(PART).isin(ps)))
-            out = df if out is None else out.unionByName(df)
-        return out
-
-    def commit(self, df: DataFrame, touched: list[str], batch_id: int, input_rows: int,
-               feature_rows: int | None = None) -> None:
-        """Writes the rows of the ``touched`` partitions (all of them; a touched partition
-        without rows becomes empty) and records the new versions."""
-        if not touched:
-            return
-        path = f"{self.root}/v-{batch_id:08d}-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").partitionBy(PART).parquet(path)
-        schema = df.schema.json()
-        state_rows = self.spark.read.schema(df.schema).option("basePath", path).parquet(path).count()
-        now = dt.datetime.now(dt.timezone.utc)
-        entries = [(batch_id, p, path, now, input_rows, state_rows, feature_rows, schema) for p in touched]
-        self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
-
-
-def _distinct(df: DataFrame, col: str) -> list[str]:
-    """Distinct partition keys of a batch: bounded by sources times months."""
-    return sorted(r[0] for r in df.select(col).distinct().collect())
+from pitlake.warehouse import PART, StateTable, Warehouse, part_keys
 
 
 def _run(stream_df: DataFrame, handler, checkpoint: str) -> None:
@@ -127,51 +46,27 @@ def landed_file_stream(spark: SparkSession, root: str, source: str, files_per_ba
 
 
 def incremental_ingest(spark: SparkSession, files: DataFrame, cell_rows: DataFrame, aliases: DataFrame,
-                       state_root: str, checkpoint: str) -> StateTable:
+                       root: str, checkpoint: str) -> StateTable:
     """Streams report rows (a streaming DataFrame shaped like the report table, such as a
-    Parquet landing folder or :func:`landed_file_stream`) into the silver state; returns
-    the state table. Cell rows and aliases are static tables joined to each batch."""
-    state = StateTable(spark, state_root)
+    Parquet landing folder or :func:`landed_file_stream`) into the silver table of the warehouse at
+    ``root``; returns that table. Cell rows and aliases are static tables joined to each batch.
+    A batch is parsed once and its writes are kept as a table."""
+    house = Warehouse(spark, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        writes = ing.parse_all(batch, cell_rows, aliases).writes
-        writes = writes.withColumn(PART, part_key(F.col("source"), F.col("observation_date")))
-        touched = _distinct(writes, PART)
-        prev = state.latest(touched)
-        if prev is None:
-            merged = ing.merge_writes(writes)
-        else:
-            merged = ing.merge_silver_state(prev.drop(PART), writes)
-        merged = merged.withColumn(PART, part_key(F.col("source"), F.col("observation_date")))
-        state.commit(merged, touched, batch_id, batch.count())
+        writes = store.write_table(ing.parse_all(batch, cell_rows, aliases).writes.select(*SILVER_WRITE), "batch_writes")
+        house.add_silver(writes, batch_id, batch.count())
 
     _run(files, handle, checkpoint)
-    return state
+    return house.silver
 
 
 # ------------------------------------------------------------------- features
 
-OBS_KEYS = ["source", "observation_date", "entity", "metric"]
-OBS_LATEST = ["value", "published_date", "bronze_uri"]
-OBS_ORDER = ["ingested_at", "value_order", "bronze_uri_order"]
 DAILY_REACH_DAYS = 392
 MONTHLY_REACH = (0, 1, 2, 12)
 
 
-def _obs_writes(batch: DataFrame) -> DataFrame:
-    obs = with_entity_metric(batch)
-    return obs.select(*OBS_KEYS, *OBS_LATEST, "unit", "ingested_at", F.col("value").alias("value_order"),
-                      F.col("bronze_uri").alias("bronze_uri_order"))
-
-
-def _initial_obs_state(writes: DataFrame) -> DataFrame:
-    o = F.struct(*OBS_ORDER)
-    agg = writes.groupBy(*OBS_KEYS).agg(
-        F.max_by(F.struct(*OBS_LATEST, *OBS_ORDER), o).alias("_latest"),
-        F.min_by(F.struct("unit", o.alias("_first_order")), o).alias("_first"))
-    return agg.select(*OBS_KEYS, "_latest.*", "_first.*")
-
-
 def affected_dates(writes: DataFrame, start, end) -> DataFrame:
     """(source, feature_date) whose features depend on a changed observation: days up to 392
     after a changed power day; month ends +0, +1, +2 and +12 after a changed month, for every
@@ -187,49 +82,33 @@ def affected_dates(writes: DataFrame, start, end) -> DataFrame:
 
 
 def incremental_features(spark: SparkSession, landing_dir: str, obs_schema: StructType, universe: DataFrame,
-                         state_root: str, feature_root: str, checkpoint: str, start, end,
-                         files_per_batch: int = 1) -> StateTable:
+                         root: str, checkpoint: str, start, end, files_per_batch: int = 1) -> StateTable:
     """Streams observation writes into silver and refreshes every affected feature date.
 
     After each batch the recipes are rerun over the affected span of each source (with their
-    look-back, reading only the silver partitions it covers), and the feature rows of
-    affected dates are replaced by the recomputed ones, rewriting only the feature partitions
-    that hold affected dates. Returns the feature table; its log holds per-batch silver and
-    feature row counts."""
-    silver_state = StateTable(spark, state_root)
-    feature_table = StateTable(spark, feature_root)
+    look-back, reading only the silver partitions it covers), and the rows of affected dates are
+    merged as new vintages, so what was published before can still be read. Returns the feature
+    table of the warehouse at ``root``; its log holds per-batch input and feature row counts."""
+    house = Warehouse(spark, root)
     obs = spark.readStream.schema(obs_schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        writes = _obs_writes(batch).withColumn(PART, part_key(F.col("source"), F.col("observation_date")))
-        touched = _distinct(writes, PART)
-        prev = silver_state.latest(touched)
-        merged = (_initial_obs_state(writes.drop(PART)) if prev is None else
-                  ing.merge_state(prev.drop(PART), writes.drop(PART), OBS_KEYS, OBS_LATEST, ["unit"], OBS_ORDER))
-        n_in = batch.count()
-        silver_state.commit(merged.withColumn(PART, part_key(F.col("source"), F.col("observation_date"))),
-                            touched, batch_id, n_in)
-
-        affected = affected_dates(writes, start, end).withColumn(PART, part_key(F.col("source"), F.col("feature_date")))
+        writes, n_in = observation_writes(batch), batch.count()
+        house.add_silver(writes, batch_id, n_in)
+        affected = store.write_table(affected_dates(writes, start, end), "affected_dates")
         spans = affected.groupBy("source").agg(F.min("feature_date").alias("lo"), F.max("feature_date").alias("hi"))
-        run_date = dt.date.today()
         fresh = None
         for row in spans.collect():  # at most one row per feed
             lo = row["lo"] - dt.timedelta(days=LOOKBACK_DAYS)
-            silver = silver_state.latest(part_keys(row["source"], lo, row["hi"]))
+            silver = house.silver.latest(part_keys(row["source"], lo, row["hi"]))
             if silver is None:
                 continue
-            part = feat.run_recipe(silver.drop(PART), universe, row["source"], row["lo"], row["hi"], run_date)
+            part = feat.run_recipe(silver.drop(PART), universe, row["source"], row["lo"], row["hi"], dt.date.today())
             fresh = part if fresh is None else fresh.unionByName(part)
-        feature_parts = _distinct(affected, PART)
         if fresh is None:
             return
-        fresh = fresh.join(affected.drop(PART), ["source", "feature_date"], "left_semi") \
-                     .withColumn(PART, part_key(F.col("source"), F.col("feature_date")))
-        old = feature_table.latest(feature_parts)
-        table = fresh if old is None else old.join(affected.drop(PART), ["source", "feature_date"], "left_anti") \
-                                               .unionByName(fresh)
-        feature_table.commit(table, feature_parts, batch_id, n_in, fresh.count())
+        fresh = store.write_table(fresh.join(affected, ["source", "feature_date"], "left_semi"), "fresh_features")
+        house.add_features(fresh, affected, batch_id, n_in, fresh.count())
 
     _run(obs, handle, checkpoint)
-    return feature_table
+    return house.features

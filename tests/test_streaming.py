@@ -13,6 +13,7 @@ from pitlake.plans import features as feat
 from pitlake.plans import ingest as ing
 from pitlake.sources import reports as rep
 from pitlake.streaming import incremental as inc
+from pitlake.warehouse import current_features
 from tests.builders import CELL_SCHEMA, FILE_SCHEMA, OBS_SCHEMA, D, aliases, listings, report_file, ts
 from tests.test_parsers import POWER_ALIASES
 
@@ -64,10 +65,9 @@ def test_incremental_features_equal_batch_features(spark):
     uni = listings(spark, [("AAA", "A", "Metals", "S"), ("BBB", "B", "Cement", "S")])
     root = tempfile.mkdtemp(prefix="stream-")
     land(df.orderBy("ingested_at"), f"{root}/landing", 150)
-    table = inc.incremental_features(spark, f"{root}/landing", df.schema, uni, f"{root}/silver", f"{root}/features",
-                                     f"{root}/ckpt", "2023-01-01", "2024-12-31")
+    table = inc.incremental_features(spark, f"{root}/landing", df.schema, uni, f"{root}/store", f"{root}/ckpt", "2023-01-01", "2024-12-31")
     cols = ["ticker", "feature_date", "feature_name", "value", "published_date", "source", "source_version"]
-    got = sorted(table.latest().select(*cols).collect())
+    got = sorted(current_features(table).select(*cols).collect())
     silver = silver_upsert(df)
     want = []
     for src in ("posoco", "gst"):
