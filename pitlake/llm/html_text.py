@@ -6,6 +6,10 @@ an element whose name, class or id speaks of menus, notices, adverts, comments a
 small decision tree, trained on a few labelled pages kept beside this module, tells main text
 from the rest.
 
+What encloses the article says nothing about it: a class such as ``no-sidebar`` or ``header-fixed``
+on the page's body, or on any element with an article inside, marks no text. Only comments, related
+stories and adverts keep their mark there, as they are often made of articles themselves.
+
 Scripts, styles, forms and comments in the markup are never text. Broken markup is read as far
 as it goes: an unclosed element ends with its parent. Null pages count as empty.
 """
@@ -36,6 +40,11 @@ ASIDE_WORDS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|legal|login|menu"
     r"|nav\w*|newsletter|notices?|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|signup|social"
     r"|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])", re.I)
+#: Names that say what a page has or lacks, not what an element is.
+STATES = re.compile(r"(?<!\S)(?:(?:has|no|with|without)[_-]\S+|\S+[_-](?:open|closed|enabled|disabled|on|off)(?!\S))", re.I)
+#: Names of elements that are made of articles but are not main text.
+ASIDE_ARTICLES = re.compile(
+    r"(?<!\S)(?:ads?|advert\w*|comments?|disqus|promo\w*|related|replies|sponsor\w*)(?=$|[\s_-])", re.I)
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     rf"|<(?P<skip>{SKIPPED})(?=[\s/>])[^>]*+>.*?(?:</(?P=skip)\s*>|\Z)"
@@ -45,19 +54,38 @@ NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+
 FEATURES = ["words", "links", "words_before", "links_before", "words_after", "links_after", "in_main", "in_aside"]
 
 
+class Element:
+    """An element of a page: whether it stands in an article, aside, and is marked as kept.
+    ``holds``: "main" or "article" if it is or encloses one."""
+
+    __slots__ = ("tag", "within", "main", "keep", "names", "holds", "aside")
+
+    def __init__(self, tag: str, within: Element | None, main: bool, keep: bool, names: str) -> None:
+        self.tag, self.within, self.main, self.keep, self.names = tag, within, main, keep, names
+        self.holds, self.aside = "", False
+
+    def named_aside(self) -> bool:
+        if not self.names or self.tag in ("html", "body") or self.holds == "main":
+            return False
+        words = ASIDE_ARTICLES if self.holds else ASIDE_WORDS
+        return bool(words.search(self.names) and words.search(STATES.sub("", self.names)))
+
+
 def blocks(page: str) -> list[tuple[str, int, int, bool, bool, bool]]:
     """Text, words, linked words, stands in an article, stands aside, is marked as kept."""
     out: list[tuple] = []
     parts: list[str] = []
     linked = 0
-    opened: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]
+    # Elements are told apart once all is read, as an article may come late in what encloses it.
+    elements: list[Element] = [Element("", None, False, False, "")]
+    opened = elements[:]
     in_link = False
 
     def close_block() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split()) if parts else ""
         if text:
-            out.append((text, text.count(" ") + 1, linked, *opened[-1][1:]))
+            out.append((text, text.count(" ") + 1, linked, opened[-1]))
         parts.clear()
         linked = 0
 
@@ -83,21 +111,28 @@ def blocks(page: str) -> list[tuple[str, int, int, bool, bool, bool]]:
             close_block()
             in_link = False
             if token["close"]:
-                depth = next((i for i in range(len(opened) - 1, 0, -1) if opened[i][0] == tag), 0)
+                depth = next((i for i in range(len(opened) - 1, 0, -1) if opened[i].tag == tag), 0)
                 if depth:
                     del opened[depth:]
             elif tag not in VOID:
-                if tag == "p" and opened[-1][0] == "p":
+                if tag == "p" and opened[-1].tag == "p":
                     opened.pop()
-                _, main, aside, keep = opened[-1]
+                within = opened[-1]
                 more = token["more"]
                 names = " ".join(filter(None, (x for m in NAMED.findall(more) for x in m))) if more else ""
-                aside = aside or tag in ASIDE_TAGS or bool(names and ASIDE_WORDS.search(names))
-                keep = (keep or "data-keep" in more) and "data-drop" not in more
-                opened.append((tag, main or tag in MAIN_TAGS, aside, keep))
+                keep = (within.keep or "data-keep" in more) and "data-drop" not in more
+                opened.append(Element(tag, within, within.main or tag in MAIN_TAGS, keep, names))
+                elements.append(opened[-1])
+                if tag in MAIN_TAGS:
+                    for element in reversed(opened):
+                        if element.holds in ("main", tag):
+                            break
+                        element.holds = tag
     take(page[at:])
     close_block()
-    return out
+    for element in elements[1:]:
+        element.aside = element.within.aside or element.tag in ASIDE_TAGS or element.named_aside()
+    return [(text, words, linked, e.main, e.aside, e.keep) for text, words, linked, e in out]
 
 
 def features(found: list[tuple]) -> list[tuple[float, ...]]:

@@ -23,3 +23,18 @@ def test_article_only(spark):
     assert got[1].n_chars == len(got[1].text) and got[1].url == "u"
     assert got[2].text == got[3].text == "" and got[2].n_chars == 0
     assert got[4].text.startswith("An unclosed page")
+
+
+def test_names_of_what_encloses_an_article_mark_nothing(spark):
+    tree = html_text.learn_tree(spark)
+    text = "<h1>On tides</h1><p>The sea rises twice a day, and every sailor knows why it does.</p><p>Ti.</p>"
+    want = "On tides\n\nThe sea rises twice a day, and every sailor knows why it does.\n\nTi."
+    for page in ('<body class="no-sidebar"><article>{}</article></body>',
+                 '<html class="cookies"><body class="sidebar"><div><article>{}</article></div></body></html>',
+                 '<body><div class="has-header">{}</div></body>',
+                 '<body><div class="header-fixed widget"><div id="menu-left"><article>{}</article></div></div></body>',
+                 '<body><div class="comments"><main class="widget">{}</main></div></body>',
+                 '<body><article class="post category-social">{}</article></body>'):
+        assert html_text.main_text(page.format(text), tree) == want
+    thread = '<article>{}</article><div id="comments"><article class="comment"><p>{}</p></article></div>'
+    assert html_text.main_text(thread.format(text, "I never knew this about the sea, many thanks to all."), tree) == want
