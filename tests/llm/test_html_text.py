@@ -38,3 +38,13 @@ def test_names_of_what_encloses_an_article_mark_nothing(spark):
         assert html_text.main_text(page.format(text), tree) == want
     thread = '<article>{}</article><div id="comments"><article class="comment"><p>{}</p></article></div>'
     assert html_text.main_text(thread.format(text, "I never knew this about the sea, many thanks to all."), tree) == want
+
+
+def test_linked_blocks_of_an_article_are_kept(spark):
+    page = ('<p><a href="/">Start</a></p><article><h1><a href="t">On tides</a></h1><p>The sea rises twice a day.</p>'
+            '<p><a href="m">All of this was found out by watching the moon for years.</a></p><h2>Read on</h2>'
+            '<ul><li><a href="1">Tide tables</a></li><li><a href="2">The moon, a short history</a></li></ul></article>'
+            '<p><a href="n">Next</a></p>')
+    assert html_text.main_text(page, html_text.learn_tree(spark)).split("\n\n") == [
+        "On tides", "The sea rises twice a day.", "All of this was found out by watching the moon for years.", "Read on",
+        "Tide tables", "The moon, a short history"]
