@@ -2,11 +2,15 @@
 
 A listed rule names a host and a path prefix and holds for the host's subdomains too; the
 longest that fits decides. Urls that no listed rule fits are judged by association rules: Spark's
-FP-growth finds combinations of url tokens (host labels, leading path segments) that go with bad
-pages, keeps those with enough support and confidence, and a url that holds all tokens of such a
+FP-growth finds combinations of url tokens (host labels, path segments, query keys) that go with
+bad pages, keeps those with enough support and confidence, and a url that holds all tokens of such a
 combination is blocked. Combinations are looked up by one of their tokens, so a url only meets
 the rules that share it.
 
+FP-growth looks at all subsets of a url's tokens, so it is spared those that cannot change a verdict:
+tokens on too few bad pages for any rule, tokens that are a rule by themselves, and all but one of the
+tokens that occur on the same pages.
+
 Null urls and urls without ``://`` have an empty host and path and are allowed. Where labels show
 no combination that is bad often and nearly always, none is mined and nothing more is blocked.
 """
@@ -26,8 +30,7 @@ ALLOW, BLOCK = "allow", "block"
 LISTED = [(ALLOW, "com/"), (BLOCK, "example.com/en/"), (ALLOW, "www.example.com/en/"), (BLOCK, "net/es/"),
           (BLOCK, "net/fr/")]
 MARK = "bad"
-MIN_SUPPORT = 0.002  # share of labelled pages that a combination and a bad label have in common
-MIN_PAGES = 20  # the same as a number, for short label tables
+MIN_PAGES = 20  # bad pages that a combination must be found on, however many are labelled
 MIN_CONFIDENCE = 0.9
 
 
@@ -50,45 +53,78 @@ def listed_rule(host: Column, path: Column, listed: list[tuple[str, str]]) -> Co
     return found
 
 
-def tokens(host: Column, path: Column) -> Column:
-    """At most nine tokens: the last five host labels and the first four path segments, digits
-    alike. FP-growth looks at subsets of a url's tokens, so their number stays small."""
-    labels = F.transform(F.slice(F.reverse(F.split(host, r"\.")), 1, 5), lambda x: F.concat(F.lit("host:"), x))
-    parts = F.transform(F.slice(F.filter(F.split(path, "/"), lambda x: x != ""), 1, 4),
-                        lambda x: F.concat(F.lit("path:"), F.regexp_replace(x, r"\d+", "0")))
-    return F.array_sort(F.array_distinct(F.concat(labels, parts)))
+def query_keys(url: Column) -> Column:
+    query = F.regexp_extract(F.coalesce(url, F.lit("")), r"^(?s:.*?)://[^?#]*\?([^#]*)", 1)
+    return F.transform(F.split(query, "[&;]"), lambda x: F.substring_index(x, "=", 1))
+
+
+def tokens(url: Column) -> Column:
+    """Every host label, path segment and query key, digits alike."""
+    def named(kind: str, parts: Column) -> Column:
+        return F.transform(F.filter(parts, lambda x: x != ""), lambda x: F.concat(F.lit(kind), x))
+
+    def alike(parts: Column) -> Column:
+        return F.transform(parts, lambda x: F.regexp_replace(x, r"\d+", "0"))
+
+    return F.array_sort(F.array_distinct(F.concat(
+        named("host:", F.split(host(url), r"\.")), named("path:", alike(F.split(path(url), "/"))),
+        named("query:", alike(query_keys(url))))))
+
+
+def weigh_tokens(labelled: DataFrame) -> DataFrame:
+    """``token, item, alone`` of tokens on enough bad pages. Tokens that occur on the same pages share
+    an item; ``alone``: nearly all of these pages are bad.
+
+    ``labelled``: columns id, tokens and bad."""
+    page = F.xxhash64("id", "tokens")
+    same = ["n", "n_bad", "low", "high"]
+    return (labelled.select("bad", page.alias("page"), F.explode("tokens").alias("token"))
+            .groupBy("token").agg(F.count("*").alias("n"), F.count_if("bad").alias("n_bad"),
+                                  F.sum(F.col("page").bitwiseAND(F.lit(0xFFFFFFFF))).alias("low"),
+                                  F.sum(F.shiftrightunsigned("page", 32)).alias("high"))
+            .where(F.col("n_bad") >= MIN_PAGES)
+            .groupBy(same).agg(F.min("token").alias("item"), F.collect_list("token").alias("tokens"))
+            .select(F.explode("tokens").alias("token"), "item",
+                    (F.col("n_bad") >= MIN_CONFIDENCE * F.col("n")).alias("alone")))
 
 
 def mine_rules(labelled: DataFrame) -> DataFrame:
-    """``key, needs, confidence, support``: token combinations that go with bad pages.
+    """``key, needs``: combinations of items that go with bad pages.
 
-    ``labelled``: columns tokens and bad. ``key`` is the token under which a rule is looked up."""
+    ``labelled``: columns items and bad. ``key`` is the item under which a rule is looked up."""
     baskets = store.write_table(
-        labelled.select(F.when(F.col("bad"), F.array_append("tokens", F.lit(MARK)))
-                        .otherwise(F.col("tokens")).alias("items")), "url_baskets")
-    least = min(1.0, max(MIN_SUPPORT, MIN_PAGES / max(1, baskets.count())))
+        labelled.select(F.when(F.col("bad"), F.array_append("items", F.lit(MARK)))
+                        .otherwise(F.col("items")).alias("items")), "url_baskets")
+    # Half a page less, as the share times the number of baskets is rounded up.
+    least = min(1.0, (MIN_PAGES - 0.5) / max(1, baskets.count()))
     model = FPGrowth(itemsCol="items", minSupport=least, minConfidence=MIN_CONFIDENCE).fit(baskets)
     return (model.associationRules.where(F.col("consequent") == F.array(F.lit(MARK)))
-            .select(F.element_at("antecedent", -1).alias("key"), F.col("antecedent").alias("needs"),
-                    "confidence", "support"))
+            .select(F.element_at("antecedent", -1).alias("key"), F.col("antecedent").alias("needs")))
 
 
 def judge_urls(pages: DataFrame, labels: DataFrame, listed: list[tuple[str, str]] = LISTED) -> DataFrame:
     """``page_id, host, path, rule, verdict`` for every row of ``pages`` (page_id, url).
 
     ``labels``: id, bad (boolean) of some pages; a page with several labels is bad if one says so."""
-    seen = pages.select("page_id", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"))
+    seen = pages.select("page_id", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"),
+                        tokens(F.col("url")).alias("tokens"))
     seen = seen.select("*", listed_rule(F.col("host"), F.col("path"), listed).alias("by"),
-                       tokens(F.col("host"), F.col("path")).alias("tokens"))
+                       "tokens")
     truth = labels.dropna().groupBy("id").agg(F.max("bad").alias("bad"))
-    rules = store.write_table(
-        mine_rules(seen.join(truth, seen["page_id"] == truth["id"]).select("tokens", "bad")), "url_rules")
+    labelled = store.write_table(
+        seen.join(truth, seen["page_id"] == truth["id"]).select("id", "tokens", "bad"), "url_labels")
+    weighed = store.write_table(weigh_tokens(labelled), "url_tokens")
     # Urls with the same tokens share a verdict: each token set is looked up once.
-    sets = seen.where("by is null").select("tokens").distinct()
-    caught = (sets.select("tokens", F.explode("tokens").alias("key")).join(rules, "key")
-              .where(F.size(F.array_except("needs", "tokens")) == 0)
-              .select("tokens").distinct().withColumn("caught", F.lit(True)))
-    caught = store.write_table(caught, "url_token_sets_blocked")
+    sets = store.write_table(
+        seen.select("tokens").distinct().select("tokens", F.explode("tokens").alias("token")).join(weighed, "token")
+        .groupBy("tokens").agg(F.collect_set(F.when(~F.col("alone"), F.col("item"))).alias("items"),
+                               F.max("alone").alias("alone")), "url_token_sets")
+    rules = store.write_table(mine_rules(labelled.join(sets, "tokens").select("items", "bad")), "url_rules")
+    combined = (sets.where("not alone").select("tokens", "items", F.explode("items").alias("key")).join(rules, "key")
+                .where(F.size(F.array_except("needs", "items")) == 0).select("tokens"))
+    caught = store.write_table(
+        combined.union(sets.where("alone").select("tokens")).distinct().withColumn("caught", F.lit(True)),
+        "url_token_sets_blocked")
     return (seen.join(caught, "tokens", "left")
             .select("page_id", "host", "path", F.col("by.rule").alias("rule"),
                     F.coalesce(F.col("by.verdict"), F.when(F.col("caught"), BLOCK), F.lit(ALLOW)).alias("verdict")))

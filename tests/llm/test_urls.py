@@ -31,3 +31,31 @@ def test_mined_combination_blocks_unlabelled_urls(spark):
     got = urls.judge_urls(df, labels(spark, seen + [(None, True), (1, None)])).collect()
     assert {made[r.page_id] for r in got if r.verdict == "block"} == {u for u in made if "farm.org/ads" in u}
     assert len(got) == len(made)
+
+
+def blocked(spark, made, bad):
+    df = spark.createDataFrame(list(enumerate(made)), "page_id bigint, url string")
+    got = urls.judge_urls(df, labels(spark, [(i, bad(u)) for i, u in enumerate(made)])).collect()
+    assert len(got) == len(made)
+    return {made[r.page_id] for r in got if r.verdict == "block"}
+
+
+def test_deep_segments_host_labels_and_query_keys_count(spark):
+    made = [f"http://{h}.a.b.c.d.e.org/a/b/c/d/{p}/{i}?x=1&{q}={i}#f" for i in range(25)
+            for h, p, q in (("h", "text", "id"), ("h", "casino", "id"), ("h", "text", "win"), ("bets", "text", "id"))]
+    marks = ("/casino/", "&win=", "//bets.")
+    assert blocked(spark, made, lambda u: any(m in u for m in marks)) == {u for u in made if any(m in u for m in marks)}
+
+
+def test_twenty_bad_pages_are_enough_among_many(spark):
+    made = [f"http://farm.org/{i}" for i in range(20)] + [f"http://news.org/{i}" for i in range(12000)]
+    made += [f"http://{h}.org/{p}/{i}" for h in ("mill", "pond") for p in ("ads", "text") for i in range(20)]
+    bad = ("//farm.", "//mill.org/ads/")
+    assert blocked(spark, made, lambda u: any(m in u for m in bad)) == {u for u in made if any(m in u for m in bad)}
+
+
+def test_long_urls_that_share_all_their_tokens(spark):
+    deep = "/".join(f"part-{chr(97 + i)}" for i in range(26))
+    made = [f"http://{h}.org/{deep}/{p}/{i}" for h in ("farm", "news") for p in ("ads", "text") for i in range(25)]
+    assert blocked(spark, made, lambda u: "farm.org" in u and "/ads/" in u) == {
+        u for u in made if "farm.org" in u and "/ads/" in u}
