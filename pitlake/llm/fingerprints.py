@@ -1,12 +1,13 @@
 """Document fingerprints that tell which passages two versions do not share.
 
 A text is cut into passages at line ends and at word gaps chosen by the letters before them, so
-that an edit only changes the passages it touches. The digests of the passages go into an
+that an edit only changes the passages it touches. A passage that stands in the text again counts
+again: its digest is made with the number of times it came before. The digests go into an
 invertible Bloom lookup sketch: each is added to three cells, which keep a count, the xor of
 digests and the xor of their checks. Subtracting two sketches cancels what both hold; peeling
 cells that are left with a single digest recovers the rest. If a difference is too large for the
 sketch, both are made anew at twice the size until it peels, so the likeness is always exact for
-the sets of passages: shared over all.
+the passages, repeats included: shared over all.
 
 The fingerprint is the smallest sketch in base64, equal for equal texts. Null texts count as
 empty; two empty texts are alike (1.0), an empty and another are not (0.0).
@@ -35,7 +36,7 @@ SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
 def passages(text: bytes) -> np.ndarray:
-    """Distinct 64-bit digests of a text's passages, in order of value."""
+    """64-bit digests of a text's passages and their repeats, all distinct, in order of value."""
     if not text:
         return np.zeros(0, dtype=np.uint64)
     b = np.frombuffer(text, dtype=np.uint8)
@@ -44,9 +45,10 @@ def passages(text: bytes) -> np.ndarray:
     for back, factor in ((1, 7), (2, 31), (3, 113)):
         mark += b[np.maximum(gaps - back, 0)].astype(np.int64) * factor
     cuts = gaps[(b[gaps] == 10) | (mark % PASSAGE_WORDS == 0)].tolist()
-    parts = {text[i:j].strip() for i, j in zip([0, *cuts], [*cuts, len(text)])}
-    parts.discard(b"")
-    return np.sort(np.fromiter(map(xxhash.xxh3_64_intdigest, parts), dtype=np.uint64, count=len(parts)))
+    parts = filter(None, (text[i:j].strip() for i, j in zip([0, *cuts], [*cuts, len(text)])))
+    digests = np.sort(np.fromiter(map(xxhash.xxh3_64_intdigest, parts), dtype=np.uint64))
+    before = (np.arange(len(digests)) - np.searchsorted(digests, digests)).astype(np.uint64)
+    return np.sort(np.where(before > 0, _mix(digests + before * SALTS[0]), digests))
 
 
 def _mix(x: np.ndarray) -> np.ndarray:

@@ -26,3 +26,10 @@ def test_versions(spark, words):
     assert got[2].near_edited == got[2].near_next == 1 and got[2].fingerprint == got[1].fingerprint
     assert got[2].fingerprint == got[2].edited_fingerprint != got[1].edited_fingerprint
     assert (got[3].near_edited, got[3].near_next, got[4].near_next, got[3].n_chars) == (1.0, 0.0, 0.0, 0)
+
+
+def test_repeats_count():
+    once, often = fp.passages(b"a line\nanother line"), fp.passages(b"a line\n" * 1000 + b"another line")
+    assert len(np.unique(often)) == len(often)
+    assert len(fp.differing([often], [once])[0]) == len(often) - len(once) >= 999
+    assert fp.likeness([often], [once])[0] < 0.01 and fp.sketch([once], 24).texts() != fp.sketch([often], 24).texts()
