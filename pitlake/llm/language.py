@@ -4,7 +4,8 @@ For each language, every character's probability is learned given the three befo
 interpolated with shorter contexts by Kneser-Ney discounts. A text gets the language whose model
 gives it the lowest cross-entropy per character; the score is that language's probability
 against the others. A text that fits even its best language worse than nearly all texts of a
-calibration set did is marked as not accepted.
+calibration set did is marked as not accepted. A fifth of the texts drawn in each language is kept
+from its model for that; a language with a single labelled text learns from it and accepts all.
 
 The models are learned from at most ``max_docs`` labelled documents per language, drawn by hash,
 which bounds what is gathered and sent to the workers; whole texts are used, both to learn and to
@@ -27,6 +28,7 @@ from pitlake.llm.batches import for_texts
 
 UNKNOWN = "und"
 MAX_DOCS = 2000  # labelled documents per language to learn from, and a quarter more to calibrate
+HELD = 0.2  # share of the drawn documents that only calibrate
 DISCOUNT = 0.75
 ORDER = 4
 SCALE = 40.0  # characters' worth of evidence behind a score, however long the text
@@ -158,13 +160,16 @@ def learn(labelled: DataFrame, max_docs: int = MAX_DOCS) -> Models:
     N-grams are counted where the texts lie; only counts of at most ``max_docs`` documents per
     language come together."""
     rows = for_texts(labelled).select("text", "lang").dropna()
-    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    languages = sorted(sizes)
+    rows = rows.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003)
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("n"), F.min("draw").alias("first")).collect()
+    languages = sorted(r["lang"] for r in sizes)
     if not languages:
         return Models([], [], 0.0, {})
-    share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, max_docs / n))])
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
-    drawn = rows.withColumn("draw", draw / share[F.col("lang")]).where("draw < 1.25")
+    # Texts up to this draw are learned from, at least the first one, and those somewhat beyond calibrate.
+    upto = F.create_map(*[F.lit(x) for r in sizes
+                          for x in (r["lang"], max(r["first"], min(1 - HELD, max_docs / r["n"])))])
+    drawn = (rows.withColumn("learned", F.col("draw") <= upto[F.col("lang")])
+             .where(F.col("learned") | (F.col("draw") * (1 - HELD) <= upto[F.col("lang")])))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,7 +180,7 @@ def learn(labelled: DataFrame, max_docs: int = MAX_DOCS) -> Models:
                     yield pa.RecordBatch.from_arrays([pa.array([lang] * len(grams)), pa.array(grams.view(np.int64)),
                                                       pa.array(n)], ["lang", "gram", "n"])
 
-    counted = (drawn.where("draw < 1").select("text", "lang").mapInArrow(count, "lang string, gram bigint, n bigint")
+    counted = (drawn.where("learned").select("text", "lang").mapInArrow(count, "lang string, gram bigint, n bigint")
                .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow().to_pandas())
     counts = []
     for lang in languages:
@@ -183,7 +188,7 @@ def learn(labelled: DataFrame, max_docs: int = MAX_DOCS) -> Models:
         order = np.argsort(grams := one["gram"].to_numpy().view(np.uint64))
         counts.append((grams[order], one["n"].to_numpy()[order]))
     models = Models(languages, _tables(counts), float(-np.log(1 << 16)), {})
-    held = predict(drawn.where("draw >= 1 or draw < 0.05").select("text"), F.col("text"), models)
+    held = predict(drawn.where("not learned").select("text"), F.col("text"), models)
     fit = held.where(F.col("p.lang") != UNKNOWN).groupBy("p.lang").agg(
         F.percentile_approx("p.entropy", 0.995).alias("limit"))
     models.limits = {r["lang"]: r["limit"] for r in fit.collect()}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from pitlake.llm import language
 
@@ -53,3 +54,12 @@ def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, None, "abc")], "doc_id bigint, lang string, text string")
     assert [r.lang_pred for r in language.identify(docs).collect()] == ["und"]
     assert language.identify(docs.where("false")).count() == 0
+
+
+def test_few_labelled_texts_do_not_make_limits_too_strict(spark):
+    rng = random.Random(3)
+    texts = ["".join(rng.choices("abcdefgh ", k=60)) for _ in range(600)]
+    models = language.learn(spark.createDataFrame([(t, "aa") for t in texts[:300]] + [("один", "cc")], "text string, lang string"))
+    new = language.predict(spark.createDataFrame([(t,) for t in texts[300:]] + [("один",)], "text string"), F.col("text"), models)
+    got = [r.p for r in new.collect()]
+    assert sum(p.accepted for p in got) > 0.9 * len(got) and got[-1].lang == "cc" and got[-1].accepted
