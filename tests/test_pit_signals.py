@@ -137,3 +137,10 @@ def test_strong_signal_has_high_ic_and_undefined_dates_drop(spark):
     assert ic.count() == 10
     summary = xs.ic_summary(ic, []).first()
     assert summary.mean_ic > 0.7 and summary.n_periods == 10
+
+
+def test_feature_tail_over_all_companies(spark):
+    f = features(spark, [feature(t, f"2025-0{m}-28", m, f"2025-0{m}-28") for t in ("BBB", "AAA") for m in (1, 2, 3)])
+    got = pit.feature_tail(f, "2025-05-01", limit=3).collect()
+    assert [(r["rank"], r.ticker, r.value) for r in got] == [(3, "AAA", 2.0), (1, "AAA", 3.0), (2, "BBB", 3.0)]
+    assert {r.ticker for r in pit.feature_tail(f, "2025-05-01", "BBB").collect()} == {"BBB"}
