@@ -3,11 +3,11 @@ the factor catalogue and source health."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitlake.functions.dates import as_date
-from pitlake.operators.pit import pit_read, signal_leaderboard
+from pitlake.operators.pit import latest_signal, pit_read, signal_leaderboard
 from pitlake.operators.upsert import feature_upsert
 
 BAR_WIDTH = 50.0
@@ -23,13 +23,12 @@ def signal_enrichment(features: DataFrame, universe: DataFrame, as_of, factor: s
 def signal_peer_scale(features: DataFrame, as_of, factor: str) -> DataFrame:
     """Bar length (|value| over the largest |value|, times 50, capped at 50), sign, and whether
     ``as_of`` is later than the newest feature date on the board."""
-    board = signal_leaderboard(features, as_of, factor)
-    w = Window.partitionBy(F.lit(1))
-    peak = F.max(F.abs("value")).over(w)
-    peak = F.when(peak == 0, F.lit(1.0)).otherwise(peak)
+    board = latest_signal(features, as_of, factor)
+    top = board.agg(F.max(F.abs("value")).alias("peak"), F.max("feature_date").alias("newest"))
+    peak = F.when(F.col("peak") == 0, F.lit(1.0)).otherwise(F.col("peak"))
     bar = F.least(F.lit(BAR_WIDTH), F.abs("value") / peak * BAR_WIDTH)
-    stale = F.lit(as_date(as_of)) > F.max("feature_date").over(w)
-    return board.select("ticker", "value", bar.alias("bar"), F.signum("value").cast("int").alias("sign"),
+    stale = F.lit(as_date(as_of)) > F.col("newest")
+    return board.crossJoin(F.broadcast(top)).select("ticker", "value", bar.alias("bar"), F.signum("value").cast("int").alias("sign"),
                         stale.alias("stale"))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pitlake.operators import crosssection as xs
 from pitlake.operators import pit
 from pitlake.operators import upsert
+from pitlake.plans import reports
 from tests.builders import D, FEATURE_SCHEMA, ts
 
 
@@ -144,3 +145,10 @@ def test_feature_tail_over_all_companies(spark):
     got = pit.feature_tail(f, "2025-05-01", limit=3).collect()
     assert [(r["rank"], r.ticker, r.value) for r in got] == [(3, "AAA", 2.0), (1, "AAA", 3.0), (2, "BBB", 3.0)]
     assert {r.ticker for r in pit.feature_tail(f, "2025-05-01", "BBB").collect()} == {"BBB"}
+
+
+def test_peer_scale_needs_no_window_over_all_companies(spark):
+    f = features(spark, [feature("AAA", "2025-03-28", -4, "2025-03-28"), feature("BBB", "2025-02-28", 1, "2025-03-28")])
+    got = reports.signal_peer_scale(f, "2025-05-01", "f")
+    assert {tuple(r) for r in got.collect()} == {("AAA", -4.0, 50.0, -1, True), ("BBB", 1.0, 12.5, 1, True)}
+    assert "Window" not in got._jdf.queryExecution().executedPlan().toString()
