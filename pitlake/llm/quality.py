@@ -7,7 +7,9 @@ cutoff may be used in a stratum (a language) only if an exact binomial test show
 rejects at most ``limit`` of the good documents there. Within one rule the ladder is walked from
 the most lenient cutoff and stops at the first that fails, which needs no correction; the error
 probability is divided among all rules and strata (Bonferroni), so that all cutoffs hold
-together with probability ``1 - error``.
+together with probability ``1 - error``. ``limit`` holds for each rule by itself: a document goes if
+any rule rejects it, so the four rules together are certified to reject at most four times ``limit``
+of a stratum's good documents, 8 % by default.
 
 A stratum with too few labels certifies nothing and keeps all its documents. Null texts count
 as texts without words. Everything runs as Spark expressions inside the row; a text is never
