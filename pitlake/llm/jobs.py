@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlake.llm import html_text, language, mixing, packing, quality, simhash, suffixes, urls
+from pitlake.llm import html_text, importance, language, mixing, packing, quality, simhash, suffixes, urls
 from pitlake.store import read_table
 
 
@@ -50,3 +50,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SimHash and the smallest doc_id among its near-duplicates."""
     return simhash.label_documents(read_table(spark, tables_dir, "documents"))
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and its rank if it is drawn."""
+    return importance.rank_documents(read_table(spark, tables_dir, "documents"),
+                                     read_table(spark, tables_dir, "benchmark"))
