@@ -24,12 +24,13 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from pitlake import store
 from pitlake.llm.batches import for_texts
+from pitlake.llm.ordered import number_rows
 
 BUCKETS = 10_000
 LONGEST = 3  # words in a run
@@ -172,22 +173,13 @@ def score_documents(docs: DataFrame, target: DataFrame) -> DataFrame:
 def rank_documents(docs: DataFrame, target: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``doc_id, n_features, weight, score, rank``: documents drawn are ranked from 1, others have null.
 
-    Scores are sorted in ranges; a document's rank is its place in its range after all ranges before,
-    so that no task sees more than its own range."""
+    Of the documents with MIN_WORDS words and more, ``percent`` in a hundred are drawn."""
     scored = store.write_table(score_documents(docs, target).withColumn("able", F.col("n_words") >= MIN_WORDS),
                                "importance_scores")
-    order = [F.desc("able"), F.desc("score"), F.asc_nulls_last("doc_id")]
-    placed = store.write_table(
-        scored.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("at", F.monotonically_increasing_id()),
-        "importance_order").withColumn("range", F.shiftright("at", 33))
-    # One row a range.
-    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = (placed.groupBy("range").agg(F.count("*").alias("n"), F.count_if("able").alias("n_able"))
-              .select("range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"),
-                      F.floor(F.sum("n_able").over(Window.partitionBy()) * percent / 100).alias("wanted")))
-    rank = F.col("before") + F.col("at").bitwiseAND(F.lit((1 << 33) - 1)) + 1
-    return placed.join(F.broadcast(ranges), "range").select(
-        "doc_id", "n_features", "weight", "score", F.when(F.col("able") & (rank <= F.col("wanted")), rank).alias("rank"))
+    wanted = scored.where("able").count() * percent // 100
+    placed = number_rows(scored, F.desc("able"), F.desc("score"), F.asc_nulls_last("doc_id"))
+    return placed.select("doc_id", "n_features", "weight", "score",
+                         F.when(F.col("able") & (F.col("place") <= wanted), F.col("place")).alias("rank"))
 
 
 def resample(docs: DataFrame, target: DataFrame, percent: int = PERCENT) -> DataFrame:

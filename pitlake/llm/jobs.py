@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlake.llm import html_text, importance, language, mixing, packing, quality, simhash, suffixes, urls
+from pitlake.llm import html_text, importance, language, mixing, packing, quality, setsketch, simhash, suffixes, urls
 from pitlake.store import read_table
 
 
@@ -56,3 +56,8 @@ def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's likeness to the benchmark texts, and its rank if it is drawn."""
     return importance.rank_documents(read_table(spark, tables_dir, "documents"),
                                      read_table(spark, tables_dir, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The smallest doc_id among each document's near-duplicates by shared word pairs."""
+    return setsketch.label_documents(read_table(spark, tables_dir, "documents"))
