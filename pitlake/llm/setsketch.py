@@ -12,9 +12,9 @@ Equal sets are folded before. Groups of thousands of near copies aren't compared
 
 1. In each bucket (sets that share a band) all are compared to the one that shares the most buckets with
    others, as the text that copies were made from does. That connects nearly all of a group.
-2. Only buckets whose sets are not yet connected are looked at again. There, each set outside the bucket's
-   largest group is compared to all sets of other groups, in blocks of bounded size. Its likeliest
-   partners come first; where none of them holds, the rest follow, until none is left.
+2. Only buckets whose sets are not yet connected are looked at again. There, the sketch of each set outside
+   the bucket's largest group is compared to all others, in blocks of bounded size. It tells which groups
+   may hold a partner; their shingles are then compared, likeliest first, until one partner is found.
 
 Null texts and texts without words have an empty set and are linked with nothing. Texts with fewer words
 than a shingle are one shingle. Repeated rows are copies. Rows without a doc_id take part; a group without
@@ -45,8 +45,9 @@ BANDS, ROWS = 40, 6
 REGISTERS = BANDS * ROWS
 BASE = 1.001
 MARGIN = 0.1  # four to six standard deviations of the estimate
-BLOCK = 4096  # sets of a bucket held at once
-FIRST = 16  # likeliest partners that are tried first
+CLOSE = PERCENT / 100 - MARGIN
+BLOCK = 1024  # sketches of a bucket held at once
+WEIGHT = 1 << 22  # shingles of a group held at once
 PIECE = 1 << 20  # bytes of a text split into words at once
 
 SPACE = re.compile(rb"[\x20\x09-\x0D]")
@@ -116,10 +117,15 @@ def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs whose sketches don't rule them out."""
     for batch in batches:
         a, b, n_a, n_b = (batch.column(i).to_numpy() for i in range(4))
-        near = similarity(_matrix(batch.column(4)), _matrix(batch.column(5)), n_a, n_b) >= PERCENT / 100 - MARGIN
+        near = similarity(_matrix(batch.column(4)), _matrix(batch.column(5)), n_a, n_b) >= CLOSE
         yield pa.RecordBatch.from_arrays([pa.array(a[near]), pa.array(b[near])], ["a", "b"])
 
 
+def _linked(a: np.ndarray, b: np.ndarray) -> bool:
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * both >= PERCENT * (len(a) + len(b) - both)
+
+
 @F.arrow_udf(BooleanType())
 def _similar(a: pa.Array, b: pa.Array) -> pa.Array:
     """Whether two texts' full sets are similar enough. Rows of one ``a`` often follow each other."""
@@ -127,46 +133,69 @@ def _similar(a: pa.Array, b: pa.Array) -> pa.Array:
     for x, y in zip(a, b):
         if (x := x.as_py()) != last:
             last, left = x, shingles(x)
-        right = shingles(y.as_py())
-        both = len(np.intersect1d(left, right, assume_unique=True))
-        out.append(100 * both >= PERCENT * (len(left) + len(right) - both))
+        out.append(_linked(left, shingles(y.as_py())))
     return pa.array(out, pa.bool_())
 
 
-def _partners(best: int):
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come ordered by bucket, block and part: a block's own sets (part 0) are held while the sets
-        to compare to them (part 1) pass by. Gives at most ``best`` partners, and whether there are more."""
-        held, of = [], None
-        for batch in batches:
-            a, b, more = [], [], []
-            where = zip(*(batch.column(i).to_pylist() for i in range(3)))
-            at = 0
-            for (bucket, block, part), rows in groupby(where):
-                rows = batch.slice(at, sum(1 for _ in rows))
-                at += rows.num_rows
-                node, n, group = (rows.column(i).to_numpy() for i in (3, 4, 5))
-                sketches = _matrix(rows.column(6))
-                if part == 0:
-                    held, of = (held if of == (bucket, block) else []) + [(node, n, group, sketches)], (bucket, block)
-                    continue
-                if of != (bucket, block):  # no set fell into this block
-                    continue
-                if len(held) > 1:
-                    held = [tuple(np.concatenate(x) for x in zip(*held))]
-                nodes, sizes, groups, matrix = held[0]
-                for i in range(len(node)):
-                    able = np.flatnonzero((groups != group[i]) & (100 * np.minimum(sizes, n[i])
-                                                                  >= PERCENT * np.maximum(sizes, n[i])))
-                    near = similarity(sketches[i:i + 1], matrix[able], np.full(len(able), n[i]), sizes[able])
-                    chosen = np.flatnonzero(near >= PERCENT / 100 - MARGIN)
-                    first = chosen[np.argsort(-near[chosen], kind="stable")[:best]]
-                    a += [node[i]] * len(first)
-                    b += nodes[able[first]].tolist()
-                    more += [len(first) < len(chosen)] * len(first)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(more, pa.bool_())], ["a", "b", "more"])
-    return search
+def _passing(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[pa.RecordBatch], pa.RecordBatch]]:
+    """Rows come ordered by bucket, block and part: a block's own rows (part 0) are held while those to
+    compare to them (part 1) pass by. Gives both, whenever some pass."""
+    held, of = [], None
+    for batch in batches:
+        at = 0
+        for (bucket, block, part), rows in groupby(zip(*(batch.column(i).to_pylist() for i in range(3)))):
+            rows = batch.slice(at, sum(1 for _ in rows))
+            at += rows.num_rows
+            if of != (bucket, block):
+                held, of = [], (bucket, block)
+            if part == 0:
+                held.append(rows)
+            elif held:
+                yield held, rows
+
+
+def _pairs(found: list[tuple], names: list[str]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], names)
+
+
+def _near_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sets and the other groups of their bucket that may hold a partner, by their sketches."""
+    last, known = None, ()
+    for held, rows in _passing(batches):
+        if held is not last:
+            last, known = held, tuple(np.concatenate([b.column(i).to_numpy() for b in held]) for i in (4, 5)) + (
+                np.concatenate([_matrix(b.column(6)) for b in held]), held[0].column(7)[0].as_py())
+        sizes, groups, sketches, largest = known
+        node, n, group = (rows.column(i).to_numpy() for i in (3, 4, 5))
+        matrix, found = _matrix(rows.column(6)), []
+        for i in range(len(node)):
+            # Of two groups that aren't the largest, one is compared to the other.
+            able = np.flatnonzero(((groups == largest) | (groups < group[i]))
+                                  & (100 * np.minimum(sizes, n[i]) >= PERCENT * np.maximum(sizes, n[i])))
+            near = similarity(matrix[i:i + 1], sketches[able], np.full(len(able), n[i]), sizes[able]) >= CLOSE
+            found += [(node[i], g) for g in np.unique(groups[able[near]])]
+        yield _pairs(found, ["node", "root"])
+
+
+def _one_partner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One link of each set with the group it is held against, if there is any, by full sets."""
+    last, nodes, sets, sizes, sketches = None, [], [], np.zeros(0), np.zeros(0)
+    for held, rows in _passing(batches):
+        if held is not last:
+            last, nodes = held, [x for b in held for x in b.column(3).to_pylist()]
+            sets = [shingles(t.as_py()) for b in held for t in b.column(4)]
+            sizes, sketches = np.array([len(s) for s in sets]), np.array([sketch(s) for s in sets])
+        found = []
+        for node, text in zip(rows.column(3).to_pylist(), rows.column(4)):
+            own = shingles(text.as_py())
+            near = similarity(sketch(own)[None], sketches, np.full(len(sets), len(own)), sizes)
+            for i in np.argsort(-near, kind="stable"):
+                if near[i] < CLOSE:
+                    break
+                if _linked(own, sets[i]):
+                    found.append((node, nodes[i]))
+                    break
+        yield _pairs(found, ["a", "b"])
 
 
 class Sets:
@@ -194,12 +223,6 @@ class Sets:
             keyed.join(wanted.select("node", "text_of"), same).groupBy("node").agg(F.first("text").alias("text")),
             "set_texts")
 
-    def verified(self, pairs: DataFrame) -> DataFrame:
-        """Those of ``pairs`` (a, b) whose shingles are similar enough."""
-        for x in ("a", "b"):
-            pairs = pairs.join(self.texts.select(F.col("node").alias(x), F.col("text").alias(f"text_{x}")), x)
-        return pairs.where(_similar("text_a", "text_b")).select("a", "b")
-
     def central_links(self) -> DataFrame:
         """Links of each bucket's sets to the one with the most company."""
         company = self.members.groupBy("node").agg(F.sum("size").alias("company"))
@@ -211,42 +234,57 @@ class Sets:
             pairs = pairs.join(self.sets.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"),
                                                 F.col("sketch").alias(f"sketch_{x}")), x)
         likely = pairs.select("a", "b", "n_a", "n_b", "sketch_a", "sketch_b").mapInArrow(_likely, "a bigint, b bigint")
-        return store.write_table(self.verified(store.write_table(likely, "likely_pairs")), "set_links")
+        pairs = store.write_table(likely, "likely_pairs")
+        for x in ("a", "b"):
+            pairs = pairs.join(self.texts.select(F.col("node").alias(x), F.col("text").alias(f"text_{x}")), x)
+        return store.write_table(pairs.where(_similar("text_a", "text_b")).select("a", "b"), "set_links")
 
-    def partners(self, roots: DataFrame, best: int) -> DataFrame:
-        """``a, b, more``: likely pairs that share a bucket but not a group (``roots``: node, root)."""
-        grouped = self.members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    def near_groups(self, roots: DataFrame) -> DataFrame:
+        """``node, root``: sets that share a bucket with a set of another group, and that group if it may
+        hold a partner. ``roots``: node, root of all members."""
+        grouped = self.members.join(roots, "node")
         groups = grouped.groupBy("bucket", "root").agg(F.count("*").alias("n"))
         largest = store.write_table(
             groups.groupBy("bucket").agg(F.max_by("root", F.struct("n", "root")).alias("largest"),
                                          F.count("*").alias("groups")).where("groups > 1"), "open_buckets")
         rows = grouped.join(largest, "bucket").join(self.sets.select("node", "n", "sketch"), "node")
-        blocks = F.ceil(F.col("size") / BLOCK)
-        held = rows.select("bucket", F.pmod(F.xxhash64("node"), blocks).alias("block"), F.lit(0).alias("part"),
-                           "node", "n", "root", "sketch")
-        passing = rows.where("root != largest").select(
-            "bucket", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)).alias("block"), F.lit(1).alias("part"),
-            "node", "n", "root", "sketch")
-        dealt = held.unionByName(passing).repartition("bucket", "block")
-        return dealt.sortWithinPartitions("bucket", "block", "part").mapInArrow(
-            _partners(best), "a bigint, b bigint, more boolean")
+        blocks, values = F.ceil(F.col("size") / BLOCK), ["node", "n", "root", "sketch", "largest"]
+        found = _dealt(rows.withColumn("blocks", blocks), "bucket", values, rows.withColumn("blocks", blocks).where(
+            "root != largest")).mapInArrow(_near_groups, "node bigint, root bigint")
+        return store.write_table(found.distinct(), "near_groups")
+
+    def further_links(self, roots: DataFrame) -> DataFrame:
+        """Links between the groups of ``roots`` (node, root of all members), one at least for each
+        set and group that have any."""
+        near = self.near_groups(roots)
+        weights = (roots.join(near.select("root").distinct(), "root").join(self.sets.select("node", "n"), "node")
+                   .groupBy("root").agg(F.ceil(F.sum("n") / WEIGHT).alias("blocks")))
+        weights = store.write_table(weights, "group_blocks")
+        held = roots.join(weights, "root").join(self.texts, "node")
+        passing = near.join(weights, "root").join(self.texts, "node")
+        return store.write_table(_dealt(held, "root", ["node", "text"], passing).mapInArrow(
+            _one_partner, "a bigint, b bigint"), "set_links")
 
     def groups(self) -> DataFrame:
-        """``node, root`` of all sets that are linked with another."""
-        links, best = self.central_links(), FIRST
-        while True:
-            roots = store.write_table(connect(links), "set_groups")
-            found = store.write_table(self.partners(roots, best), "likely_pairs")
-            pairs = found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-            new = store.write_table(self.verified(pairs), "set_links")
-            more = bool(found.where("more").take(1))
-            if new.take(1):
-                links = store.write_table(links.unionByName(new), "set_links")
-            elif not more:
-                return roots
-            if not more:
-                return store.write_table(connect(links), "set_groups")
-            best *= FIRST
+        """``node, root`` of all sets that share a bucket with another."""
+        alone = self.members.select("node").distinct()
+
+        def grouped(links: DataFrame) -> DataFrame:
+            return store.write_table(alone.join(connect(links), "node", "left").select(
+                "node", F.coalesce("root", "node").alias("root")), "set_groups")
+
+        links = self.central_links()
+        roots = grouped(links)
+        further = self.further_links(roots)
+        return grouped(links.unionByName(further)) if further.take(1) else roots
+
+
+def _dealt(held: DataFrame, key: str, values: list[str], passing: DataFrame) -> DataFrame:
+    """Rows for ``_passing``: those held lie in one of their key's ``blocks``, those passing in each."""
+    own = held.select(key, F.pmod(F.xxhash64("node"), "blocks").alias("block"), F.lit(0).alias("part"), *values)
+    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
+    rows = own.unionByName(passing.select(key, every.alias("block"), F.lit(1).alias("part"), *values))
+    return rows.repartition(key, "block").sortWithinPartitions(key, "block", "part")
 
 
 def label_documents(docs: DataFrame) -> DataFrame:

@@ -50,9 +50,9 @@ def test_groups_match_brute_force(spark, words, monkeypatch):
     docs = list(enumerate(texts))
     table = spark.createDataFrame([(i, t, "x") for i, t in docs], "doc_id bigint, text string, n string")
     want = plain(docs)
-    for block, first in ((setsketch.BLOCK, setsketch.FIRST), (7, 2)):
+    for block, weight in ((setsketch.BLOCK, setsketch.WEIGHT), (7, 900)):
         monkeypatch.setattr(setsketch, "BLOCK", block)
-        monkeypatch.setattr(setsketch, "FIRST", first)
+        monkeypatch.setattr(setsketch, "WEIGHT", weight)
         rows = setsketch.label_documents(table).collect()
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == want
         assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
