@@ -7,7 +7,8 @@ and return the written table.
 
 Given a ``store_dir``, ingest, feature and signal jobs instead merge into the tables kept there
 (:mod:`pitlake.warehouse`) and build on what earlier jobs left: ingest takes files it hasn't seen,
-features are computed from the stored silver, signals from the stored features.
+features are computed from the stored silver, signals from the stored features. Point-in-time reads,
+backtests and factor research read the stored features too.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pitlake.operators import timeseries as ts
 from pitlake.operators import upsert
 from pitlake.plans import backtest as bt
 from pitlake.plans import features as feat
+from pitlake.plans import premia as prem
 from pitlake.plans import reports
 from pitlake.plans import research
 from pitlake.sources import waybills
@@ -54,8 +56,14 @@ def current_listings(spark, tables_dir) -> DataFrame:
     return upsert.universe_upsert(_t(spark, tables_dir, "listings"))
 
 
-def _features(spark, tables_dir) -> DataFrame:
-    return _t(spark, tables_dir, "feature_vintages")
+def _features(spark, tables_dir, store_dir=None) -> DataFrame:
+    """Every feature vintage: those kept under ``store_dir``, or else the given table."""
+    if store_dir is None:
+        return _t(spark, tables_dir, "feature_vintages")
+    kept = wh.Warehouse(spark, store_dir).features.latest()
+    if kept is None:
+        raise ValueError(f"no features under {store_dir}: run a feature job first")
+    return kept.drop(wh.PART)
 
 
 def _closes(spark, tables_dir) -> DataFrame:
@@ -107,10 +115,7 @@ def signal_upsert(spark, tables_dir, store_dir=None) -> DataFrame:
     """The signal table from stored feature writes, written partitioned by signal name."""
     if store_dir is not None:
         house = wh.Warehouse(spark, store_dir)
-        features = house.features.latest()
-        if features is None:
-            raise ValueError(f"no features under {store_dir}: run a feature job first")
-        house.add_signals(upsert.signals_from_features(features))
+        house.add_signals(upsert.signals_from_features(_features(spark, tables_dir, store_dir)))
         return house.signals.latest().drop("first_write", wh.PART)
     writes = upsert.signals_from_features(_features(spark, tables_dir))
     return store.write_table(upsert.signal_upsert(writes), "signals",
@@ -217,16 +222,16 @@ def freight_features(spark, tables_dir, start=FEATURE_START, end=FEATURE_END, ru
 # ----------------------------------------------------------- point in time
 
 
-def pit_read(spark, tables_dir, as_of="2024-06-15", names=None, start=None, end=None) -> DataFrame:
-    return pit.pit_read(_features(spark, tables_dir), as_of, names, start, end)
+def pit_read(spark, tables_dir, as_of="2024-06-15", names=None, start=None, end=None, store_dir=None) -> DataFrame:
+    return pit.pit_read(_features(spark, tables_dir, store_dir), as_of, names, start, end)
 
 
-def latest_signal(spark, tables_dir, as_of="2024-06-15", name=BACKTEST_FACTOR) -> DataFrame:
-    return pit.latest_signal(_features(spark, tables_dir), as_of, name)
+def latest_signal(spark, tables_dir, as_of="2024-06-15", name=BACKTEST_FACTOR, store_dir=None) -> DataFrame:
+    return pit.latest_signal(_features(spark, tables_dir, store_dir), as_of, name)
 
 
-def signal_asof_join(spark, tables_dir, start="2023-01-01", end="2024-12-01") -> DataFrame:
-    return pit.signal_asof_join(_features(spark, tables_dir), start, end)
+def signal_asof_join(spark, tables_dir, start="2023-01-01", end="2024-12-01", store_dir=None) -> DataFrame:
+    return pit.signal_asof_join(_features(spark, tables_dir, store_dir), start, end)
 
 
 def cross_section_zscore(spark, tables_dir, as_of="2024-12-31") -> DataFrame:
@@ -238,17 +243,23 @@ def factor_union(spark, tables_dir, as_of="2024-12-31") -> DataFrame:
     return rows.select("feature_date", "ticker", "feature_name", "value")
 
 
-def feature_tail(spark, tables_dir, as_of="2024-12-31", ticker="KOVALSTEEL", limit=500) -> DataFrame:
-    return pit.feature_tail(_features(spark, tables_dir), as_of, ticker, limit)
+def feature_tail(spark, tables_dir, as_of="2024-12-31", ticker="KOVALSTEEL", limit=500, store_dir=None) -> DataFrame:
+    return pit.feature_tail(_features(spark, tables_dir, store_dir), as_of, ticker, limit)
+
+
+def feature_page(spark, tables_dir, as_of="2024-12-31", ticker=None, feature_name=None, limit=500,
+                 store_dir=None) -> DataFrame:
+    """The newest public feature rows, of all companies and features or of one."""
+    return pit.feature_tail(_features(spark, tables_dir, store_dir), as_of, ticker, limit, feature_name)
 
 
-def signal_leaderboard(spark, tables_dir, as_of="2024-12-31", factor=BACKTEST_FACTOR) -> DataFrame:
-    return pit.signal_leaderboard(_features(spark, tables_dir), as_of, factor)
+def signal_leaderboard(spark, tables_dir, as_of="2024-12-31", factor=BACKTEST_FACTOR, store_dir=None) -> DataFrame:
+    return pit.signal_leaderboard(_features(spark, tables_dir, store_dir), as_of, factor)
 
 
-def factor_blend(spark, tables_dir, as_of="2024-12-31", weights=None) -> DataFrame:
+def factor_blend(spark, tables_dir, as_of="2024-12-31", weights=None, store_dir=None) -> DataFrame:
     weights = weights or {"gst_eway_composite": 1.0, "railway_freight_composite": 0.5}
-    return xs.factor_blend(pit.pit_read(_features(spark, tables_dir), as_of), weights) \
+    return xs.factor_blend(pit.pit_read(_features(spark, tables_dir, store_dir), as_of), weights) \
              .select("feature_date", "ticker", "score")
 
 
@@ -293,60 +304,67 @@ def long_short_weights(spark, tables_dir, factor=BACKTEST_FACTOR, start=BACKTEST
     return xs.long_short_weights(ranked, ["factor", "rebalance_date"]).select("rebalance_date", "ticker", "weight")
 
 
-def _periods(spark, tables_dir, factor, start, end, check=True) -> DataFrame:
-    feats, closes, uni = _features(spark, tables_dir), _closes(spark, tables_dir), current_listings(spark, tables_dir)
-    if check:
-        bt.require_ready(bt.backtest_readiness(feats, closes, uni, factor, start, end))
+def _periods(spark, tables_dir, factor, start, end, store_dir=None) -> DataFrame:
+    feats, closes = _features(spark, tables_dir, store_dir), _closes(spark, tables_dir)
+    uni = current_listings(spark, tables_dir)
+    bt.require_ready(bt.backtest_readiness(feats, closes, uni, factor, start, end))
     return bt.backtest_periods(feats, closes, uni, start, end, [factor])
 
 
-def backtest_readiness(spark, tables_dir, factor=BACKTEST_FACTOR, start=BACKTEST_START, end=BACKTEST_END) -> DataFrame:
-    return bt.backtest_readiness(_features(spark, tables_dir), _closes(spark, tables_dir),
+def backtest_readiness(spark, tables_dir, factor=BACKTEST_FACTOR, start=BACKTEST_START, end=BACKTEST_END,
+                       store_dir=None) -> DataFrame:
+    return bt.backtest_readiness(_features(spark, tables_dir, store_dir), _closes(spark, tables_dir),
                                  current_listings(spark, tables_dir), factor, start, end)
 
 
-def factor_backtest(spark, tables_dir, factor=BACKTEST_FACTOR, start=BACKTEST_START, end=BACKTEST_END) -> DataFrame:
+def factor_backtest(spark, tables_dir, factor=BACKTEST_FACTOR, start=BACKTEST_START, end=BACKTEST_END,
+                    store_dir=None) -> DataFrame:
     """Periods of one factor's backtest; raises early when the readiness check fails."""
-    return _periods(spark, tables_dir, factor, start, end).drop("factor")
+    return _periods(spark, tables_dir, factor, start, end, store_dir).drop("factor")
 
 
-def backtest_positions(spark, tables_dir, factor=BACKTEST_FACTOR, start=BACKTEST_START, end=BACKTEST_END) -> DataFrame:
+def backtest_positions(spark, tables_dir, factor=BACKTEST_FACTOR, start=BACKTEST_START, end=BACKTEST_END,
+                       store_dir=None) -> DataFrame:
     """Portfolio weights in force in each period; raises early when the readiness check fails."""
-    feats, uni = _features(spark, tables_dir), current_listings(spark, tables_dir)
+    feats, uni = _features(spark, tables_dir, store_dir), current_listings(spark, tables_dir)
     bt.require_ready(bt.backtest_readiness(feats, _closes(spark, tables_dir), uni, factor, start, end))
     return bt.positions(feats, uni, factor, start, end)
 
 
-def all_factor_backtests(spark, tables_dir, start=BACKTEST_START, end=BACKTEST_END) -> DataFrame:
-    feats, closes, uni = _features(spark, tables_dir), _closes(spark, tables_dir), current_listings(spark, tables_dir)
-    return bt.backtest_periods(feats, closes, uni, start, end)
+def all_factor_backtests(spark, tables_dir, start=BACKTEST_START, end=BACKTEST_END, store_dir=None) -> DataFrame:
+    feats, closes = _features(spark, tables_dir, store_dir), _closes(spark, tables_dir)
+    return bt.backtest_periods(feats, closes, current_listings(spark, tables_dir), start, end)
 
 
-def all_factor_scorecards(spark, tables_dir, start=BACKTEST_START, end=BACKTEST_END) -> DataFrame:
-    return bt.backtest_scorecard(all_factor_backtests(spark, tables_dir, start, end))
+def all_factor_scorecards(spark, tables_dir, start=BACKTEST_START, end=BACKTEST_END, store_dir=None) -> DataFrame:
+    return bt.backtest_scorecard(all_factor_backtests(spark, tables_dir, start, end, store_dir))
 
 
-def compound_growth(spark, tables_dir, factor=BACKTEST_FACTOR, start=BACKTEST_START, end=BACKTEST_END) -> DataFrame:
-    return bt.compound_growth(_periods(spark, tables_dir, factor, start, end)).drop("factor")
+def compound_growth(spark, tables_dir, factor=BACKTEST_FACTOR, start=BACKTEST_START, end=BACKTEST_END,
+                    store_dir=None) -> DataFrame:
+    return bt.compound_growth(_periods(spark, tables_dir, factor, start, end, store_dir)).drop("factor")
 
 
-def sharpe_ratio(spark, tables_dir, factor=BACKTEST_FACTOR, start=BACKTEST_START, end=BACKTEST_END) -> DataFrame:
-    return bt.sharpe_ratio(_periods(spark, tables_dir, factor, start, end)).drop("factor")
+def sharpe_ratio(spark, tables_dir, factor=BACKTEST_FACTOR, start=BACKTEST_START, end=BACKTEST_END,
+                 store_dir=None) -> DataFrame:
+    return bt.sharpe_ratio(_periods(spark, tables_dir, factor, start, end, store_dir)).drop("factor")
 
 
-def equity_curve(spark, tables_dir, factor=BACKTEST_FACTOR, start=BACKTEST_START, end=BACKTEST_END) -> DataFrame:
-    return bt.equity_curve(_periods(spark, tables_dir, factor, start, end)).drop("factor")
+def equity_curve(spark, tables_dir, factor=BACKTEST_FACTOR, start=BACKTEST_START, end=BACKTEST_END,
+                 store_dir=None) -> DataFrame:
+    return bt.equity_curve(_periods(spark, tables_dir, factor, start, end, store_dir)).drop("factor")
 
 
-def backtest_scorecard(spark, tables_dir, factor=BACKTEST_FACTOR, start=BACKTEST_START, end=BACKTEST_END) -> DataFrame:
-    return bt.backtest_scorecard(_periods(spark, tables_dir, factor, start, end))
+def backtest_scorecard(spark, tables_dir, factor=BACKTEST_FACTOR, start=BACKTEST_START, end=BACKTEST_END,
+                       store_dir=None) -> DataFrame:
+    return bt.backtest_scorecard(_periods(spark, tables_dir, factor, start, end, store_dir))
 
 
 # ---------------------------------------------------------------- research
 
 
-def information_coefficient(spark, tables_dir, start="2023-01-01", end="2024-11-01") -> DataFrame:
-    return research.information_coefficient(_features(spark, tables_dir), _closes(spark, tables_dir),
+def information_coefficient(spark, tables_dir, start="2023-01-01", end="2024-11-01", store_dir=None) -> DataFrame:
+    return research.information_coefficient(_features(spark, tables_dir, store_dir), _closes(spark, tables_dir),
                                             current_listings(spark, tables_dir), start, end)
 
 
@@ -354,16 +372,30 @@ def ic_summary(spark, tables_dir, start="2023-01-01", end="2024-11-01") -> DataF
     return xs.ic_summary(information_coefficient(spark, tables_dir, start, end), ["feature_name"])
 
 
-def pit_blend_ic(spark, tables_dir, start="2023-02-01", end="2024-11-01") -> DataFrame:
-    return research.pit_blend_ic(_features(spark, tables_dir), _closes(spark, tables_dir),
+def pit_blend_ic(spark, tables_dir, start="2023-02-01", end="2024-11-01", store_dir=None) -> DataFrame:
+    return research.pit_blend_ic(_features(spark, tables_dir, store_dir), _closes(spark, tables_dir),
                                  current_listings(spark, tables_dir), start, end)
 
 
-def multifactor_ic(spark, tables_dir, start="2023-06-01", end="2024-12-31") -> DataFrame:
-    return research.multifactor_ic(_features(spark, tables_dir), _closes(spark, tables_dir),
+def multifactor_ic(spark, tables_dir, start="2023-06-01", end="2024-12-31", store_dir=None) -> DataFrame:
+    return research.multifactor_ic(_features(spark, tables_dir, store_dir), _closes(spark, tables_dir),
                                    current_listings(spark, tables_dir), start, end)
 
 
+def factor_premia(spark, tables_dir, start="2023-02-01", end="2024-11-01", store_dir=None) -> DataFrame:
+    """What each headline factor earned a month on average, and how surely."""
+    return prem.factor_premia(_features(spark, tables_dir, store_dir), _closes(spark, tables_dir),
+                              current_listings(spark, tables_dir), start, end)
+
+
+def learned_blend_backtest(spark, tables_dir, start=BACKTEST_START, end=BACKTEST_END, store_dir=None) -> DataFrame:
+    """Backtest of the headline factors, weighted by what each had earned until the rebalance."""
+    out = prem.learned_blend_backtest(_features(spark, tables_dir, store_dir), _closes(spark, tables_dir),
+                                      current_listings(spark, tables_dir), start, end)
+    weights = [F.col(f).alias(w) for f, w in zip(research.HEADLINE_FACTORS, ("w_power", "w_eway", "w_freight"))]
+    return out.select("period_start", *weights, "gross", "turnover", "net", "ic", "n_signals")
+
+
 # ----------------------------------------------------------------- reports
 
 
@@ -514,6 +546,7 @@ def ingest_range(spark, tables_dir, start=None, end=None, force=False, store_dir
         files = files.join(store.write_table(done.select("file_id"), "ingested_ids"), "file_id", "left_anti")
     parsed = ing.parse_all(files, _cells(spark, tables_dir), _aliases(spark, tables_dir)).materialised()
     audit = store.write_table(ing.audit_from(files, parsed), "ingest_audit")
+    store.write_table(parsed.quarantined, "unreadable_payloads")
     if house:
         house.add_silver(parsed.writes.select(*upsert.SILVER_WRITE))
         house.files.merge(audit, wh.part_key(F.col("source"), F.col("period_date")),
@@ -526,6 +559,47 @@ def ingest_range(spark, tables_dir, start=None, end=None, force=False, store_dir
     return ing.silver_from_state(written)
 
 
+def ingest_dates(spark, tables_dir, source="posoco", start="2024-03-01", end="2024-05-31", force=False,
+                 store_dir=None) -> DataFrame:
+    """One source's reports of a range of periods into silver that already exists.
+
+    What the files say replaces the stored values of the same observations; all others stay. Each report is
+    read as it first landed, or with ``force`` as it landed last. Without a ``store_dir``, the existing table
+    is made from the observation writes first. Only the months that the reports touch are written again;
+    the number of ingested rows is in the table's log, and unreadable files are listed with the reason in a
+    table of their own."""
+    ing.source_parser(source)
+    house = wh.Warehouse(spark, store_dir or store.new_table_path(spark, "ingest_dates"))
+    if house.silver.latest() is None:
+        house.add_silver(upsert.observation_writes(_t(spark, tables_dir, "observations")))
+    files = _files(spark, tables_dir).where(
+        (F.col("source") == source) & F.col("period_date").between(as_date(start), as_date(end)))
+    parsed = ing.parse_all(ing.one_payload_each(files, force), _cells(spark, tables_dir), _aliases(spark, tables_dir),
+                           [source]).materialised()
+    store.write_table(parsed.quarantined, "unreadable_payloads")
+    rows = store.write_table(upsert.merge_silver(parsed.writes), "ingested_rows")
+    house.silver.merge(rows.withColumn("this_run", F.lit(True)), house.silver_part, ing.replace_stored,
+                       input_rows=rows.count())
+    return ing.silver_from_state(house.silver.latest())
+
+
+def reports_to_backtest(spark, tables_dir, start=BACKTEST_START, end=BACKTEST_END, store_dir=None) -> DataFrame:
+    """From landed reports to a backtest of every factor made from them.
+
+    Each step reads what the one before stored under ``store_dir`` (default: a new folder): reports are
+    ingested to silver, silver gives the features, and the stored features are backtested. The scorecards
+    are written beside. Run again, it takes only new reports."""
+    kept = store_dir or store.new_table_path(spark, "reports_to_backtest")
+    ingest_range(spark, tables_dir, store_dir=kept)
+    for features in (power_features, eway_features, freight_features):
+        features(spark, tables_dir, store_dir=kept)
+    periods = store.write_table(bt.backtest_periods(
+        _features(spark, tables_dir, kept), _closes(spark, tables_dir), current_listings(spark, tables_dir), start, end,
+        feat.FEATURE_NAMES), "report_backtests")
+    store.write_table(bt.backtest_scorecard(periods), "report_scorecards")
+    return periods
+
+
 def ingest_audit(spark, tables_dir) -> DataFrame:
     return ing.ingest_audit(_files(spark, tables_dir), _cells(spark, tables_dir), _aliases(spark, tables_dir))
 
@@ -590,13 +664,34 @@ def release_backfill(spark, tables_dir, start=RELEASE_START, end=RELEASE_END) ->
 
 def monthly_csv_export(spark, tables_dir, start=RELEASE_START, end=RELEASE_END) -> DataFrame:
     """Freight CSV lines of every accepted month, also written as one text file per month."""
+    return _freight_csvs(spark, tables_dir, start, end).select("filename", "line_no", "line")
+
+
+def _freight_csvs(spark, tables_dir, start, end) -> DataFrame:
     lines = rel.monthly_csv_lines(rel.release_backfill(_manifest(spark, tables_dir), _pages(spark, tables_dir),
                                                        start, end))
     written = store.write_table(lines, "freight_csv_lines", partition_by=["month"], sort_within=["line_no"])
     path = store.new_table_path(spark, "freight_csv")
     written.repartition("month").sortWithinPartitions("month", "line_no").select("month", "line") \
            .write.partitionBy("month").text(path)
-    return written.select("filename", "line_no", "line")
+    return written
+
+
+def release_to_features(spark, tables_dir, start=FEATURE_START, end=FEATURE_END, run_date=RUN_DATE) -> DataFrame:
+    """Freight features from press releases alone, for when no reports have landed.
+
+    Every release that passes the quality gate becomes a freight report, which the reports' own parser reads;
+    months without one stay missing, and so do the values that need them. Which months were written and which
+    skipped is kept as a table, as are the observations."""
+    store.write_table(release_quality_gate(spark, tables_dir), "release_months")
+    reports_found = store.write_table(rel.as_reports(_freight_csvs(spark, tables_dir, RELEASE_START, RELEASE_END)),
+                                      "release_reports")
+    no_cells = spark.createDataFrame([], "uri string, table_no int, row_no int, cells array<string>")
+    parsed = ing.parse_all(reports_found, no_cells, _aliases(spark, tables_dir), ["railway"])
+    silver = store.write_table(upsert.merge_silver(parsed.writes), "silver_releases", sort_within=["observation_date"])
+    rows = feat.run_recipe(ing.silver_from_state(silver), current_listings(spark, tables_dir), "railway", start, end,
+                           run_date)
+    return _write_vintages(rows, "features_releases", run_date)
 
 
 # ------------------------------------------------------- plug-in sources and recipes

@@ -97,11 +97,14 @@ def signal_asof_join(features: DataFrame, start: str | dt.date, end: str | dt.da
                          "_best.published_date", "_best.value")
 
 
-def feature_tail(features: DataFrame, as_of: str | dt.date, ticker: str | None = None, limit: int = 500) -> DataFrame:
-    """The newest ``limit`` public rows of one ticker, or of all, returned in ascending date order."""
+def feature_tail(features: DataFrame, as_of: str | dt.date, ticker: str | None = None, limit: int = 500,
+                 feature_name: str | None = None) -> DataFrame:
+    """The newest ``limit`` public rows, of one ticker or feature or of all, returned in ascending date order."""
     if not 1 <= limit <= 5000:
         raise ValueError("limit must be between 1 and 5000")
-    pit = pit_read(features if ticker is None else features.where(F.col("ticker") == ticker), as_of)
+    if ticker is not None:
+        features = features.where(F.col("ticker") == ticker)
+    pit = pit_read(features, as_of, None if feature_name is None else [feature_name])
     order = [F.col("feature_date").desc(), F.col("ticker").asc(), F.col("feature_name").asc()]
     top = pit.orderBy(*order).limit(limit)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))

@@ -43,21 +43,32 @@ def backtest_periods(features: DataFrame, closes: DataFrame, universe: DataFrame
     ``factors`` None means every feature name in the store; a factor without public rows
     still has its periods, all idle.
     """
-    dates = month_firsts_list(start, end)
-    if len(dates) < 2:
-        raise ValueError("a backtest needs two or more rebalance dates")
-    t1, tn = dates[0], dates[-1]
-    t_last_start = dates[-2]
-
+    dates = _rebalance_dates(start, end)
     if factors is None:
         factor_list = features.select(F.col("feature_name").alias("factor")).distinct()
     else:
         factor_list = features.sparkSession.createDataFrame([(f,) for f in factors], "factor string")
-    spine = factor_list.withColumn("period_start", F.explode(month_firsts(t1, t_last_start)))
+    sig = rebalance_signals(features, universe, dates[0], dates[-2], factors)
+    return periods_of_signals(sig.withColumnRenamed("rebalance_date", "period_start"), factor_list, closes, universe,
+                              start, end)
+
+
+def _rebalance_dates(start, end) -> list:
+    dates = month_firsts_list(start, end)
+    if len(dates) < 2:
+        raise ValueError("a backtest needs two or more rebalance dates")
+    return dates
+
+
+def periods_of_signals(signals: DataFrame, factor_list: DataFrame, closes: DataFrame, universe: DataFrame, start,
+                       end) -> DataFrame:
+    """:func:`backtest_periods` for signals from any source: one non-null ``signal`` per ``factor``,
+    ``period_start`` and ``ticker``. ``factor_list``: the factors that get rows."""
+    dates = _rebalance_dates(start, end)
+    t1, tn = dates[0], dates[-1]
+    spine = factor_list.withColumn("period_start", F.explode(month_firsts(t1, dates[-2])))
 
-    sig = rebalance_signals(features, universe, t1, t_last_start, factors)
-    sig = sig.withColumnRenamed("rebalance_date", "period_start")
-    ranked = percentile_rank(sig, ["factor", "period_start"])
+    ranked = percentile_rank(signals, ["factor", "period_start"])
     weights = long_short_weights(ranked, ["factor", "period_start"]).select(
         "factor", "period_start", "ticker", "weight")
 

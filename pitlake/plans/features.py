@@ -26,6 +26,9 @@ SOURCE_VERSION = "v1"
 POWER_FEATURE = "posoco_industrial_yoy"
 MONTHLY_PREFIX = {"gst": "gst_eway", "railway": "railway_freight"}
 MONTHLY_METRIC = {"gst": EWAY_METRIC, "railway": FREIGHT_METRIC}
+#: Every feature that the built-in recipes make.
+FEATURE_NAMES = (POWER_FEATURE, *(f"{prefix}_{measure}" for prefix in MONTHLY_PREFIX.values()
+                                  for measure in ("yoy", "mom_accel", "composite")))
 
 
 def _stamp(df: DataFrame, run_date, source: str) -> DataFrame:

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitlake.operators.upsert import merge_silver
+from pitlake.operators.upsert import SILVER_KEYS, SILVER_ORDER, merge_silver
 from pitlake import store
 from pitlake.sources.csv_reports import monthly_csv_ingest, power_csv_flagged
 from pitlake.sources.reports import payload_format
@@ -117,6 +117,24 @@ def parse_all(files: DataFrame, cell_rows: DataFrame, aliases: DataFrame,
     return Parsed(rows.select("_bad", *WRITE_COLUMNS), invalid)
 
 
+def one_payload_each(files: DataFrame, refresh: bool) -> DataFrame:
+    """One landing per source, period and filename: the first, as it was stored then, or to ``refresh``
+    the last. Only what tells landings apart is compared; payloads are read once, for those chosen."""
+    chosen = (F.max if refresh else F.min)(F.struct("fetched_at", "file_id"))
+    ids = files.groupBy("source", "period_date", "filename").agg(chosen.alias("c")).select("c.file_id")
+    return files.join(ids, "file_id", "left_semi")
+
+
+def replace_stored(rows: DataFrame) -> DataFrame:
+    """One row per observation from stored silver rows and those of this run (``this_run`` true): the run's
+    values count, however new the stored ones are, and the unit stored first stays."""
+    new = F.coalesce("this_run", F.lit(False))
+    latest = ["published_date", *SILVER_ORDER]
+    return rows.groupBy(*SILVER_KEYS).agg(
+        F.max_by(F.struct(*latest), new).alias("_latest"),
+        F.min_by(F.struct("unit", "first_write"), new).alias("_first")).select(*SILVER_KEYS, "_latest.*", "_first.*")
+
+
 def silver_from_state(state: DataFrame) -> DataFrame:
     return state.select(*SILVER_OUT)
 

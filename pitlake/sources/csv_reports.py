@@ -83,7 +83,7 @@ def power_csv_flagged(files: DataFrame, aliases: DataFrame) -> tuple[DataFrame,
     decoded = decoded_files(files, feed.source)
     rows = csv_rows(decoded)
     state_cell = strip_space(cell("state"))
-    date_txt = strip_space(cell("date"))
+    date_txt = cell("date")
     rows = rows.withColumn("_label", state_cell).withColumn(
         "observation_date", F.when(date_txt.rlike(ISO_DATE), F.try_to_date(date_txt, "yyyy-MM-dd")))
     kept = rows.join(exact_targets(aliases, feed.source).withColumnRenamed("alias", "_label"), "_label")

@@ -131,11 +131,11 @@ class Warehouse:
         root = root.rstrip("/")
         self.silver, self.features, self.signals, self.files = (
             StateTable(spark, f"{root}/{name}") for name in ("silver", "features", "signals", "files"))
+        self.silver_part = part_key(F.col("source"), F.col("observation_date"))
 
     def add_silver(self, writes: DataFrame, batch_id: int = 0, input_rows: int | None = None) -> None:
         """Merges observation writes in the shape of :data:`pitlake.operators.upsert.SILVER_WRITE`."""
-        self.silver.merge(writes, part_key(F.col("source"), F.col("observation_date")), upsert.merge_silver,
-                          batch_id, input_rows)
+        self.silver.merge(writes, self.silver_part, upsert.merge_silver, batch_id, input_rows)
 
     def add_features(self, rows: DataFrame, computed: DataFrame, batch_id: int = 0, input_rows: int | None = None,
                      feature_rows: int | None = None) -> None:
