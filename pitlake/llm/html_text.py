@@ -1,17 +1,20 @@
 """Main text of web pages, block by block.
 
 A page is read once into flat blocks of text. Each block is described by its own word count and
-link density, those of the blocks before and after it, and whether it stands in an article or in
-an element whose name, class or id speaks of menus, notices, adverts, comments and the like. A
-small decision tree, trained on a few labelled pages kept beside this module, tells main text
-from the rest.
+link density, those of the blocks before and after it, its share of links within the page (a table of
+contents), and whether it stands in an article or in an element whose name, class or id speaks of menus,
+notices, adverts, comments and the like. A small decision tree, trained on a few labelled pages kept
+beside this module, tells main text from the rest. Most of these pages name nothing, so that where a page
+doesn't either, the lengths of neighbouring blocks decide.
 
 What encloses the article says nothing about it: a class such as ``no-sidebar`` or ``header-fixed``
 on the page's body, or on any element with an article inside, marks no text. Only comments, related
 stories and adverts keep their mark there, as they are often made of articles themselves.
 
 Scripts, styles, forms and comments in the markup are never text. Broken markup is read as far
-as it goes: an unclosed element ends with its parent. Null pages count as empty.
+as it goes: an unclosed element ends with its parent, and one that is never text is then passed over, with
+its text kept. Null pages count as empty; repeated rows are read alike; an empty table gives an empty
+result. Columns other than page_id, url and html don't matter.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ import html
 import re
 from collections.abc import Iterator
 from importlib.resources import files
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -32,9 +36,12 @@ BLOCKS = set("address article aside blockquote body caption center dd details di
              "figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary "
              "table tbody td tfoot th thead tr ul".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-SKIPPED = "script|style|noscript|template|textarea|select|button|svg|math|iframe|object|title|head"
+#: Never text. The first four hold anything up to their end tag, even where there is none.
+SKIPPED = set("script style textarea title noscript template select button svg math iframe object".split())
+RAW = {"script", "style", "textarea", "title"}
 ASIDE_TAGS = {"nav", "header", "footer", "aside", "form", "menu", "dialog"}
 MAIN_TAGS = {"article", "main"}
+HEADINGS = {f"h{i}" for i in range(1, 7)}
 #: Words in a class or id that mark what surrounds a text.
 ASIDE_WORDS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|legal|login|menu"
@@ -47,11 +54,13 @@ ASIDE_ARTICLES = re.compile(
     r"(?<!\S)(?:ads?|advert\w*|comments?|disqus|promo\w*|related|replies|sponsor\w*)(?=$|[\s_-])", re.I)
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    rf"|<(?P<skip>{SKIPPED})(?=[\s/>])[^>]*+>.*?(?:</(?P=skip)\s*>|\Z)"
     r"""|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*+)(?P<more>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
     r"|</?[a-z!?][^>]*+>", re.I | re.S)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-FEATURES = ["words", "links", "words_before", "links_before", "words_after", "links_after", "in_main", "in_aside"]
+LONG = 20  # words; longer blocks count alike
+IN_PAGE = re.compile(r"""\bhref\s*=\s*["']?#""", re.I)
+FEATURES = ["words", "links", "words_before", "links_before", "words_after", "links_after", "in_main", "in_aside",
+            "links_in_page", "heading"]
 
 
 class Element:
@@ -71,45 +80,66 @@ class Element:
         return bool(words.search(self.names) and words.search(STATES.sub("", self.names)))
 
 
-def blocks(page: str) -> list[tuple[str, int, int, bool, bool, bool]]:
-    """Text, words, linked words, stands in an article, stands aside, is marked as kept."""
-    out: list[tuple] = []
+class Block(NamedTuple):
+    text: str
+    words: int
+    linked: int  # words in links
+    in_page: int  # words in links within the page
+    element: Element
+
+
+def blocks(page: str) -> list[Block]:
+    out: list[Block] = []
     parts: list[str] = []
-    linked = 0
+    linked = in_page = 0
     # Elements are told apart once all is read, as an article may come late in what encloses it.
     elements: list[Element] = [Element("", None, False, False, "")]
     opened = elements[:]
-    in_link = False
+    link = ""  # the attributes of an open link
+    unclosed: set[str] = set()
 
     def close_block() -> None:
-        nonlocal linked
-        text = " ".join(html.unescape("".join(parts)).split()) if parts else ""
+        nonlocal linked, in_page
+        text = " ".join("".join(parts).split()) if parts else ""
         if text:
-            out.append((text, text.count(" ") + 1, linked, opened[-1]))
+            out.append(Block(text, text.count(" ") + 1, linked, in_page, opened[-1]))
         parts.clear()
-        linked = 0
+        linked = in_page = 0
 
     def take(text: str) -> None:
-        nonlocal linked
-        parts.append(text)
-        if in_link:
-            linked += len(text.split())
+        nonlocal linked, in_page
+        # Each piece by itself, as a reference can't go on behind a tag.
+        parts.append(html.unescape(text) if "&" in text else text)
+        if link:
+            words = len(text.split())
+            linked += words
+            in_page += words if IN_PAGE.search(link) else 0
 
     at = 0
-    for token in TOKEN.finditer(page):
+    while token := TOKEN.search(page, at):
         if token.start() > at:
             take(page[at:token.start()])
         at = token.end()
         if not (tag := token["tag"]):
             continue
         tag = tag.lower()
-        if tag == "a":
-            in_link = not token["close"]
+        if tag in SKIPPED:
+            # A slash closes all but scripts and styles, whose unquoted addresses may end with one.
+            closed = token["close"] or (token["more"].endswith("/") and tag not in ("script", "style"))
+            if not closed and tag not in unclosed:
+                if end := re.compile(rf"</{tag}\s*>", re.I).search(page, at):
+                    at = end.end()
+                elif tag in RAW:
+                    at = len(page)
+                else:
+                    unclosed.add(tag)
+        elif tag == "a":
+            link = "" if token["close"] else token["more"] or " "
         elif tag == "br":
             parts.append(" ")
         elif tag in BLOCKS:
             close_block()
-            in_link = False
+            link = ""
             if token["close"]:
                 depth = next((i for i in range(len(opened) - 1, 0, -1) if opened[i].tag == tag), 0)
                 if depth:
@@ -132,21 +162,22 @@ def blocks(page: str) -> list[tuple[str, int, int, bool, bool, bool]]:
     close_block()
     for element in elements[1:]:
         element.aside = element.within.aside or element.tag in ASIDE_TAGS or element.named_aside()
-    return [(text, words, linked, e.main, e.aside, e.keep) for text, words, linked, e in out]
+    return out
 
 
-def features(found: list[tuple]) -> list[tuple[float, ...]]:
-    sizes = [(0.0, 0.0), *((float(w), min(1.0, n / w)) for _, w, n, *_ in found), (0.0, 0.0)]
-    return [(*sizes[i + 1], *sizes[i], *sizes[i + 2], float(b[3]), float(b[4])) for i, b in enumerate(found)]
+def features(found: list[Block]) -> list[tuple[float, ...]]:
+    sizes = [(0.0, 0.0), *((float(min(b.words, LONG)), min(1.0, b.linked / b.words)) for b in found), (0.0, 0.0)]
+    return [(*sizes[i + 1], *sizes[i], *sizes[i + 2], float(b.element.main), float(b.element.aside),
+             min(1.0, b.in_page / b.words), float(b.element.tag in HEADINGS)) for i, b in enumerate(found)]
 
 
 def learn_tree(spark: SparkSession, pages: list[str] | None = None) -> tuple:
     """The decision tree as nested tuples (feature, threshold, left, right); leaves are True for
     main text. ``pages``: labelled as in training_pages.html, which is the default."""
     pages = pages or files(__package__).joinpath("training_pages.html").read_text("utf-8").split("\n---\n")
-    rows = [(Vectors.dense(x), float(b[5])) 
+    rows = [(Vectors.dense(x), float(b.element.keep))
             for found in map(blocks, pages) for b, x in zip(found, features(found))]
-    tree = DecisionTreeClassifier(maxDepth=5, minInstancesPerNode=2, seed=1).fit(
+    tree = DecisionTreeClassifier(maxDepth=6, minInstancesPerNode=2, seed=1).fit(
         spark.createDataFrame(rows, ["features", "label"]))
 
     def read(node) -> tuple | bool:
@@ -168,7 +199,7 @@ def is_main(tree: tuple | bool, x: tuple[float, ...]) -> bool:
 def main_text(page: str | None, tree: tuple | bool) -> str:
     """The page's main blocks in order, an empty line between them."""
     found = blocks(page or "")
-    return "\n\n".join(b[0] for b, x in zip(found, features(found)) if is_main(tree, x))
+    return "\n\n".join(b.text for b, x in zip(found, features(found)) if is_main(tree, x))
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -48,3 +48,43 @@ def test_linked_blocks_of_an_article_are_kept(spark):
     assert html_text.main_text(page, html_text.learn_tree(spark)).split("\n\n") == [
         "On tides", "The sea rises twice a day.", "All of this was found out by watching the moon for years.", "Read on",
         "Tide tables", "The moon, a short history"]
+
+
+LONG = "The sea rises twice a day and falls as often, and every sailor on this coast knows by heart when it will."
+
+
+def test_no_text_is_lost_to_markup(spark):
+    tree = html_text.learn_tree(spark)
+    want = f"On tides\n\n{LONG}"
+    inner = f"<h1>On tides</h1><p>{LONG}</p>"
+    for page in (f"<html><head><title>T</title><meta charset=u><body><article>{inner}</article>",  # </head> may be left out
+                 f"<article><svg/>{inner}</article><p><svg></svg></p>", f"<article>{inner}<button></article>",
+                 f"<article><h1>On<svg viewBox='0 0 1 1'><title>x</title></svg> tides</h1><iframe src=a />{inner[17:]}</article>",
+                 f"<article>{inner}<script src=/a/>var x = '<p>no</p>'</script></article>"):
+        assert html_text.main_text(page, tree) == want, page
+    assert html_text.main_text(f"<article><p>AT&<b>lt;</b> {LONG}</p></article>", tree).startswith("AT&lt; The")
+    assert html_text.main_text("<article>" + "<button>a " * 20_000, tree).startswith("a a")  # takes no time
+
+
+def test_lengths_of_neighbours_decide_where_nothing_is_named(spark):
+    tree = html_text.learn_tree(spark)
+    used = set()
+
+    def walk(node):
+        if not isinstance(node, bool):
+            used.add(html_text.FEATURES[node[0]])
+            walk(node[2]), walk(node[3])
+
+    walk(tree)
+    assert "words" in used and used & {"words_before", "words_after", "links_before", "links_after"}
+    page = (f"<div><a href=a>One</a></div><div>Open now</div><div><h2>On tides</h2><p>{LONG}</p><p>So it goes.</p><p>{LONG}</p></div>"
+            "<div>Copyright 2024</div><div>All rights reserved</div>")
+    assert html_text.main_text(page, tree) == f"On tides\n\n{LONG}\n\nSo it goes.\n\n{LONG}"
+    contents = f"<article><h1>On tides</h1><ul><li><a href='#a'>Ebb</a></li><li><a href='#b'>Flood</a></li></ul><p>{LONG}</p></article>"
+    assert html_text.main_text(contents, tree) == f"On tides\n\n{LONG}"
+
+
+def test_empty_table_and_repeated_rows(spark):
+    pages = spark.createDataFrame([(1, "u", PAGE, "x")] * 2, "page_id bigint, url string, html string, text string")
+    assert len({r.text for r in html_text.extract(pages).collect()}) == 1
+    assert html_text.extract(pages.limit(0)).count() == 0
