@@ -7,12 +7,16 @@ bad pages, keeps those with enough support and confidence, and a url that holds
 combination is blocked. Combinations are looked up by one of their tokens, so a url only meets
 the rules that share it.
 
-FP-growth looks at all subsets of a url's tokens, so it is spared those that cannot change a verdict:
-tokens on too few bad pages for any rule, tokens that are a rule by themselves, and all but one of the
-tokens that occur on the same pages.
+FP-growth looks at all subsets of a url's tokens that are frequent, so it is spared those that cannot change
+a verdict: tokens on too few bad pages for any rule, and tokens that are a rule by themselves. Tokens that
+mostly occur on the same pages, such as a site's query keys, count as one item, which a url has if it has
+any of them; else thirty such keys would make a billion subsets. They are told by the pages whose hashes are
+smallest: two tokens have all SMALLEST of these in common with a probability that is their share of common
+pages to that power. A rule that takes two tokens of one item to tell bad pages is not found.
 
 Null urls and urls without ``://`` have an empty host and path and are allowed. Where labels show
-no combination that is bad often and nearly always, none is mined and nothing more is blocked.
+no combination that is bad often and nearly always, none is mined and nothing more is blocked. Repeated rows
+are judged alike, an empty table gives an empty result, and urls may have any number of tokens.
 """
 
 from __future__ import annotations
@@ -32,6 +36,7 @@ LISTED = [(ALLOW, "com/"), (BLOCK, "example.com/en/"), (ALLOW, "www.example.com/
 MARK = "bad"
 MIN_PAGES = 20  # bad pages that a combination must be found on, however many are labelled
 MIN_CONFIDENCE = 0.9
+SMALLEST = 3
 
 
 def host(url: Column) -> Column:
@@ -72,20 +77,18 @@ def tokens(url: Column) -> Column:
 
 
 def weigh_tokens(labelled: DataFrame) -> DataFrame:
-    """``token, item, alone`` of tokens on enough bad pages. Tokens that occur on the same pages share
-    an item; ``alone``: nearly all of these pages are bad.
+    """``token, item, alone`` of tokens on enough bad pages. Tokens that mostly occur on the same pages
+    share an item; ``alone``: nearly all of the token's pages are bad.
 
     ``labelled``: columns id, tokens and bad."""
-    page = F.xxhash64("id", "tokens")
-    same = ["n", "n_bad", "low", "high"]
+    page, same = F.xxhash64("id", "tokens"), [f"page_{i}" for i in range(SMALLEST)]
     return (labelled.select("bad", page.alias("page"), F.explode("tokens").alias("token"))
             .groupBy("token").agg(F.count("*").alias("n"), F.count_if("bad").alias("n_bad"),
-                                  F.sum(F.col("page").bitwiseAND(F.lit(0xFFFFFFFF))).alias("low"),
-                                  F.sum(F.shiftrightunsigned("page", 32)).alias("high"))
+                                  *[F.min(F.xxhash64("page", F.lit(i))).alias(c) for i, c in enumerate(same)])
             .where(F.col("n_bad") >= MIN_PAGES)
-            .groupBy(same).agg(F.min("token").alias("item"), F.collect_list("token").alias("tokens"))
-            .select(F.explode("tokens").alias("token"), "item",
-                    (F.col("n_bad") >= MIN_CONFIDENCE * F.col("n")).alias("alone")))
+            .withColumn("alone", F.col("n_bad") >= MIN_CONFIDENCE * F.col("n"))
+            .groupBy(same).agg(F.min("token").alias("item"), F.collect_list(F.struct("token", "alone")).alias("t"))
+            .select("item", F.inline("t")).select("token", "item", "alone"))
 
 
 def mine_rules(labelled: DataFrame) -> DataFrame:

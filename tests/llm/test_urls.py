@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import time
+
 from pitlake.llm import urls
 
 
@@ -59,3 +62,21 @@ def test_long_urls_that_share_all_their_tokens(spark):
     made = [f"http://{h}.org/{deep}/{p}/{i}" for h in ("farm", "news") for p in ("ads", "text") for i in range(25)]
     assert blocked(spark, made, lambda u: "farm.org" in u and "/ads/" in u) == {
         u for u in made if "farm.org" in u and "/ads/" in u}
+
+
+def test_many_shared_query_keys(spark):
+    """Subsets of thirty keys that most urls carry would never be counted to the end."""
+    rng, made, keys = random.Random(6), [], [chr(97 + j) + chr(110 + j // 15) for j in range(30)]
+    for i in range(2000):
+        query = "&".join(f"{k}=1" for k in keys if rng.random() < (0.95, 0.8, 0.6)[i % 3])
+        made.append(f"http://shop.org/{('casino', 'books')[i % 2]}/{('win', 'read')[i // 2 % 2]}/{i}?{query}")
+    start = time.monotonic()
+    assert blocked(spark, made, lambda u: "/casino/win/" in u) == {u for u in made if "/casino/win/" in u}
+    assert time.monotonic() - start < 60
+
+
+def test_empty_tables_repeated_rows_and_very_many_tokens(spark):
+    long = "http://a.test/?" + "&".join(f"x{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}" for i in range(2000))
+    pages = spark.createDataFrame([(1, long)] * 2 + [(2, None)], "page_id bigint, url string")
+    assert [r.verdict for r in urls.judge_urls(pages, labels(spark, [(1, True), (None, True)])).collect()] == ["allow"] * 3
+    assert urls.judge_urls(pages.limit(0), labels(spark)).count() == 0
