@@ -3,8 +3,8 @@
 The key of an observation is the MD5 of ``source|yyyy-MM-dd|dims`` where ``dims`` is the
 dimensions map as compact JSON with keys sorted and every character outside ASCII written as
 a ``\\uXXXX`` escape, the form Python's ``json.dumps(..., sort_keys=True,
-separators=(",", ":"))`` produces. It is built from SQL expressions, so it runs inside
-whole-stage code generation.
+separators=(",", ":"))`` produces. Only texts that hold a character to escape are taken apart into
+characters.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Anything but printable ASCII, quotes and backslashes.
+_SPECIAL = r"""[^ -~]|["\\]"""
 # JSON escapes of the control characters that have a short form.
 _SHORT_ESCAPES = {8: "\\b", 9: "\\t", 10: "\\n", 12: "\\f", 13: "\\r"}
 
@@ -33,7 +35,8 @@ def _escape_char(c: Column) -> Column:
 def json_string(s: Column) -> Column:
     """``s`` as an ASCII-only JSON string literal, quotes included."""
     chars = F.regexp_extract_all(s, F.lit("(?s)(.)"), 1)
-    return F.concat(F.lit('"'), F.array_join(F.transform(chars, _escape_char), ""), F.lit('"'))
+    escaped = F.when(s.rlike(_SPECIAL), F.array_join(F.transform(chars, _escape_char), "")).otherwise(s)
+    return F.concat(F.lit('"'), escaped, F.lit('"'))
 
 
 def sorted_dimensions_json(dimensions: Column) -> Column:

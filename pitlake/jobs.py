@@ -461,19 +461,28 @@ def format_routing(spark, tables_dir) -> DataFrame:
     return rep.format_routing(_files(spark, tables_dir))
 
 
-def bronze_sink(spark, tables_dir) -> DataFrame:
+def bronze_sink(spark, tables_dir, store_dir=None) -> DataFrame:
     """The bronze table with payload bytes, written partitioned by source; returned without
-    the payload column."""
+    the payload column. With a ``store_dir``, new and newer files are merged into the table kept there."""
+    if store_dir is not None:
+        house = wh.Warehouse(spark, store_dir)
+        house.add_payloads(_files(spark, tables_dir))
+        return rep.newest_landings(house.bronze.latest())
     written = store.write_table(rep.bronze_table(_files(spark, tables_dir)), "bronze", partition_by=["source"])
     return written.drop("content")
 
 
-def bronze_scan(spark, tables_dir, source="posoco", start="2024-01-01", end="2024-03-31") -> DataFrame:
-    """Writes the bronze table, then reads one source and period range back with its lineage
-    columns and payload sizes; the source folder and the period filter prune the scan."""
-    written = store.write_table(rep.bronze_table(_files(spark, tables_dir)), "bronze", partition_by=["source"],
-                                sort_within=["period_date"])
-    return rep.scan_bronze(written, source, start, end).select(
+def bronze_scan(spark, tables_dir, source="posoco", start="2024-01-01", end="2024-03-31", store_dir=None) -> DataFrame:
+    """Lineage and payload sizes of one source and period range, from the landed files or the bronze table
+    kept under ``store_dir``. Source and period prune the scan, and nothing is written."""
+    if store_dir is None:
+        files = _files(spark, tables_dir)
+    else:
+        bronze = wh.Warehouse(spark, store_dir).bronze
+        files = bronze.latest(wh.part_keys(source, as_date(start), as_date(end)))
+        if files is None:
+            files = _files(spark, tables_dir).limit(0)
+    return rep.newest_landings(rep.scan_bronze(files, source, start, end)).select(
         "source", "period_date", "filename", "uri", "fetched_at", "published_date", "n_bytes")
 
 

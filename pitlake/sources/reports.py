@@ -99,6 +99,17 @@ def bronze_table(files: DataFrame) -> DataFrame:
                        "content", F.coalesce(F.octet_length("content"), F.lit(0)).cast("bigint").alias("n_bytes"))
 
 
+LANDING = ["source", "period_date", "filename"]
+
+
+def newest_landings(files: DataFrame) -> DataFrame:
+    """Lineage and payload size of the latest landing per source, period and filename. Payloads are
+    measured where they are read and never shuffled."""
+    size = F.coalesce(F.octet_length("content"), F.lit(0)).cast("bigint")
+    return files.groupBy(*LANDING).agg(F.max(F.struct(
+        "fetched_at", "file_id", "uri", "published_date", size.alias("n_bytes"))).alias("l")).select(*LANDING, "l.*")
+
+
 def scan_landed_files(spark, root: str, sources: list[str] | None = None) -> DataFrame:
     """Raw payloads landed as files under ``<root>/<source>/dt=<yyyy-MM-dd>/<filename>``.
 

@@ -1,8 +1,8 @@
 """Tables that jobs share from run to run, under one folder that the user names.
 
-``silver`` holds current observations, ``features`` every feature vintage, ``signals`` the signal
-table and ``files`` the audit of each ingested report file. Batch and streaming jobs merge into the
-same tables, and merging any rows again changes nothing.
+``bronze`` holds the latest payload of every report, ``silver`` current observations, ``features`` every
+feature vintage, ``signals`` the signal table and ``files`` the audit of each ingested report file. Batch
+and streaming jobs merge into the same tables, and merging any rows again changes nothing.
 
 A write replaces only the partitions its rows touch: it writes them to a fresh folder and records
 them in a small commit log, and a reader takes the newest committed version of every partition.
@@ -23,7 +23,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pitlake import store
 from pitlake.operators import upsert
+from pitlake.sources import reports
 
 PART = "_part"
 LOG_SCHEMA = ("batch_id long, part string, path string, committed_at timestamp, input_rows long, "
@@ -129,10 +131,23 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         root = root.rstrip("/")
-        self.silver, self.features, self.signals, self.files = (
-            StateTable(spark, f"{root}/{name}") for name in ("silver", "features", "signals", "files"))
+        self.bronze, self.silver, self.features, self.signals, self.files = (
+            StateTable(spark, f"{root}/{name}") for name in ("bronze", "silver", "features", "signals", "files"))
         self.silver_part = part_key(F.col("source"), F.col("observation_date"))
 
+    def add_payloads(self, files: DataFrame) -> None:
+        """Merges landed files that are new or newer than what is stored under their name. Only months that
+        have some are written again."""
+        new, stored = reports.newest_landings(files), self.bronze.latest()
+        if stored is not None:
+            known = stored.select(*reports.LANDING, F.struct("fetched_at", "file_id").alias("known"))
+            new = new.join(known, reports.LANDING, "left").where(
+                F.col("known").isNull() | (F.struct("fetched_at", "file_id") > F.col("known")))
+        rows = files.join(store.write_table(new.select("file_id"), "new_landings"), "file_id", "left_semi")
+        self.bronze.merge(rows.select("file_id", *reports.BRONZE_COLUMNS),
+                          part_key(F.col("source"), F.col("period_date")),
+                          lambda both: reports.latest_landing(both, reports.LANDING))
+
     def add_silver(self, writes: DataFrame, batch_id: int = 0, input_rows: int | None = None) -> None:
         """Merges observation writes in the shape of :data:`pitlake.operators.upsert.SILVER_WRITE`."""
         self.silver.merge(writes, self.silver_part, upsert.merge_silver, batch_id, input_rows)

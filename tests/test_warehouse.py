@@ -6,7 +6,7 @@ import datetime as dt
 
 from pitlake import jobs
 from pitlake.warehouse import Warehouse
-from tests.builders import D, FEATURE_SCHEMA, ts
+from tests.builders import D, FEATURE_SCHEMA, FILE_SCHEMA, report_file, ts
 
 
 def rows_of(df):
@@ -48,3 +48,21 @@ def test_new_publication_keeps_the_old_vintage(spark, tmp_path):
     assert compute((2.0, "2024-02-20")) == [(1.0, early, False), (2.0, late, True)]
     assert compute((2.0, "2024-02-20")) == [(1.0, early, False), (2.0, late, True)]
     assert compute() == [(1.0, early, False), (2.0, late, False)]  # the date no longer gives a value
+
+
+def test_kept_payloads_change_only_where_files_are_new(spark, tmp_path):
+    def land(*files):
+        spark.createDataFrame(list(files), FILE_SCHEMA).write.mode("overwrite").parquet(f"{tmp_path}/in/report_files.parquet")
+        return {r.filename: r.n_bytes for r in jobs.bronze_sink(spark, f"{tmp_path}/in", store_dir=kept).collect()}
+
+    kept = str(tmp_path / "kept")
+    one, two = report_file(1, "posoco", "2024-01-01", "abc", "a"), report_file(2, "posoco", "2024-02-01", "de", "b")
+    newer = report_file(3, "posoco", "2024-02-01", "defgh", "b", ts("2024-02-05"))
+    log = Warehouse(spark, kept).bronze.log
+    assert land(one, two) == {"a": 3, "b": 2} and log().count() == 2
+    assert land(one, two) == {"a": 3, "b": 2} and log().count() == 2
+    assert land(one, newer, two) == {"a": 3, "b": 5} and log().count() == 3  # February only
+    assert land(two) == {"a": 3, "b": 5} and log().count() == 3
+    read = jobs.bronze_scan(spark, f"{tmp_path}/in", "posoco", "2024-02-01", "2024-02-29", store_dir=kept).collect()
+    assert [(r.filename, r.n_bytes) for r in read] == [("b", 5)]
+    assert jobs.bronze_scan(spark, f"{tmp_path}/in", "gst", store_dir=kept).count() == 0
