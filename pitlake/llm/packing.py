@@ -33,6 +33,8 @@ VOCABULARY = "byte_bpe_50k"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Merging takes tiktoken time that grows with the square of a word's length.
 LONG_WORD = re.compile(r"\S{1000}|\s{1000}")
+#: The vocabulary's special token, which is one id wherever a text holds its name.
+SPECIAL = "<|endoftext|>"
 
 
 @lru_cache(maxsize=1)
@@ -49,15 +51,13 @@ def _steady(folder: str):
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_file(os.path.join(folder, f"{VOCABULARY}.json"))
-    tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-    return tokenizer
+    return Tokenizer.from_file(os.path.join(folder, f"{VOCABULARY}.json"))
 
 
 def token_ids(text: str, folder: str) -> list[int]:
     """tiktoken and tokenizers give the same ids for this vocabulary; the first is four times as
-    fast, the second holds up on endless words and is only loaded for them."""
-    if LONG_WORD.search(text):
+    fast, the second knows the special token, holds up on endless words and is only loaded for these."""
+    if SPECIAL in text or LONG_WORD.search(text):
         return _steady(folder).encode(text, add_special_tokens=False).ids
     return _fast(folder).encode_ordinary(text)
 

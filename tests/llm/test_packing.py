@@ -16,7 +16,8 @@ pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKEN
 def test_every_id_in_one_piece(docs_of, words):
     from tokenizers import Tokenizer
     tok = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    texts = [None, "", "a", words(3000), words(3000), "x" * 30000, " " * 5000, "é\U0001F600 \n\n 12,5", "y " * 2047]
+    texts = [None, "", "a", words(3000), words(3000), "x" * 30000, " " * 5000, "é\U0001F600 \n\n 12,5", "y " * 2047,
+             "An end <|endoftext|> in the middle"]
     got = packing.pack(docs_of(texts), with_ids=True).collect()
     assert len({r.sequence_id for r in got}) == len(got) and all(r.offset == 0 for r in got)
     for i, text in enumerate(texts):
