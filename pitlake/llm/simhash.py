@@ -106,7 +106,10 @@ def near_links(prints: DataFrame) -> DataFrame:
         same -= (same >> 63) << 64  # as Spark's signed bigint
         postings.append(F.struct(F.lit(i).cast("tinyint").alias("positions"),
                                  F.col("fp").bitwiseAND(F.lit(same)).alias("bytes")))
-    return (prints.select("fp", F.explode(F.array(*postings)).alias("key"))
+    # Fingerprints are few bytes, so the adaptive planner would leave them, and the work of posting each 28
+    # times, to one or two tasks; a stated number of partitions it keeps.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (prints.repartition(tasks, "fp").select("fp", F.explode(F.array(*postings)).alias("key"))
             .groupBy("key").agg(F.collect_list("fp").alias("members")).where(F.size("members") > 1)
             .select("members").mapInArrow(_links, "a bigint, b bigint").distinct())
 
@@ -116,9 +119,10 @@ def near_groups(prints: DataFrame) -> DataFrame:
     doc_id reachable (null if none of its documents has an id)."""
     first = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
     roots = connect(near_links(first.select("fp")))
-    grouped = (first.join(roots.select(F.col("node").alias("fp"), "root"), "fp", "left")
-               .withColumn("root", F.coalesce("root", "fp")))
-    smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    grouped = store.write_table(first.join(roots.select(F.col("node").alias("fp"), "root"), "fp", "left")
+                                .withColumn("root", F.coalesce("root", "fp")), "simhash_roots")
+    # Written before the join, so that a group of very many fingerprints can be split over several tasks.
+    smallest = store.write_table(grouped.groupBy("root").agg(F.min("first_id").alias("component_id")), "simhash_groups")
     return grouped.join(smallest, "root").select("fp", "component_id", "first_id", "root")
 
 

@@ -256,6 +256,17 @@ def _remove(text: pa.Array, at: pa.Array, starts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], RESULT.names)
 
 
+def repeated_anchors(anchors: DataFrame) -> DataFrame:
+    """The rows of ``anchors`` whose anchor (gram) is found more than once, with ``same``: whether its
+    surroundings are the same everywhere.
+
+    The list of such anchors is written before the join: only if both sides come straight from a shuffle can
+    the adaptive planner split a very common anchor over several tasks."""
+    often = (anchors.groupBy("gram").agg(F.count("*").alias("n"), F.min("around").alias("a"), F.max("around").alias("b"))
+             .where("n > 1").select("gram", (F.col("a") == F.col("b")).alias("same")))
+    return anchors.join(store.write_table(often, "common_anchors"), "gram")
+
+
 def remove_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """``doc``, all columns of ``docs`` (doc_id, text and any others), and ``r``: n_bytes,
     n_removed, n_spans (maximal removed runs), kept_sha256 and kept. ``kept`` is the remaining text;
@@ -263,11 +274,9 @@ def remove_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     text = F.coalesce(F.col("doc.text"), F.lit("")).cast("binary")
     rows = for_texts(docs).select(F.struct("*").alias("doc")).select("doc", F.xxhash64(text).alias("key"), text.alias("text"))
     anchors = rows.select("key", "text").mapInArrow(_list_anchors, "gram bigint, around bigint, key bigint, at bigint")
-    often = (anchors.groupBy("gram").agg(F.count("*").alias("n"), F.min("around").alias("a"), F.max("around").alias("b"))
-             .where("n > 1").select("gram", (F.col("a") == F.col("b")).alias("same")))
     # Written between join and grouping: grouping on the join's partitions would tie each anchor,
     # however common, to one task.
-    repeated = store.write_table(anchors.join(often, "gram"), "repeated_anchors")
+    repeated = store.write_table(repeated_anchors(anchors), "repeated_anchors")
     shared = store.write_table(
         repeated.groupBy("gram", "around", "key", "at", "same").agg(F.count("*").alias("n")), "distinct_anchors")
     unlike = shared.where("not same")
