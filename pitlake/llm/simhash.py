@@ -109,7 +109,7 @@ def near_links(prints: DataFrame) -> DataFrame:
     # Fingerprints are few bytes, so the adaptive planner would leave them, and the work of posting each 28
     # times, to one or two tasks; a stated number of partitions it keeps.
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (prints.repartition(tasks, "fp").select("fp", F.explode(F.array(*postings)).alias("key"))
+    return (prints.repartition(tasks).select("fp", F.explode(F.array(*postings)).alias("key"))
             .groupBy("key").agg(F.collect_list("fp").alias("members")).where(F.size("members") > 1)
             .select("members").mapInArrow(_links, "a bigint, b bigint").distinct())
 
