@@ -25,6 +25,7 @@ from pitlake.operators import timeseries as ts
 from pitlake.operators import upsert
 from pitlake.plans import backtest as bt
 from pitlake.plans import features as feat
+from pitlake.plans import holdings
 from pitlake.plans import premia as prem
 from pitlake.plans import reports
 from pitlake.plans import research
@@ -340,6 +341,12 @@ def all_factor_scorecards(spark, tables_dir, start=BACKTEST_START, end=BACKTEST_
     return bt.backtest_scorecard(all_factor_backtests(spark, tables_dir, start, end, store_dir))
 
 
+def daily_portfolio_value(spark, tables_dir, start=BACKTEST_START, end=BACKTEST_END, store_dir=None) -> DataFrame:
+    """Value and drawdown of every factor's long/short portfolio, day by day, after trading costs and borrow fees."""
+    return holdings.daily_values(_features(spark, tables_dir, store_dir), _closes(spark, tables_dir),
+                                 current_listings(spark, tables_dir), start, end)
+
+
 def compound_growth(spark, tables_dir, factor=BACKTEST_FACTOR, start=BACKTEST_START, end=BACKTEST_END,
                     store_dir=None) -> DataFrame:
     return bt.compound_growth(_periods(spark, tables_dir, factor, start, end, store_dir)).drop("factor")
@@ -372,6 +379,12 @@ def ic_summary(spark, tables_dir, start="2023-01-01", end="2024-11-01") -> DataF
     return xs.ic_summary(information_coefficient(spark, tables_dir, start, end), ["feature_name"])
 
 
+def factor_decay(spark, tables_dir, start="2023-01-01", end="2024-11-01", store_dir=None) -> DataFrame:
+    """How fast each factor's predictive power fades over the twelve months after its value was known."""
+    return research.factor_decay(_features(spark, tables_dir, store_dir), _closes(spark, tables_dir),
+                                 current_listings(spark, tables_dir), start, end)
+
+
 def pit_blend_ic(spark, tables_dir, start="2023-02-01", end="2024-11-01", store_dir=None) -> DataFrame:
     return research.pit_blend_ic(_features(spark, tables_dir, store_dir), _closes(spark, tables_dir),
                                  current_listings(spark, tables_dir), start, end)

@@ -36,6 +36,22 @@ def information_coefficient(features: DataFrame, closes: DataFrame, universe: Da
     return spearman(pairs, ["feature_name", "rebalance_date"], "value", "fwd_ret")
 
 
+def factor_decay(features: DataFrame, closes: DataFrame, universe: DataFrame, start, end,
+                 months: int = 12) -> DataFrame:
+    """``feature_name, horizon, mean_ic, t_stat, n_periods``: how well each feature's as-of value ranks the
+    returns of the first, second, ... month after it.
+
+    Each return meets the values known up to ``months`` - 1 months before its month began. Returns have one
+    row per company and month, so repeating them per horizon stays small beside the features."""
+    sig = signal_asof_join(features, start, end).join(universe.select("ticker"), "ticker", "left_semi")
+    fwd = monthly_forward_returns(closes, universe, start, end).where("fwd_ret is not null")
+    ahead = fwd.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(months)))).withColumn(
+        "rebalance_date", F.add_months("rebalance_date", 1 - F.col("horizon")))
+    ic = spearman(sig.join(ahead, ["rebalance_date", "ticker"]), ["feature_name", "horizon", "rebalance_date"],
+                  "value", "fwd_ret")
+    return ic_summary(ic, ["feature_name", "horizon"]).drop("ic_ir")
+
+
 def pit_blend_ic(features: DataFrame, closes: DataFrame, universe: DataFrame, start, end,
                  factors: Sequence[str] = HEADLINE_FACTORS) -> DataFrame:
     """IC of a point-in-time-safe equal-weight blend: z per factor across the companies that
