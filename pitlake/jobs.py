@@ -30,6 +30,7 @@ from pitlake.plans import premia as prem
 from pitlake.plans import reports
 from pitlake.plans import research
 from pitlake.sources import waybills
+from pitlake.sources import label_gaps as gaps
 from pitlake.sources import listings as lst
 from pitlake.sources import prices as px
 from pitlake.sources import reports as rep
@@ -518,6 +519,12 @@ def csv_quarantine(spark, tables_dir) -> DataFrame:
         "file_id", "uri", "source", "period_date", "reason")
 
 
+def label_gaps(spark, tables_dir) -> DataFrame:
+    """Labels of the newest reports that no alias maps, with the volume lost and the closest known alias."""
+    kept = store.write_table(rep.bronze_table(_files(spark, tables_dir)), "bronze", partition_by=["source"])
+    return gaps.label_gaps(kept, _cells(spark, tables_dir), _aliases(spark, tables_dir))
+
+
 def power_csv_quarantine(spark, tables_dir) -> DataFrame:
     _, quarantined = csvr.power_csv_ingest(_files(spark, tables_dir), _aliases(spark, tables_dir))
     return quarantined

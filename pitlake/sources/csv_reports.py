@@ -71,6 +71,23 @@ def _quarantine_invalid(decoded: DataFrame) -> DataFrame:
     return decoded.where(~F.col("_valid")).select("file_id", "uri", F.lit("invalid_utf8").alias("reason"))
 
 
+def labelled_records(files: DataFrame, source: str) -> tuple[DataFrame, DataFrame]:
+    """(decoded files, their records with ``label`` as it is compared to aliases).
+
+    Power labels keep their case; records also get ``observation_date``, null unless it is a valid
+    yyyy-MM-dd. E-way labels fall back to the hsn column when the commodity cell is empty."""
+    decoded = decoded_files(files, source)
+    rows = csv_rows(decoded)
+    if FEEDS[source].daily:
+        date_txt = cell("date")
+        return decoded, rows.withColumn("label", strip_space(cell("state"))).withColumn(
+            "observation_date", F.when(date_txt.rlike(ISO_DATE), F.try_to_date(date_txt, "yyyy-MM-dd")))
+    label = commodity = cell("commodity")
+    if source == "gst":
+        label = F.when(commodity.isNull() | (commodity == ""), cell("hsn")).otherwise(commodity)
+    return decoded, rows.withColumn("label", clean_label(label))
+
+
 def power_csv_flagged(files: DataFrame, aliases: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(metric rows of every matched record, files quarantined before parsing).
 
@@ -80,13 +97,8 @@ def power_csv_flagged(files: DataFrame, aliases: DataFrame) -> tuple[DataFrame,
     Metric cells that are not numbers stay as null values, so a quarantined file is visible
     even when none of its cells parse."""
     feed = FEEDS["posoco"]
-    decoded = decoded_files(files, feed.source)
-    rows = csv_rows(decoded)
-    state_cell = strip_space(cell("state"))
-    date_txt = cell("date")
-    rows = rows.withColumn("_label", state_cell).withColumn(
-        "observation_date", F.when(date_txt.rlike(ISO_DATE), F.try_to_date(date_txt, "yyyy-MM-dd")))
-    kept = rows.join(exact_targets(aliases, feed.source).withColumnRenamed("alias", "_label"), "_label")
+    decoded, rows = labelled_records(files, feed.source)
+    kept = rows.join(exact_targets(aliases, feed.source).withColumnRenamed("alias", "label"), "label")
     kept = kept.withColumnRenamed("target", "state").withColumn(
         "_bad", F.max(F.col("observation_date").isNull()).over(Window.partitionBy("file_id")))
     out = _metric_rows(kept, feed, strip_rupee=False)
@@ -109,18 +121,10 @@ def power_csv_ingest(files: DataFrame, aliases: DataFrame) -> tuple[DataFrame, D
 def monthly_csv_ingest(files: DataFrame, aliases: DataFrame, source: str) -> tuple[DataFrame, DataFrame]:
     """(per-file sector sums, quarantined files) of monthly e-way or freight CSV payloads.
 
-    Labels match the longest contained alias. E-way labels fall back to the hsn column when
-    the commodity cell is empty; every target of a freight alias receives the full value.
+    Labels match the longest contained alias; every target of a freight alias receives the full value.
     """
     feed = FEEDS[source]
-    decoded = decoded_files(files, source)
-    rows = csv_rows(decoded)
-    commodity = cell("commodity")
-    if source == "gst":
-        label = F.when(commodity.isNull() | (commodity == ""), cell("hsn")).otherwise(commodity)
-    else:
-        label = commodity
-    rows = rows.withColumn("label", clean_label(label))
+    decoded, rows = labelled_records(files, source)
     targets = longest_alias_targets(rows, aliases, source)
     matched = rows.join(targets, "label")
     sector = F.get(F.col("targets"), 0) if source == "gst" else F.explode("targets")

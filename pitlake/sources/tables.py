@@ -57,62 +57,64 @@ def _tables(cell_rows: DataFrame, landings: DataFrame) -> DataFrame:
     return rows.join(landings, "uri")
 
 
-def power_table_ingest(cell_rows: DataFrame, files: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Power tables: row 0 is the header; needs a state column, a metric column and 2+ rows.
-    Observations are dated by the file's period."""
-    feed = FEEDS["posoco"]
-    t = _tables(cell_rows, table_landings(files, feed.source, ("pdf",)))
-    w = Window.partitionBy("uri", "table_no")
-    header = F.transform(F.first(F.when(F.col("row_no") == 0, F.col("cells")), ignorenulls=True).over(w),
-                         lambda h: F.lower(F.trim(h)))
-    t = t.withColumn("_header", header).withColumn("_n", F.count(F.lit(1)).over(w))
-    i_state = column_index(F.col("_header"), feed.label_keywords)
-    idx = [column_index(F.col("_header"), kws) for kws in feed.metric_keywords]
-    t = t.select("*", i_state.alias("_is"), *[c.alias(f"_i{k}") for k, c in enumerate(idx)])
-    usable = (F.col("_is") > 0) & ((F.col("_i0") > 0) | (F.col("_i1") > 0)) & (F.col("_n") >= 2)
-    data = t.where(usable & (F.col("row_no") > 0))
-    data = data.withColumn("_label", collapse_space(F.get(F.col("cells"), F.col("_is") - 1)))
-    data = data.join(exact_targets(aliases, feed.source).withColumnRenamed("alias", "_label"), "_label") \
-               .withColumnRenamed("target", "state")
-    metrics = F.array(*[F.struct(F.lit(m).alias("metric"), F.lit(u).alias("unit"),
-                                 F.when(F.col(f"_i{k}") > 0, parse_number(F.get(F.col("cells"), F.col(f"_i{k}") - 1)))
-                                 .alias("value"))
-                        for k, (m, u) in enumerate(feed.metrics)])
-    out = data.withColumn("_m", F.explode(metrics)).select("*", "_m.*").where(F.col("value").isNotNull())
-    return out.select("uri", "table_no", "row_no", "state", "metric", "value", "unit",
-                      F.col("period_date").alias("observation_date"), "published_date", "file_id", "fetched_at")
+def metric_cells(feed: Feed) -> list[Column]:
+    """The number under each metric's column of a :func:`labelled_rows` row, null without such a column."""
+    return [F.when(F.col(f"_i{k}") > 0, parse_number(F.get(F.col("cells"), F.col(f"_i{k}") - 1), feed.strip_rupee))
+            for k in range(len(feed.metrics))]
 
 
-def monthly_table_ingest(cell_rows: DataFrame, files: DataFrame, aliases: DataFrame, source: str) -> DataFrame:
-    """E-way or freight tables to per-file sector sums.
+def _metric_rows(data: DataFrame, feed: Feed) -> DataFrame:
+    metrics = F.array(*[F.struct(F.lit(m).alias("metric"), F.lit(u).alias("unit"), value.alias("value"))
+                        for (m, u), value in zip(feed.metrics, metric_cells(feed))])
+    return data.withColumn("_m", F.explode(metrics)).select("*", "_m.*").where(F.col("value").isNotNull())
+
 
-    PDF tables use row 0 as the header; workbook sheets use the first row with a header
-    keyword, dropping rows above it, and give nothing without one.
-    """
-    feed: Feed = FEEDS[source]
-    t = _tables(cell_rows, table_landings(files, source, ("pdf", "xlsx")))
+def labelled_rows(cell_rows: DataFrame, files: DataFrame, source: str) -> DataFrame:
+    """Data rows of a feed's usable tables with ``label`` as it is compared to aliases.
+
+    Power tables: row 0 is the header; needs a state column, a metric column and 2+ rows. Monthly PDF tables
+    use row 0 as the header; workbook sheets use the first row with a header keyword, dropping rows above it,
+    and give nothing without one."""
+    feed = FEEDS[source]
     w = Window.partitionBy("uri", "table_no")
-    kw_hit = F.exists("cells", lambda c: _contains_any(F.lower(c), feed.sheet_header_keywords))
-    first_kw = F.min(F.when(kw_hit, F.col("row_no"))).over(w)
-    t = t.withColumn("_hrow", F.when(F.col("format") == "pdf", F.lit(0)).otherwise(first_kw))
-    t = t.where(F.col("_hrow").isNotNull())
+    if feed.daily:
+        t = _tables(cell_rows, table_landings(files, source, ("pdf",))).withColumn("_hrow", F.lit(0))
+    else:
+        t = _tables(cell_rows, table_landings(files, source, ("pdf", "xlsx")))
+        kw_hit = F.exists("cells", lambda c: _contains_any(F.lower(c), feed.sheet_header_keywords))
+        first_kw = F.min(F.when(kw_hit, F.col("row_no"))).over(w)
+        t = t.withColumn("_hrow", F.when(F.col("format") == "pdf", F.lit(0)).otherwise(first_kw))
+        t = t.where(F.col("_hrow").isNotNull())
     header = F.first(F.when(F.col("row_no") == F.col("_hrow"), F.col("cells")), ignorenulls=True).over(w)
-    t = t.withColumn("_header", F.transform(header, lambda h: F.lower(h)))
+    t = t.withColumn("_header", F.transform(header, lambda h: F.lower(F.trim(h) if feed.daily else h)))
+    t = t.withColumn("_n", F.count(F.lit(1)).over(w))
     t = t.select("*", column_index(F.col("_header"), feed.label_keywords).alias("_il"),
                  *[column_index(F.col("_header"), kws).alias(f"_i{k}") for k, kws in enumerate(feed.metric_keywords)])
     usable = (F.col("_il") > 0) & ((F.col("_i0") > 0) | (F.col("_i1") > 0))
-    data = t.where(usable & (F.col("row_no") > F.col("_hrow")) & (F.size("cells") >= F.col("_il")))
-    data = data.withColumn("label", clean_label(F.get(F.col("cells"), F.col("_il") - 1)))
-    targets = longest_alias_targets(data, aliases, source)
-    matched = data.join(targets, "label")
+    data = t.where(usable & (F.col("row_no") > F.col("_hrow")))
+    label = F.get(F.col("cells"), F.col("_il") - 1)
+    if feed.daily:
+        return data.where("_n >= 2").withColumn("label", collapse_space(label))
+    return data.where(F.size("cells") >= F.col("_il")).withColumn("label", clean_label(label))
+
+
+def power_table_ingest(cell_rows: DataFrame, files: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Power tables to observations, dated by the file's period."""
+    feed = FEEDS["posoco"]
+    data = labelled_rows(cell_rows, files, feed.source)
+    data = data.join(exact_targets(aliases, feed.source).withColumnRenamed("alias", "label"), "label") \
+               .withColumnRenamed("target", "state")
+    return _metric_rows(data, feed).select(
+        "uri", "table_no", "row_no", "state", "metric", "value", "unit", F.col("period_date").alias("observation_date"),
+        "published_date", "file_id", "fetched_at")
+
+
+def monthly_table_ingest(cell_rows: DataFrame, files: DataFrame, aliases: DataFrame, source: str) -> DataFrame:
+    """E-way or freight tables to per-file sector sums."""
+    data = labelled_rows(cell_rows, files, source)
+    matched = data.join(longest_alias_targets(data, aliases, source), "label")
     sector = F.get(F.col("targets"), 0) if source == "gst" else F.explode("targets")
-    matched = matched.withColumn("industry", sector)
-    metrics = F.array(*[F.struct(F.lit(m).alias("metric"), F.lit(u).alias("unit"),
-                                 F.when(F.col(f"_i{k}") > 0,
-                                        parse_number(F.get(F.col("cells"), F.col(f"_i{k}") - 1), feed.strip_rupee))
-                                 .alias("value"))
-                        for k, (m, u) in enumerate(feed.metrics)])
-    vals = matched.withColumn("_m", F.explode(metrics)).select("*", "_m.*").where(F.col("value").isNotNull())
+    vals = _metric_rows(matched.withColumn("industry", sector), FEEDS[source])
     out = vals.groupBy("uri", "industry", "metric", "unit", "period_date", "published_date", "file_id",
                        "fetched_at").agg(F.sum("value").alias("value"))
     return out.select("uri", "industry", "metric", "value", "unit", F.last_day("period_date").alias("observation_date"),
