@@ -85,30 +85,31 @@ def incremental_features(spark: SparkSession, landing_dir: str, obs_schema: Stru
                          root: str, checkpoint: str, start, end, files_per_batch: int = 1) -> StateTable:
     """Streams observation writes into silver and refreshes every affected feature date.
 
-    After each batch the recipes are rerun over the affected span of each source (with their
-    look-back, reading only the silver partitions it covers), and the rows of affected dates are
-    merged as new vintages, so what was published before can still be read. Returns the feature
-    table of the warehouse at ``root``; its log holds per-batch input and feature row counts."""
+    After each batch, the dates that depend on an observation whose value or publication it changed are
+    computed again (with their look-back, reading only the silver partitions it covers) and merged as new
+    vintages, so what was published before can still be read. A batch that repeats what is known computes
+    nothing. Features are written before the silver they came from is recorded: a batch that dies between
+    finds the same changes when it runs again, and rows that come out equal keep their dates. Returns the
+    feature table of the warehouse at ``root``; its log and silver's hold the row counts of each batch."""
     house = Warehouse(spark, root)
     obs = spark.readStream.schema(obs_schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        writes, n_in = observation_writes(batch), batch.count()
-        house.add_silver(writes, batch_id, n_in)
-        affected = store.write_table(affected_dates(writes, start, end), "affected_dates")
+        n_in, draft = batch.count(), house.draft_silver(observation_writes(batch), batch_id)
+        if draft is None:
+            return
+        affected = store.write_table(affected_dates(house.changed_silver(draft), start, end), "affected_dates")
         spans = affected.groupBy("source").agg(F.min("feature_date").alias("lo"), F.max("feature_date").alias("hi"))
         fresh = None
         for row in spans.collect():  # at most one row per feed
             lo = row["lo"] - dt.timedelta(days=LOOKBACK_DAYS)
-            silver = house.silver.latest(part_keys(row["source"], lo, row["hi"]))
-            if silver is None:
-                continue
+            silver = house.silver.latest(part_keys(row["source"], lo, row["hi"]), draft)
             part = feat.run_recipe(silver.drop(PART), universe, row["source"], row["lo"], row["hi"], dt.date.today())
             fresh = part if fresh is None else fresh.unionByName(part)
-        if fresh is None:
-            return
-        fresh = store.write_table(fresh.join(affected, ["source", "feature_date"], "left_semi"), "fresh_features")
-        house.add_features(fresh, affected, batch_id, n_in, fresh.count())
+        if fresh is not None:
+            fresh = store.write_table(fresh.join(affected, ["source", "feature_date"], "left_semi"), "fresh_features")
+            house.add_features(fresh, affected, batch_id, n_in, fresh.count(), keep_equal=True)
+        house.silver.record(draft, batch_id, n_in)
 
     _run(obs, handle, checkpoint)
     return house.features

@@ -17,6 +17,7 @@ import json
 import uuid
 from collections import defaultdict
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,6 +47,14 @@ def part_keys(source: str, start: dt.date, end: dt.date) -> list[str]:
     return out
 
 
+class Draft(NamedTuple):
+    """New versions of some partitions, written but not yet recorded: only who holds the draft reads them."""
+
+    path: str
+    schema: str
+    parts: list[str]
+
+
 class StateTable:
     """A table that outlives its session, versioned per partition: batch folders partitioned by ``_part``, and a
     ``_log`` naming, for every partition a batch rewrote, the folder that holds it. One job may
@@ -67,9 +76,11 @@ class StateTable:
             return {}
         return {r["part"]: (r["v"]["path"], r["v"]["schema"]) for r in rows}
 
-    def latest(self, parts: list[str] | None = None) -> DataFrame | None:
-        """The newest version of every partition, or of ``parts`` only."""
+    def latest(self, parts: list[str] | None = None, draft: Draft | None = None) -> DataFrame | None:
+        """The newest version of every partition, or of ``parts`` only; a ``draft`` counts as newer still."""
         current = self._current()
+        if draft is not None:
+            current |= dict.fromkeys(draft.parts, (draft.path, draft.schema))
         if parts is not None:
             current = {p: current[p] for p in parts if p in current}
         by_path = defaultdict(list)
@@ -82,30 +93,46 @@ class StateTable:
             out = df if out is None else out.unionByName(df)
         return out
 
-    def commit(self, df: DataFrame, touched: list[str], batch_id: int, input_rows: int | None = None,
-               feature_rows: int | None = None) -> None:
-        """Writes the rows of the ``touched`` partitions (all of them; a touched partition
-        without rows becomes empty) and records the new versions."""
-        if not touched:
-            return
+    def write(self, df: DataFrame, touched: list[str], batch_id: int) -> Draft:
+        """Writes the rows of the ``touched`` partitions (all of them; a touched partition without rows
+        becomes empty)."""
         path = f"{self.root}/v-{batch_id:08d}-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").partitionBy(PART).parquet(path)
-        schema = df.schema.json()
-        state_rows = self.spark.read.schema(df.schema).option("basePath", path).parquet(path).count()
+        return Draft(path, df.schema.json(), touched)
+
+    def record(self, draft: Draft, batch_id: int, input_rows: int | None = None,
+               feature_rows: int | None = None) -> None:
+        """Makes the versions of ``draft`` the newest for every reader."""
+        schema = StructType.fromJson(json.loads(draft.schema))
+        state_rows = self.spark.read.schema(schema).option("basePath", draft.path).parquet(draft.path).count()
         now = dt.datetime.now(dt.timezone.utc)
-        entries = [(batch_id, p, path, now, input_rows, state_rows, feature_rows, schema) for p in touched]
+        entries = [(batch_id, p, draft.path, now, input_rows, state_rows, feature_rows, draft.schema)
+                   for p in draft.parts]
         self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
 
+    def commit(self, df: DataFrame, touched: list[str], batch_id: int, input_rows: int | None = None,
+               feature_rows: int | None = None) -> None:
+        if touched:
+            self.record(self.write(df, touched, batch_id), batch_id, input_rows, feature_rows)
 
-    def merge(self, rows: DataFrame, part: Column, merge: Callable[[DataFrame], DataFrame], batch_id: int = 0,
-              input_rows: int | None = None) -> None:
-        """Merges ``rows`` into the partitions they touch. ``part`` gives a row's partition from its
-        key; ``merge`` takes stored and new rows together to one row per key."""
+    def draft(self, rows: DataFrame, part: Column, merge: Callable[[DataFrame], DataFrame],
+              batch_id: int = 0) -> Draft | None:
+        """``rows`` merged with the partitions they touch, not yet recorded; None without rows. ``part`` gives
+        a row's partition from its key; ``merge`` takes stored and new rows together to one row per key."""
         touched = distinct_parts(rows, part)
+        if not touched:
+            return None
         stored = self.latest(touched)
         if stored is not None:
             rows = stored.drop(PART).unionByName(rows, allowMissingColumns=True)
-        self.commit(merge(rows).withColumn(PART, part), touched, batch_id, input_rows)
+        return self.write(merge(rows).withColumn(PART, part), touched, batch_id)
+
+    def merge(self, rows: DataFrame, part: Column, merge: Callable[[DataFrame], DataFrame], batch_id: int = 0,
+              input_rows: int | None = None) -> None:
+        """Merges ``rows`` into the partitions they touch, as in :meth:`draft`, for every reader."""
+        draft = self.draft(rows, part, merge, batch_id)
+        if draft is not None:
+            self.record(draft, batch_id, input_rows)
 
 
 def distinct_parts(df: DataFrame, part: Column) -> list[str]:
@@ -117,15 +144,28 @@ def month_key(date: str) -> Column:
     return F.coalesce(F.date_format(date, "yyyy-MM"), F.lit(""))
 
 
+VINTAGE_KEYS = ["ticker", "feature_date", "feature_name", "published_date"]
+
+
 def merge_vintages(rows: DataFrame) -> DataFrame:
     """Feature vintages merged like :func:`pitlake.operators.upsert.feature_upsert`. ``current`` marks
     what the last computation of a date gave; earlier publications stay for point-in-time reads."""
     return upsert.merge_writes(
-        rows, keys=["ticker", "feature_date", "feature_name", "published_date"],
+        rows, keys=VINTAGE_KEYS,
         latest=["value", "as_of_date", "ingested_at", "current"], first=["source", "source_version"],
         order=["ingested_at", "value", "as_of_date", "current"])
 
 
+def _as_first_written(rows: DataFrame, current: DataFrame) -> DataFrame:
+    """``rows``, where those that repeat a current row are that row. Sums taken in another order may
+    differ in their last digits and still count as equal."""
+    kept = ["value", "as_of_date", "ingested_at"]
+    both = rows.join(current.select(*VINTAGE_KEYS, F.struct(*kept).alias("_known")), VINTAGE_KEYS, "left")
+    same = F.abs(F.col("_known.value") - F.col("value")) <= 1e-12 * F.greatest(F.abs("value"), F.lit(1.0))
+    return both.select(*[F.when(same, F.col(f"_known.{c}")).otherwise(F.col(c)).alias(c) if c in kept else c
+                         for c in rows.columns])
+
+
 class Warehouse:
     """The shared tables under ``root``."""
 
@@ -152,16 +192,29 @@ class Warehouse:
         """Merges observation writes in the shape of :data:`pitlake.operators.upsert.SILVER_WRITE`."""
         self.silver.merge(writes, self.silver_part, upsert.merge_silver, batch_id, input_rows)
 
+    def draft_silver(self, writes: DataFrame, batch_id: int = 0) -> Draft | None:
+        """What :meth:`add_silver` would record."""
+        return self.silver.draft(writes, self.silver_part, upsert.merge_silver, batch_id)
+
+    def changed_silver(self, draft: Draft) -> DataFrame:
+        """Observations whose value or publication a draft adds or changes."""
+        told = [*upsert.SILVER_KEYS, "value", "published_date"]
+        after, before = self.silver.latest(draft.parts, draft), self.silver.latest(draft.parts)
+        return after.select(told) if before is None else after.select(told).subtract(before.select(told))
+
     def add_features(self, rows: DataFrame, computed: DataFrame, batch_id: int = 0, input_rows: int | None = None,
-                     feature_rows: int | None = None) -> None:
+                     feature_rows: int | None = None, keep_equal: bool = False) -> None:
         """Merges freshly computed feature rows. ``computed`` lists the (source, feature_date) they
-        were computed for: what an earlier run gave there is no longer current."""
+        were computed for: what an earlier run gave there is no longer current. With ``keep_equal``, rows
+        that only repeat what is current keep the dates they were first written with."""
         part = month_key("feature_date")
         now = dt.datetime.now(dt.timezone.utc)
         rows = rows.withColumn("ingested_at", F.lit(now)).withColumn("current", F.lit(True))
         touched = distinct_parts(computed, part)
         stored = self.features.latest(touched)
         if stored is not None:
+            if keep_equal:
+                rows = _as_first_written(rows, stored.where("current"))
             again = computed.select("source", "feature_date").distinct().withColumn("_again", F.lit(True))
             stored = (stored.drop(PART).join(again, ["source", "feature_date"], "left")
                       .withColumn("current", F.col("current") & F.col("_again").isNull()).drop("_again"))

@@ -6,6 +6,8 @@ import datetime as dt
 import tempfile
 from pathlib import Path
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from pitlake.operators.upsert import silver_upsert
@@ -13,7 +15,7 @@ from pitlake.plans import features as feat
 from pitlake.plans import ingest as ing
 from pitlake.sources import reports as rep
 from pitlake.streaming import incremental as inc
-from pitlake.warehouse import current_features
+from pitlake.warehouse import StateTable, current_features
 from tests.builders import CELL_SCHEMA, FILE_SCHEMA, OBS_SCHEMA, D, aliases, listings, report_file, ts
 from tests.test_parsers import POWER_ALIASES
 
@@ -73,7 +75,40 @@ def test_incremental_features_equal_batch_features(spark):
     for src in ("posoco", "gst"):
         want += feat.run_recipe(silver, uni, src, "2023-01-01", "2024-12-31", "2025-01-01").select(*cols).collect()
     assert got == sorted(want)
-    assert table.log().count() >= 2
+    commits = table.log().count()
+    assert commits >= 2
+
+    # The same files again, as from a lost checkpoint and on a later day: nothing is computed or dated anew.
+    before = sorted(table.latest().drop("first_write").collect())
+    inc.incremental_features(spark, f"{root}/landing", df.schema, uni, f"{root}/store", f"{root}/ckpt2", "2023-01-01", "2024-12-31")
+    assert table.log().count() == commits
+    assert sorted(table.latest().drop("first_write").collect()) == before
+
+
+def test_features_survive_a_batch_that_dies_before_its_silver_is_recorded(spark, monkeypatch):
+    obs = [("gst", end, end + dt.timedelta(days=12), {"industry": ind, "metric": "eway_value_cr"}, value + m, "INR_cr",
+            "u", ts(end.isoformat(), 6))
+           for m in range(14) for ind, value in (("Metals", 100.0), ("Cement", 50.0))
+           for end in [dt.date(2023 + (m + 1) // 12, (m + 1) % 12 + 1, 1) - dt.timedelta(days=1)]]
+    df = spark.createDataFrame(obs, OBS_SCHEMA)
+    uni = listings(spark, [("AAA", "A", "Metals", "S"), ("BBB", "B", "Cement", "S")])
+    root = tempfile.mkdtemp(prefix="stream-")
+    land(df, f"{root}/landing", 100)
+    args = (spark, f"{root}/landing", df.schema, uni, f"{root}/store", f"{root}/ckpt", "2023-01-01", "2024-12-31")
+    record = StateTable.record
+
+    def dies(table, *rest, **more):
+        if table.root.endswith("silver"):
+            raise OSError("executor lost")
+        record(table, *rest, **more)
+
+    monkeypatch.setattr(StateTable, "record", dies)
+    with pytest.raises(StreamingQueryException):
+        inc.incremental_features(*args)
+    written = sorted(StateTable(spark, f"{root}/store/features").latest().drop("first_write").collect())
+    monkeypatch.undo()
+    table = inc.incremental_features(*args)
+    assert written and sorted(table.latest().drop("first_write").collect()) == written
 
 
 def test_raw_files_stream_like_their_batch_scan(spark):
