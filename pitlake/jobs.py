@@ -23,12 +23,14 @@ from pitlake.operators import crosssection as xs
 from pitlake.operators import pit
 from pitlake.operators import timeseries as ts
 from pitlake.operators import upsert
+from pitlake.plans import as_known as known
 from pitlake.plans import backtest as bt
 from pitlake.plans import features as feat
 from pitlake.plans import holdings
 from pitlake.plans import premia as prem
 from pitlake.plans import reports
 from pitlake.plans import research
+from pitlake.plans import return_models as models
 from pitlake.sources import waybills
 from pitlake.sources import label_gaps as gaps
 from pitlake.sources import listings as lst
@@ -342,6 +344,16 @@ def all_factor_scorecards(spark, tables_dir, start=BACKTEST_START, end=BACKTEST_
     return bt.backtest_scorecard(all_factor_backtests(spark, tables_dir, start, end, store_dir))
 
 
+def as_known_backtests(spark, tables_dir, start=BACKTEST_START, end=BACKTEST_END) -> DataFrame:
+    """Every built-in factor's backtest on features rebuilt at each rebalance from what had arrived by then. The
+    scorecards are kept as a table."""
+    periods = store.write_table(known.as_known_backtests(
+        _t(spark, tables_dir, "observations"), _t(spark, tables_dir, "listings"), current_listings(spark, tables_dir),
+        _closes(spark, tables_dir), FEATURE_START, start, end), "as_known_periods")
+    store.write_table(bt.backtest_scorecard(periods), "as_known_scorecards")
+    return periods
+
+
 def daily_portfolio_value(spark, tables_dir, start=BACKTEST_START, end=BACKTEST_END, store_dir=None) -> DataFrame:
     """Value and drawdown of every factor's long/short portfolio, day by day, after trading costs and borrow fees."""
     return holdings.daily_values(_features(spark, tables_dir, store_dir), _closes(spark, tables_dir),
@@ -396,6 +408,12 @@ def multifactor_ic(spark, tables_dir, start="2023-06-01", end="2024-12-31", stor
                                    current_listings(spark, tables_dir), start, end)
 
 
+def return_model_cv(spark, tables_dir, start="2023-02-01", end="2024-11-01", store_dir=None) -> DataFrame:
+    """How well a mean, a line and a tree predict each month's returns from the months before it."""
+    return models.compare_return_models(_features(spark, tables_dir, store_dir), _closes(spark, tables_dir),
+                                        current_listings(spark, tables_dir), start, end)
+
+
 def factor_premia(spark, tables_dir, start="2023-02-01", end="2024-11-01", store_dir=None) -> DataFrame:
     """What each headline factor earned a month on average, and how surely."""
     return prem.factor_premia(_features(spark, tables_dir, store_dir), _closes(spark, tables_dir),

@@ -8,8 +8,11 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitlake import store
+
 #: A regressor is redundant if the others explain all but this share of its variance.
 REDUNDANT = 1e-9
+NARROW = 3
 
 
 def least_squares(rows: DataFrame, group: Sequence[str], y: str, xs: Sequence[str], min_rows: int) -> DataFrame:
@@ -20,7 +23,8 @@ def least_squares(rows: DataFrame, group: Sequence[str], y: str, xs: Sequence[st
 
     Each group is one aggregation of means and covariances, whatever its size. The regressors'
     correlations are then taken apart into triangles (Cholesky), whose diagonal tells how much of each
-    regressor the ones before it leave unexplained."""
+    regressor the ones before it leave unexplained. Spark would merge all steps into one expression that
+    doubles with each regressor; beyond NARROW of them each step is written down, one row per group."""
     pairs = list(combinations_with_replacement(range(len(xs)), 2))
     moments = rows.groupBy(*group).agg(
         F.count("*").alias("_n"), F.avg(y).alias("_y"), *[F.avg(x).alias(f"_m{i}") for i, x in enumerate(xs)],
@@ -39,6 +43,10 @@ def least_squares(rows: DataFrame, group: Sequence[str], y: str, xs: Sequence[st
     def low(i: int, until: int) -> list[Column]:
         return [F.col(f"_l{i}_{m}") for m in range(until)]
 
+    def step(df: DataFrame) -> DataFrame:
+        return store.checkpoint(df) if len(xs) > NARROW else df
+
+    out = step(out)
     for j in range(len(xs)):
         out = out.withColumn(f"_d{j}", F.lit(1.0) - product(low(j, j), low(j, j))).where(F.col(f"_d{j}") > REDUNDANT)
         out = out.withColumn(f"_l{j}_{j}", F.sqrt(f"_d{j}"))
@@ -46,14 +54,17 @@ def least_squares(rows: DataFrame, group: Sequence[str], y: str, xs: Sequence[st
             related = F.try_divide(F.col(f"_v{j}_{i}"), F.col(f"_s{i}") * F.col(f"_s{j}"))
             rest = related - product(low(i, j), low(j, j))
             out = out.withColumn(f"_l{i}_{j}", F.try_divide(rest, F.col(f"_l{j}_{j}")))
+        out = step(out)
     for i in range(len(xs)):
         known = product(low(i, i), [F.col(f"_f{m}") for m in range(i)])
         out = out.withColumn(f"_f{i}", F.try_divide(F.try_divide(F.col(f"_c{i}"), F.col(f"_s{i}")) - known,
                                                     F.col(f"_l{i}_{i}")))
+    out = step(out)
     for i in reversed(range(len(xs))):
         later = range(i + 1, len(xs))
         known = product([F.col(f"_l{m}_{i}") for m in later], [F.col(f"_b{m}") for m in later])
         out = out.withColumn(f"_b{i}", F.try_divide(F.col(f"_f{i}") - known, F.col(f"_l{i}_{i}")))
+    out = step(out)
     slopes = [F.try_divide(F.col(f"_b{i}"), F.col(f"_s{i}")) for i in range(len(xs))]
     const = F.col("_y") - product(slopes, [F.col(f"_m{i}") for i in range(len(xs))])
     return out.select(*group, const.alias("const"), *[s.alias(x) for s, x in zip(slopes, xs)])

@@ -79,7 +79,11 @@ def power_features(silver: DataFrame, universe: DataFrame, start, end, run_date)
 
 def monthly_composite_table(silver: DataFrame, source: str, start=None, end=None) -> DataFrame:
     """Panel, yoy, acceleration and composite of one monthly source per industry and month."""
-    rows = ts.silver_slice(silver, source, MONTHLY_METRIC[source], start, end)
+    return with_composite(ts.silver_slice(silver, source, MONTHLY_METRIC[source], start, end))
+
+
+def with_composite(rows: DataFrame) -> DataFrame:
+    """:func:`monthly_composite_table` of silver rows that are already chosen."""
     measures = ts.monthly_measures(ts.monthly_panel(rows))
     comp = ts.monthly_composite(measures).select("source", "industry", "month_end", "composite")
     return measures.join(comp, ["source", "industry", "month_end"], "left")
@@ -90,18 +94,23 @@ def monthly_feature_rows(silver: DataFrame, universe: DataFrame, source: str, st
 
     An industry emits month m only when it has an observation dated at m's month end."""
     table = monthly_composite_table(silver, source, start, end)
-    table = table.where(F.col("published_date").isNotNull()
-                        & F.col("month_end").between(F.lit(as_date(start)), F.lit(as_date(end))))
+    table = table.where(F.col("month_end").between(F.lit(as_date(start)), F.lit(as_date(end))))
+    fan = sector_fanout(monthly_values(table, source), universe)
+    return fan.select("ticker", F.col("month_end").alias("feature_date"), "feature_name", "value",
+                      "published_date")
+
+
+def monthly_values(table: DataFrame, source: str, *more: str) -> DataFrame:
+    """One row per industry, month and feature that has a value and a publication; ``more``: further columns
+    to keep."""
     prefix = MONTHLY_PREFIX[source]
-    long = table.select("industry", "month_end", "published_date", F.explode(F.array(
+    kept = [*more, "industry", "month_end", "published_date"]
+    long = table.where(F.col("published_date").isNotNull()).select(*kept, F.explode(F.array(
         F.struct(F.lit(f"{prefix}_yoy").alias("feature_name"), F.col("yoy").alias("value")),
         F.struct(F.lit(f"{prefix}_mom_accel").alias("feature_name"), F.col("accel").alias("value")),
         F.struct(F.lit(f"{prefix}_composite").alias("feature_name"), F.col("composite").alias("value")),
-    )).alias("_f")).select("industry", "month_end", "published_date", "_f.feature_name", "_f.value")
-    long = long.where(F.col("value").isNotNull())
-    fan = sector_fanout(long, universe)
-    return fan.select("ticker", F.col("month_end").alias("feature_date"), "feature_name", "value",
-                      "published_date")
+    )).alias("_f")).select(*kept, "_f.feature_name", "_f.value")
+    return long.where(F.col("value").isNotNull())
 
 
 def monthly_features(silver: DataFrame, universe: DataFrame, source: str, start, end, run_date) -> DataFrame:
