@@ -34,16 +34,14 @@ RESULT = ("test_month date, n_train bigint, n_test bigint, rmse_mean double, rms
           "ic_linear double, ic_trees double")
 
 
-def standings_and_returns(features: DataFrame, closes: DataFrame, universe: DataFrame, start,
-                          end) -> tuple[DataFrame, list[str]]:
-    """``month, ticker, y`` and one input per feature name in the store, with the inputs' names."""
-    names = sorted(r[0] for r in features.select("feature_name").distinct().collect() if r[0] is not None)
-    inputs = [f"x{i}" for i in range(len(names))]  # a feature's own name may be no plain column name
+def standings_and_returns(features: DataFrame, closes: DataFrame, universe: DataFrame, start, end, names: list[str],
+                          inputs: list[str]) -> DataFrame:
+    """``month, ticker, y`` and the standing in each of ``names``, in a column named by ``inputs``."""
     scores = standings(features, universe, start, end, names).toDF("rebalance_date", "ticker", *inputs)
     returns = monthly_forward_returns(closes, universe, start, end).where("fwd_ret is not null")
     pairs = scores.join(returns, ["rebalance_date", "ticker"]).select(
         F.col("rebalance_date").alias("month"), "ticker", F.col("fwd_ret").alias("y"), *inputs)
-    return store.write_table(pairs, "standings_and_returns"), inputs
+    return store.write_table(pairs, "standings_and_returns")
 
 
 def tree_predictions(pairs: DataFrame, inputs: list[str], months: list) -> DataFrame:
@@ -85,11 +83,16 @@ def _rmse(prediction: str) -> Column:
 def compare_return_models(features: DataFrame, closes: DataFrame, universe: DataFrame, start, end) -> DataFrame:
     """Errors and rank correlations per month that has MIN_MONTHS earlier ones with returns. Least squares gives
     nulls where its coefficients are not unique."""
-    pairs, inputs = standings_and_returns(features, closes, universe, start, end)
+    nothing = features.sparkSession.createDataFrame([], RESULT)
+    names = sorted(r[0] for r in features.select("feature_name").distinct().collect() if r[0] is not None)
+    if not names:
+        return nothing
+    inputs = [f"x{i}" for i in range(len(names))]  # a feature's own name may be no plain column name
+    pairs = standings_and_returns(features, closes, universe, start, end, names, inputs)
     months = sorted(r[0] for r in pairs.select("month").distinct().collect())
     tests = months[MIN_MONTHS:]
     if not tests:
-        return features.sparkSession.createDataFrame([], RESULT)
+        return nothing
 
     later = F.explode(F.filter(F.array(*map(F.lit, tests)), lambda t: t > F.col("month")))
     known = pairs.withColumn("test_month", later)
