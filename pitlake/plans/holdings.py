@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlake import store
@@ -23,27 +23,54 @@ BORROW_RATE = 0.03
 DAYS_PER_YEAR = 365
 
 
-def _holdings(weights: DataFrame, trades: DataFrame, panel: DataFrame, days: DataFrame) -> DataFrame:
-    """``factor, traded, until, ticker, date, weight, worth`` for each of ``days`` from a trade to the next:
-    what a holding bought at ``weight`` is worth then. Without a price at either day it keeps its worth."""
-    held = (weights.where("weight != 0").join(trades, ["factor", "traded"])
-            .withColumn("date", F.explode(F.sequence("traded", "until"))).join(days, "date", "left_semi"))
-    asked = held.select("ticker", "date").distinct()
-    close = store.write_table(price_asof_dates(panel, asked).select("ticker", "date", "close"), "held_closes")
-    bought = close.select("ticker", F.col("date").alias("traded"), F.col("close").alias("paid"))
-    moved = F.coalesce(F.when(F.col("paid") != 0, F.col("close") / F.col("paid")), F.lit(1.0))
-    return (held.join(close, ["ticker", "date"]).join(bought, ["ticker", "traded"])
-            .select("factor", "traded", "until", "ticker", "date", "weight", (F.col("weight") * moved).alias("worth")))
+def _closes_asked(weights: DataFrame, panel: DataFrame, days: DataFrame) -> DataFrame:
+    """``ticker, date, close``: the last close on each of ``days`` of every company that is ever held."""
+    held = weights.where("weight != 0").select("ticker").distinct()
+    asked = held.crossJoin(F.broadcast(days))
+    return store.write_table(price_asof_dates(panel, asked).select("ticker", "date", "close"), "held_closes")
+
+
+def _worth(close: str) -> Column:
+    """What a holding bought at ``weight`` is worth at a price. Without a price at either day it keeps its worth."""
+    return F.col("weight") * F.coalesce(F.when(F.col("paid") != 0, F.col(close) / F.col("paid")), F.lit(1.0))
+
+
+def _holdings(weights: DataFrame, trades: DataFrame, closes: DataFrame) -> DataFrame:
+    """``factor, traded, until, ticker, weight, paid, worth``: every holding with its price when it was bought
+    and its worth at the next trade.
+
+    Tables with a row per company are joined by merging here and below: as files they are so small that
+    the planner would send them whole to every task."""
+    firsts = closes.where(F.dayofmonth("date") == 1)
+    bought = firsts.select("ticker", F.col("date").alias("traded"), F.col("close").alias("paid"))
+    sold = firsts.select("ticker", F.col("date").alias("until"), F.col("close").alias("then"))
+    held = (weights.where("weight != 0").join(F.broadcast(trades), ["factor", "traded"])
+            .join(bought.hint("merge"), ["ticker", "traded"]).join(sold.hint("merge"), ["ticker", "until"]))
+    return held.select("factor", "traded", "until", "ticker", "weight", "paid", _worth("then").alias("worth"))
+
+
+def _daily_gains(held: DataFrame, closes: DataFrame) -> DataFrame:
+    """``factor, traded, date, gain, short``: by how much all holdings of a trade have changed on each day up to the
+    next one, and the worth of the shorts when sold.
+
+    Holdings meet prices by company and month. The day of the next trade counts to the month before it."""
+    within = closes.select("*", F.trunc("date", "MM").alias("month"), F.lit(False).alias("at_end"))
+    at_end = closes.where(F.dayofmonth("date") == 1).select("*", F.add_months("date", -1).alias("month"),
+                                                            F.lit(True).alias("at_end"))
+    months = F.explode(F.sequence("traded", F.add_months("until", -1), F.expr("interval 1 month")))
+    daily = held.withColumn("month", months).join(within.unionByName(at_end).hint("merge"), ["ticker", "month"])
+    return daily.where(F.col("at_end") == (F.col("date") == F.col("until"))).groupBy("factor", "traded", "date").agg(
+        F.sum(_worth("close") - F.col("weight")).alias("gain"),
+        F.sum(F.when(F.col("weight") < 0, -F.col("weight")).otherwise(0.0)).alias("short"))
 
 
 def _values_after_trades(weights: DataFrame, trades: DataFrame, held: DataFrame, growth: DataFrame) -> DataFrame:
     """``factor, traded, start_value``: the portfolio's value once each trade is paid for."""
     before = growth.where("date = until").select("factor", F.col("until").alias("traded"), "growth")
-    sold = held.where("date = until").select("factor", F.col("until").alias("traded"), "ticker",
-                                             F.lit(0.0).alias("weight"), "worth")
+    sold = held.select("factor", F.col("until").alias("traded"), "ticker", F.lit(0.0).alias("weight"), "worth")
     shares = (weights.select("factor", "traded", "ticker", "weight", F.lit(0.0).alias("worth")).unionByName(sold)
               .groupBy("factor", "traded", "ticker").agg(F.sum("weight").alias("weight"), F.sum("worth").alias("worth")))
-    steps = (trades.join(before, ["factor", "traded"], "left").join(shares, ["factor", "traded"])
+    steps = (shares.join(F.broadcast(trades.join(before, ["factor", "traded"], "left")), ["factor", "traded"])
              .withColumn("growth", F.coalesce("growth", F.lit(1.0)))
              .groupBy("factor", "traded", "growth")
              .agg(F.sum(F.abs(F.col("weight") - F.try_divide("worth", "growth"))).alias("change")))
@@ -80,14 +107,12 @@ def daily_values(features: DataFrame, closes: DataFrame, universe: DataFrame, st
     panel = store.write_table(price_panel(closes, universe, first, last), "held_prices")
     priced = panel.select("date").distinct()
     days = priced.union(spark.range(1).select(F.explode(month_firsts(first, last)))).distinct()
-    held = store.write_table(_holdings(weights, trades, panel, days), "holdings")
+    closes_held = _closes_asked(weights, panel, days)
+    held = store.write_table(_holdings(weights, trades, closes_held), "holdings")
 
-    moved = held.groupBy("factor", "traded", "date").agg(
-        F.sum(F.col("worth") - F.col("weight")).alias("gain"),
-        F.sum(F.when(F.col("weight") < 0, -F.col("weight")).otherwise(0.0)).alias("short"))
     fee = F.lit(borrow_rate / DAYS_PER_YEAR) * F.date_diff("date", "traded") * F.coalesce("short", F.lit(0.0))
     growth = (trades.withColumn("date", F.explode(F.sequence("traded", "until"))).join(days, "date", "left_semi")
-              .join(moved, ["factor", "traded", "date"], "left")
+              .join(_daily_gains(held, closes_held), ["factor", "traded", "date"], "left")
               .select("factor", "traded", "until", "date", (1 + F.coalesce("gain", F.lit(0.0)) - fee).alias("growth")))
     growth = store.write_table(growth, "growth_since_trade")
     # On the day of a trade, the value after it counts.

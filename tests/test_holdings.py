@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 
+from pitlake import store
 from pitlake.plans import backtest, holdings, research
 from tests.builders import CLOSE_SCHEMA, FEATURE_SCHEMA, listings, ts
 
@@ -115,3 +116,19 @@ def test_power_of_a_factor_fades(spark):
              for m, n in zip(months[:-3], months[2:-1])]
     assert got[3].mean_ic == pytest.approx(np.mean(third), abs=1e-10)
     assert got[3].t_stat == pytest.approx(np.mean(third) / np.std(third, ddof=1) * len(third) ** 0.5, rel=1e-8)
+
+
+def test_holdings_meet_prices_without_sending_either_to_every_task(spark):
+    """A row per company and day is far larger in memory than its file, by which the planner would judge it."""
+    closes = store.write_table(spark.createDataFrame(
+        [(t, MONTHS[0] + dt.timedelta(days=d), 1.0 + d) for t in TICKERS for d in range(32)],
+        "ticker string, date date, close double"), "closes")
+    weights = spark.createDataFrame([("f", MONTHS[0], t, 0.1) for t in TICKERS],
+                                    "factor string, traded date, ticker string, weight double")
+    trades = spark.createDataFrame([("f", MONTHS[0], MONTHS[1])], "factor string, traded date, until date")
+    held = store.write_table(holdings._holdings(weights, trades, closes), "holdings")
+    gains = holdings._daily_gains(held, closes)
+    assert {r.date: round(r.gain, 9) for r in gains.collect()} == {
+        MONTHS[0] + dt.timedelta(days=d): round(0.9 * d, 9) for d in range(32)}
+    plan = gains._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
