@@ -87,15 +87,16 @@ def silver_upsert(spark, tables_dir) -> DataFrame:
 def feature_upsert(spark, tables_dir) -> DataFrame:
     """The feature vintage store from every feature write, written partitioned by name."""
     return store.write_table(upsert.feature_upsert(_features(spark, tables_dir)), "features",
-                             partition_by=["feature_name"],
-                             sort_within=["feature_date"]).select(*upsert.FEATURE_STORE_COLUMNS)
+                             partition_by=["feature_name"], sort_within=["feature_date"],
+                             dealt=True).select(*upsert.FEATURE_STORE_COLUMNS)
 
 
 def _write_vintages(rows: DataFrame, name: str, run_date: str) -> DataFrame:
     """Computed features merged into vintages as the feature store keeps them, written, and
     returned in the recipe's own columns."""
     stamped = rows.withColumn("ingested_at", F.lit(run_date).cast("timestamp"))
-    return store.write_table(upsert.feature_upsert(stamped), name, sort_within=["feature_date"]).select(*rows.columns)
+    return store.write_table(upsert.feature_upsert(stamped, ["feature_date"]), name, sort_within=["feature_date"],
+                             dealt=True).select(*rows.columns)
 
 
 def _refresh_features(spark, tables_dir, source, start, end, run_date, store_dir) -> DataFrame:

@@ -4,7 +4,8 @@ Each merge is one hash aggregation on the table key. ``max_by`` over a write-ord
 takes the updated columns from the latest write and ``min_by`` takes the kept columns from
 the earliest one, so the result does not depend on input order, exact repeats count once,
 and merging the output again with any input rows changes nothing. Spark combines partial
-aggregates map-side, so replayed writes are folded before the shuffle.
+aggregates map-side, so replayed observations are folded before the shuffle; features and signals,
+which are many and seldom replayed, are shuffled by name and date first.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitlake import store
+
 
 def merge_latest(df: DataFrame, keys: Sequence[str | Column], latest: Sequence[str],
                  first: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
@@ -32,12 +35,17 @@ def merge_latest(df: DataFrame, keys: Sequence[str | Column], latest: Sequence[s
 
 
 def merge_writes(rows: DataFrame, keys: Sequence[str | Column], latest: Sequence[str], first: Sequence[str],
-                 order: Sequence[str]) -> DataFrame:
+                 order: Sequence[str], dealt_by: Sequence[str] = ()) -> DataFrame:
     """One row per key from writes and stored rows alike.
 
     ``order`` columns are among ``latest``. Each merged row also keeps ``first_write``, the order of
     its earliest write, so a stored row can be merged again with any writes, old or new: it speaks
-    for its latest write through its own columns and for its first through ``first_write``."""
+    for its latest write through its own columns and for its first through ``first_write``.
+
+    Where few writes repeat a key, folding them before the shuffle only sorts whole input files in memory.
+    With ``dealt_by``, some of the keys, rows are shuffled by those first and merged after."""
+    if dealt_by:
+        rows = store.deal(rows, *dealt_by)
     wrote = F.struct(*order)
     if "first_write" in rows.columns:
         began = F.coalesce(F.col("first_write"), wrote)
@@ -115,16 +123,18 @@ FEATURE_STORE_COLUMNS = ["ticker", "feature_date", "feature_name", "value", "pub
                          "as_of_date", "source", "source_version", "ingested_at"]
 
 
-def feature_upsert(writes: DataFrame) -> DataFrame:
+def feature_upsert(writes: DataFrame, dealt_by: Sequence[str] = ("feature_name", "feature_date")) -> DataFrame:
     """The feature vintage store: a new published_date adds a vintage; the same key updates
     value, as_of_date and ingested_at and keeps source and source_version of the first write.
-    ``writes`` may hold rows of an earlier result."""
+    ``writes`` may hold rows of an earlier result. Rows equal in ``dealt_by`` come out in one
+    partition."""
     merged = merge_writes(
         writes,
-        keys=["ticker", "feature_date", "feature_name", "published_date"],
+        keys=["feature_name", "feature_date", "ticker", "published_date"],
         latest=["value", "as_of_date", "ingested_at"],
         first=["source", "source_version"],
         order=["ingested_at", "value", "as_of_date"],
+        dealt_by=dealt_by,
     )
     return merged.select(*FEATURE_STORE_COLUMNS, "first_write")
 
@@ -147,10 +157,11 @@ def signal_upsert(writes: DataFrame) -> DataFrame:
     ``writes`` may hold rows of an earlier result."""
     merged = merge_writes(
         writes,
-        keys=["ticker", "signal_date", "signal_name", "published_date"],
+        keys=["signal_name", "signal_date", "ticker", "published_date"],
         latest=["score", "created_at"],
         first=["model_version"],
         order=["created_at", "score"],
+        dealt_by=["signal_name", "signal_date"],
     )
     return merged.select("ticker", "signal_date", "signal_name", "published_date", "score",
                          "model_version", "created_at", "first_write")

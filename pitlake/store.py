@@ -40,21 +40,30 @@ def new_table_path(spark: SparkSession, name: str) -> str:
     return f"{store_root(spark)}/pitlake/{name}/run={uuid.uuid4().hex}"
 
 
+def deal(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` shuffled by ``keys`` to as many tasks as the session shuffles over.
+
+    Left to itself the planner sizes tasks by bytes shuffled. Rows that repeat names, dates or prices compress
+    so well that a few tasks would get them all, and need many times that in memory."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
-                sort_within: list[str] | None = None) -> DataFrame:
+                sort_within: list[str] | None = None, dealt: bool = False) -> DataFrame:
     """Write ``df`` as a Parquet table in a fresh folder and return it read back.
 
     With sort columns, rows are hash-partitioned on the folder and sort columns together, so a
     large folder value (one source can hold most rows) spreads over many tasks without the
     extra sampling pass a range partitioning would run over the whole input plan; each file
-    comes out sorted, so later range filters skip row groups.
+    comes out sorted, so later range filters skip row groups. ``dealt`` says that ``df`` is partitioned
+    so already and only needs sorting.
     """
     spark = df.sparkSession
     path = new_table_path(spark, name)
     out = df
     keys = list(partition_by or []) + list(sort_within or [])
     if sort_within:
-        out = out.repartition(*keys).sortWithinPartitions(*keys)
+        out = (out if dealt else out.repartition(*keys)).sortWithinPartitions(*keys)
     writer = out.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

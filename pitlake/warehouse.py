@@ -144,7 +144,7 @@ def month_key(date: str) -> Column:
     return F.coalesce(F.date_format(date, "yyyy-MM"), F.lit(""))
 
 
-VINTAGE_KEYS = ["ticker", "feature_date", "feature_name", "published_date"]
+VINTAGE_KEYS = ["feature_name", "feature_date", "ticker", "published_date"]
 
 
 def merge_vintages(rows: DataFrame) -> DataFrame:
@@ -153,7 +153,7 @@ def merge_vintages(rows: DataFrame) -> DataFrame:
     return upsert.merge_writes(
         rows, keys=VINTAGE_KEYS,
         latest=["value", "as_of_date", "ingested_at", "current"], first=["source", "source_version"],
-        order=["ingested_at", "value", "as_of_date", "current"])
+        order=["ingested_at", "value", "as_of_date", "current"], dealt_by=["feature_name", "feature_date"])
 
 
 def _as_first_written(rows: DataFrame, current: DataFrame) -> DataFrame:

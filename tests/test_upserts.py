@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from pitlake.operators import upsert
 from tests.builders import D, FEATURE_SCHEMA, OBS_SCHEMA, ts
 
@@ -49,3 +51,15 @@ def test_features_and_signals(spark):
     signals = upsert.signals_from_features(df)
     row = holds(upsert.signal_upsert, signals, [tuple(r) for r in signals.collect()])
     assert (row.score, row.model_version) == (3.0, "v1")
+
+
+def test_features_are_merged_by_as_many_tasks_as_the_session_shuffles_over(spark):
+    """Equal names and dates compress to almost nothing, so tasks sized by bytes would leave all rows to one."""
+    rows = spark.range(40_000).selectExpr(
+        "concat('T', id % 500) ticker", "date_add(date'2024-01-01', cast(id div 500 as int)) feature_date", "'f' feature_name",
+        "1.0D value", "date'2024-06-01' as_of_date", "date'2024-06-01' published_date", "'s' source", "'v1' source_version",
+        "timestamp'2024-06-01' ingested_at").unionByName(spark.createDataFrame([], FEATURE_SCHEMA))
+    sizes = upsert.feature_upsert(rows, ["feature_date"]).groupBy(F.spark_partition_id()).count().collect()
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sum(r["count"] for r in sizes) == 40_000
+    assert len(sizes) > tasks // 2
