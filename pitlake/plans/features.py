@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitlake import store
 from pitlake.functions.dates import as_date
 from pitlake.operators import timeseries as ts
 from pitlake.sources.feeds import EWAY_METRIC, FREIGHT_METRIC, POWER_METRIC
@@ -43,10 +44,13 @@ FANOUT_PARTS = 16
 def _copy_to_members(rows: DataFrame, members: DataFrame, basket: str, day: str) -> DataFrame:
     """Each row copied to every member of its basket. The join is on basket and a part of the
     calendar, with the member list repeated for each part, so that the copies of a basket holding
-    many companies are made by many tasks even when the list is too large to broadcast."""
+    many companies are made by many tasks even when the list is too large to broadcast.
+
+    Both sides are small beside the copies; sized by their own bytes, one task would make all of them."""
     parts = F.explode(F.sequence(F.lit(0), F.lit(FANOUT_PARTS - 1)))
-    dealt = rows.withColumn("_part", F.pmod(F.hash(day), F.lit(FANOUT_PARTS)))
-    return dealt.join(members.withColumn("_part", parts), [basket, "_part"]).drop("_part")
+    dealt = store.deal(rows.withColumn("_part", F.pmod(F.hash(day), F.lit(FANOUT_PARTS))), basket, "_part")
+    repeated = store.deal(members.withColumn("_part", parts), basket, "_part")
+    return dealt.join(repeated, [basket, "_part"]).drop("_part")
 
 
 def state_fanout(daily: DataFrame, universe: DataFrame) -> DataFrame:
