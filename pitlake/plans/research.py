@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitlake import store
 from pitlake.functions.dates import add_months_date, as_date
 from pitlake.operators.crosssection import factor_blend, ic_summary, ordered_sum, spearman
 from pitlake.operators.pit import pit_read, signal_asof_join
@@ -47,8 +48,9 @@ def factor_decay(features: DataFrame, closes: DataFrame, universe: DataFrame, st
     fwd = monthly_forward_returns(closes, universe, start, end).where("fwd_ret is not null")
     ahead = fwd.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(months)))).withColumn(
         "rebalance_date", F.add_months("rebalance_date", 1 - F.col("horizon")))
-    ic = spearman(sig.join(ahead, ["rebalance_date", "ticker"]), ["feature_name", "horizon", "rebalance_date"],
-                  "value", "fwd_ret")
+    group = ["feature_name", "horizon", "rebalance_date"]
+    pairs = sig.join(ahead, ["rebalance_date", "ticker"]).select(*group, "value", "fwd_ret")
+    ic = spearman(store.deal(pairs, *group), group, "value", "fwd_ret")
     return ic_summary(ic, ["feature_name", "horizon"]).drop("ic_ir")
 
 

@@ -132,3 +132,9 @@ def test_holdings_meet_prices_without_sending_either_to_every_task(spark):
         MONTHS[0] + dt.timedelta(days=d): round(0.9 * d, 9) for d in range(32)}
     plan = gains._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_horizons_are_ranked_by_as_many_tasks_as_the_session_shuffles_over(spark):
+    signals, closes = market()
+    plan = research.factor_decay(*tables(spark, signals, closes), MONTHS[0], MONTHS[-2])._jdf.queryExecution()
+    assert "horizon#" in next(x for x in plan.executedPlan().toString().splitlines() if "REPARTITION_BY_NUM" in x)
