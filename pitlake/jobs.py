@@ -639,7 +639,8 @@ def reports_to_backtest(spark, tables_dir, start=BACKTEST_START, end=BACKTEST_EN
     are written beside. Run again, it takes only new reports."""
     kept = store_dir or store.new_table_path(spark, "reports_to_backtest")
     ingest_range(spark, tables_dir, store_dir=kept)
-    for features in (power_features, eway_features, freight_features):
+    # A merge writes the stored features of the same months again; the daily ones, by far the most, come last.
+    for features in (eway_features, freight_features, power_features):
         features(spark, tables_dir, store_dir=kept)
     periods = store.write_table(bt.backtest_periods(
         _features(spark, tables_dir, kept), _closes(spark, tables_dir), current_listings(spark, tables_dir), start, end,
