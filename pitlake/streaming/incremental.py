@@ -70,7 +70,9 @@ MONTHLY_REACH = (0, 1, 2, 12)
 def affected_dates(writes: DataFrame, start, end) -> DataFrame:
     """(source, feature_date) whose features depend on a changed observation: days up to 392
     after a changed power day; month ends +0, +1, +2 and +12 after a changed month, for every
-    industry of that source."""
+    industry of that source. Dates are made distinct before they are spread, so that the work grows with the
+    calendar and not with the observations."""
+    writes = writes.select("source", "observation_date").distinct()
     s, e = F.lit(as_date(start)), F.lit(as_date(end))
     daily = writes.where(F.col("source") == "posoco").select(
         "source", F.explode(F.sequence("observation_date", F.date_add("observation_date", DAILY_REACH_DAYS)))
@@ -100,15 +102,17 @@ def incremental_features(spark: SparkSession, landing_dir: str, obs_schema: Stru
             return
         affected = store.write_table(affected_dates(house.changed_silver(draft), start, end), "affected_dates")
         spans = affected.groupBy("source").agg(F.min("feature_date").alias("lo"), F.max("feature_date").alias("hi"))
-        fresh = None
-        for row in spans.collect():  # at most one row per feed
-            lo = row["lo"] - dt.timedelta(days=LOOKBACK_DAYS)
-            silver = house.silver.latest(part_keys(row["source"], lo, row["hi"]), draft)
-            part = feat.run_recipe(silver.drop(PART), universe, row["source"], row["lo"], row["hi"], dt.date.today())
-            fresh = part if fresh is None else fresh.unionByName(part)
-        if fresh is not None:
-            fresh = store.write_table(fresh.join(affected, ["source", "feature_date"], "left_semi"), "fresh_features")
-            house.add_features(fresh, affected, batch_id, n_in, fresh.count(), keep_equal=True)
+        needed = {row: part_keys(row["source"], row["lo"] - dt.timedelta(days=LOOKBACK_DAYS), row["hi"])
+                  for row in spans.collect()}  # at most one row per feed
+        if needed:
+            silver = house.silver.latest([part for parts in needed.values() for part in parts], draft)
+            fresh = None
+            for row, parts in needed.items():
+                part = feat.run_recipe(silver.where(F.col(PART).isin(parts)).drop(PART), universe, row["source"],
+                                       row["lo"], row["hi"], dt.date.today())
+                fresh = part if fresh is None else fresh.unionByName(part)
+            fresh = fresh.join(F.broadcast(affected), ["source", "feature_date"], "left_semi")
+            house.add_features(fresh, affected, batch_id, n_in, keep_equal=True)
         house.silver.record(draft, batch_id, n_in)
 
     _run(obs, handle, checkpoint)

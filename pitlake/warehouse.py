@@ -118,14 +118,17 @@ class StateTable:
     def draft(self, rows: DataFrame, part: Column, merge: Callable[[DataFrame], DataFrame],
               batch_id: int = 0) -> Draft | None:
         """``rows`` merged with the partitions they touch, not yet recorded; None without rows. ``part`` gives
-        a row's partition from its key; ``merge`` takes stored and new rows together to one row per key."""
+        a row's partition from its key; ``merge`` takes stored and new rows together to one row per key.
+
+        Merged rows are brought together by partition before they are written: tasks that each held some rows
+        of every partition would write as many small files as there are tasks times partitions."""
         touched = distinct_parts(rows, part)
         if not touched:
             return None
         stored = self.latest(touched)
         if stored is not None:
             rows = stored.drop(PART).unionByName(rows, allowMissingColumns=True)
-        return self.write(merge(rows).withColumn(PART, part), touched, batch_id)
+        return self.write(merge(rows).withColumn(PART, part).hint("rebalance", F.col(PART)), touched, batch_id)
 
     def merge(self, rows: DataFrame, part: Column, merge: Callable[[DataFrame], DataFrame], batch_id: int = 0,
               input_rows: int | None = None) -> None:
@@ -147,23 +150,28 @@ def month_key(date: str) -> Column:
 VINTAGE_KEYS = ["feature_name", "feature_date", "ticker", "published_date"]
 
 
+TICKER_SHARES = 8
+DATED = ["value", "as_of_date", "ingested_at"]
+
+
 def merge_vintages(rows: DataFrame) -> DataFrame:
-    """Feature vintages merged like :func:`pitlake.operators.upsert.feature_upsert`. ``current`` marks
-    what the last computation of a date gave; earlier publications stay for point-in-time reads."""
-    return upsert.merge_writes(
-        rows, keys=VINTAGE_KEYS,
-        latest=["value", "as_of_date", "ingested_at", "current"], first=["source", "source_version"],
-        order=["ingested_at", "value", "as_of_date", "current"], dealt_by=["feature_name", "feature_date"])
+    """Feature vintages merged like :func:`pitlake.operators.upsert.feature_upsert`, with their partition.
+    ``current`` marks what the last computation of a date gave; earlier publications stay for point-in-time reads.
 
+    A stored row that is computed again carries what it held in ``known``. If the new value equals that, the row
+    keeps its dates. Sums taken in another order may differ in their last digits and still count as equal.
 
-def _as_first_written(rows: DataFrame, current: DataFrame) -> DataFrame:
-    """``rows``, where those that repeat a current row are that row. Sums taken in another order may
-    differ in their last digits and still count as equal."""
-    kept = ["value", "as_of_date", "ingested_at"]
-    both = rows.join(current.select(*VINTAGE_KEYS, F.struct(*kept).alias("_known")), VINTAGE_KEYS, "left")
-    same = F.abs(F.col("_known.value") - F.col("value")) <= 1e-12 * F.greatest(F.abs("value"), F.lit(1.0))
-    return both.select(*[F.when(same, F.col(f"_known.{c}")).otherwise(F.col(c)).alias(c) if c in kept else c
-                         for c in rows.columns])
+    Rows are shuffled once, by month and a share of the companies: a month is merged and written by up to
+    TICKER_SHARES tasks, however many tasks the session shuffles over."""
+    share = F.pmod(F.hash("ticker"), F.lit(TICKER_SHARES))
+    merged = upsert.merge_writes(
+        rows.withColumn(PART, month_key("feature_date")).withColumn("_share", share),
+        keys=[PART, "_share", *VINTAGE_KEYS],
+        latest=[*DATED, "current"], first=["source", "source_version", "known"],
+        order=["ingested_at", "value", "as_of_date", "current"], dealt_by=[PART, "_share"])
+    same = F.col("current") & (F.abs(F.col("known.value") - F.col("value")) <= 1e-12 * F.greatest(F.abs("value"), F.lit(1.0)))
+    return merged.select(*[F.when(same, F.col(f"known.{c}")).otherwise(F.col(c)).alias(c) if c in DATED else c
+                           for c in merged.columns if c not in ("_share", "known")])
 
 
 class Warehouse:
@@ -203,23 +211,28 @@ class Warehouse:
         return after.select(told) if before is None else after.select(told).subtract(before.select(told))
 
     def add_features(self, rows: DataFrame, computed: DataFrame, batch_id: int = 0, input_rows: int | None = None,
-                     feature_rows: int | None = None, keep_equal: bool = False) -> None:
+                     keep_equal: bool = False) -> None:
         """Merges freshly computed feature rows. ``computed`` lists the (source, feature_date) they
         were computed for: what an earlier run gave there is no longer current. With ``keep_equal``, rows
-        that only repeat what is current keep the dates they were first written with."""
-        part = month_key("feature_date")
+        that only repeat what is current keep the dates they were first written with. ``rows`` are
+        read once; the log tells how many there were."""
         now = dt.datetime.now(dt.timezone.utc)
-        rows = rows.withColumn("ingested_at", F.lit(now)).withColumn("current", F.lit(True))
-        touched = distinct_parts(computed, part)
+        held = F.struct(*DATED)
+        rows = rows.withColumn("ingested_at", F.lit(now)).withColumn("current", F.lit(True)).withColumn(
+            "known", F.when(F.lit(False), held))
+        touched = distinct_parts(computed, month_key("feature_date"))
+        again = F.broadcast(computed.select("source", "feature_date").distinct().withColumn("_again", F.lit(True)))
         stored = self.features.latest(touched)
         if stored is not None:
-            if keep_equal:
-                rows = _as_first_written(rows, stored.where("current"))
-            again = computed.select("source", "feature_date").distinct().withColumn("_again", F.lit(True))
+            redone = F.col("_again").isNotNull()
             stored = (stored.drop(PART).join(again, ["source", "feature_date"], "left")
-                      .withColumn("current", F.col("current") & F.col("_again").isNull()).drop("_again"))
+                      .withColumn("known", F.when(F.lit(keep_equal) & redone & F.col("current"), held))
+                      .withColumn("current", F.col("current") & ~redone).drop("_again"))
             rows = stored.unionByName(rows, allowMissingColumns=True)
-        self.features.commit(merge_vintages(rows).withColumn(PART, part), touched, batch_id, input_rows, feature_rows)
+        if touched:
+            draft = self.features.write(merge_vintages(rows), touched, batch_id)
+            given = self.features.latest(touched, draft).where("current").join(again, ["source", "feature_date"], "left_semi")
+            self.features.record(draft, batch_id, input_rows, given.count())
 
     def add_signals(self, writes: DataFrame) -> None:
         self.signals.merge(writes, month_key("signal_date"), upsert.signal_upsert)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pitlake import jobs
-from pitlake.warehouse import Warehouse
+from pitlake.warehouse import TICKER_SHARES, Warehouse
 from tests.builders import D, FEATURE_SCHEMA, FILE_SCHEMA, report_file, ts
 
 
@@ -50,6 +50,28 @@ def test_new_publication_keeps_the_old_vintage(spark, tmp_path):
     assert compute() == [(1.0, early, False), (2.0, late, False)]  # the date no longer gives a value
 
 
+def test_a_month_is_written_by_few_tasks_and_equal_rows_keep_their_dates(spark, tmp_path):
+    house = Warehouse(spark, str(tmp_path))
+    days = [D("2024-01-01") + dt.timedelta(days=i) for i in range(60)]
+    computed = spark.createDataFrame([("s", day) for day in days], "source string, feature_date date")
+
+    def compute(run, changed):
+        rows = [(f"T{t}", day, "f", changed if t == 0 else 1.0, D(run), day, "s", "v1", ts(run)) for day in days for t in range(40)]
+        house.add_features(spark.createDataFrame(rows, FEATURE_SCHEMA).drop("ingested_at"), computed, keep_equal=True)
+        return {(r.ticker == "T0", r.value, str(r.as_of_date), r.current) for r in house.features.latest().collect()}
+
+    tasks = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        assert compute("2024-03-01", 1.0) == {(True, 1.0, "2024-03-01", True), (False, 1.0, "2024-03-01", True)}
+        assert compute("2024-03-05", 2.0) == {(True, 2.0, "2024-03-05", True), (False, 1.0, "2024-03-01", True)}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", tasks)
+    for version in (tmp_path / "features").glob("v-*"):
+        assert len(list(version.glob("*/*.parquet"))) <= 2 * TICKER_SHARES  # January and February
+    assert {r.feature_rows for r in house.features.log().collect()} == {60 * 40}
+
+
 def test_kept_payloads_change_only_where_files_are_new(spark, tmp_path):
     def land(*files):
         spark.createDataFrame(list(files), FILE_SCHEMA).write.mode("overwrite").parquet(f"{tmp_path}/in/report_files.parquet")
