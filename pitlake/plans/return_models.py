@@ -15,13 +15,13 @@ from multiprocessing.pool import ThreadPool
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlake import store
 from pitlake.operators.crosssection import spearman
-from pitlake.operators.regression import least_squares
+from pitlake.operators.regression import moments, pooled, solve
 from pitlake.plans.premia import CONSTANT, standings
 from pitlake.plans.research import monthly_forward_returns
 
@@ -44,22 +44,35 @@ def standings_and_returns(features: DataFrame, closes: DataFrame, universe: Data
     return store.write_table(pairs, "standings_and_returns")
 
 
+def tree_at_depths(model: DecisionTreeRegressionModel, inputs: list[str], depths: tuple[int, ...]) -> list[Column]:
+    """What the tree predicts from the columns ``inputs`` when cut off at each of ``depths``. Trees grow level by
+    level, so a deep tree cut off at a depth is the tree that would have been grown to that depth."""
+    def rule(node, depth: int) -> str:
+        if depth == 0 or node.getClass().getSimpleName() == "LeafNode":
+            return f"double('{node.prediction()!r}')"
+        split = node.split()
+        return (f"if({inputs[split.featureIndex()]} <= double('{split.threshold()!r}'), "
+                f"{rule(node.leftChild(), depth - 1)}, {rule(node.rightChild(), depth - 1)})")
+
+    root = model._call_java("rootNode")
+    return [F.expr(rule(root, depth)) for depth in depths]
+
+
 def tree_predictions(pairs: DataFrame, inputs: list[str], months: list) -> DataFrame:
     """``month, ticker, y, depth, trees``: every month from the FIRST_TRIAL-th on, predicted at every depth
-    from the months before it."""
-    rows = store.checkpoint(VectorAssembler(inputCols=inputs, outputCol="x").transform(pairs)
-                            .select("month", "ticker", "y", "x"))
+    from the months before it. One tree a month is grown, to the greatest depth."""
+    rows = store.checkpoint(VectorAssembler(inputCols=inputs, outputCol="x").transform(pairs).select("month", "y", "x"))
 
-    def predict(task: tuple) -> DataFrame:
-        month, depth = task
-        model = DecisionTreeRegressor(featuresCol="x", labelCol="y", predictionCol="trees", maxDepth=depth, maxBins=BINS,
+    def predict(month) -> DataFrame:
+        model = DecisionTreeRegressor(featuresCol="x", labelCol="y", maxDepth=max(DEPTHS), maxBins=BINS,
                                       seed=1).fit(rows.where(F.col("month") < F.lit(month)))
-        return model.transform(rows.where(F.col("month") == F.lit(month))).select(
-            "month", "ticker", "y", F.lit(depth).alias("depth"), "trees")
+        each = F.explode(F.array(*[F.struct(F.lit(depth).alias("depth"), trees.alias("trees"))
+                                   for depth, trees in zip(DEPTHS, tree_at_depths(model, inputs, DEPTHS))]))
+        return pairs.where(F.col("month") == F.lit(month)).select("month", "ticker", "y", each.alias("_t")).select(
+            "month", "ticker", "y", "_t.depth", "_t.trees")
 
-    tasks = [(m, d) for m in months[FIRST_TRIAL:] for d in DEPTHS]
     with ThreadPool(FITS_AT_ONCE) as pool:
-        parts = pool.map(inheritable_thread_target(pairs.sparkSession)(predict), tasks)
+        parts = pool.map(inheritable_thread_target(pairs.sparkSession)(predict), months[FIRST_TRIAL:])
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -95,9 +108,11 @@ def compare_return_models(features: DataFrame, closes: DataFrame, universe: Data
         return nothing
 
     later = F.explode(F.filter(F.array(*map(F.lit, tests)), lambda t: t > F.col("month")))
-    known = pairs.withColumn("test_month", later)
-    means = known.groupBy("test_month").agg(F.count("*").alias("n_train"), F.avg("y").alias("mean"))
-    lines = least_squares(known, ["test_month"], "y", inputs, len(inputs) + 1)
+    # Each month is summed up once; what was known at a later month is put together from those sums.
+    by_month = store.checkpoint(moments(pairs, ["month"], "y", inputs))
+    known = store.checkpoint(pooled(by_month.withColumn("test_month", later), ["test_month"], len(inputs)))
+    means = known.select("test_month", F.col("_n").alias("n_train"), F.col("_y").alias("mean"))
+    lines = solve(known, ["test_month"], inputs, len(inputs) + 1)
     linear = F.col(f"line.{CONSTANT}")
     for x in inputs:
         linear = linear + F.col(f"line.{x}") * F.col(f"p.{x}")

@@ -8,7 +8,10 @@ import random
 import numpy as np
 import pytest
 
-from pitlake.plans.return_models import compare_return_models
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import DecisionTreeRegressor
+
+from pitlake.plans.return_models import compare_return_models, tree_at_depths
 from tests.builders import CLOSE_SCHEMA, FEATURE_SCHEMA, listings, ts
 
 MONTHS = [dt.date(2024, m, 1) for m in range(1, 11)]
@@ -72,3 +75,16 @@ def test_too_few_months(spark):
     feats, closes, _ = market(5)
     assert compared(spark, feats, closes, end=MONTHS[5]) == {}
     assert compared(spark, [], closes) == {}
+
+
+def test_a_deep_tree_cut_off_is_the_shallow_tree(spark):
+    rng = random.Random(2)
+    rows = [(x := rng.gauss(0, 1), z := rng.gauss(0, 1), abs(x) + 0.3 * z * z + rng.gauss(0, 0.1)) for _ in range(400)]
+    df = VectorAssembler(inputCols=["x0", "x1"], outputCol="x").transform(spark.createDataFrame(rows, "x0 double, x1 double, y double"))
+
+    def grown(depth):
+        return DecisionTreeRegressor(featuresCol="x", labelCol="y", maxDepth=depth, maxBins=64, seed=1).fit(df)
+
+    for depth, cut in zip((1, 3, 6), tree_at_depths(grown(6), ["x0", "x1"], (1, 3, 6))):
+        for r in grown(depth).transform(df).select("prediction", cut.alias("cut")).collect():
+            assert r.cut == pytest.approx(r.prediction, rel=1e-12)
