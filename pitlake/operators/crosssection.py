@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitlake import store
 from pitlake.operators.timeseries import zscore
 
 LONG_PCT = 0.7
@@ -113,9 +114,9 @@ def ordered_sum(name: str, value: Column) -> Column:
 def factor_blend(panel: DataFrame, weights: Mapping[str, float], date_col: str = "feature_date",
                  name_col: str = "feature_name") -> DataFrame:
     """score = sum of weight * z per date and ticker, z taken across tickers per date and
-    feature; repeated values are averaged first, unweighted features add 0."""
+    feature; repeated values are averaged first, unweighted features add 0. Scores come out shuffled by ticker."""
     lookup = weight_lookup(weights)
     folded = panel.groupBy(date_col, "ticker", name_col).agg(F.avg("value").alias("value"))
     z = folded.withColumn("z", zscore("value", date_col, name_col))
     w = F.try_element_at(lookup, F.col(name_col))
-    return z.groupBy(date_col, "ticker").agg(ordered_sum(name_col, w * F.col("z")).alias("score"))
+    return store.deal(z, "ticker").groupBy(date_col, "ticker").agg(ordered_sum(name_col, w * F.col("z")).alias("score"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pitlake import store
 from pitlake.functions.dates import add_months_date, as_date
 from pitlake.operators.crosssection import factor_blend, ic_summary, ordered_sum, spearman
-from pitlake.operators.pit import pit_read, signal_asof_join
+from pitlake.operators.pit import pit_read, signal_asof_join, visible
 from pitlake.operators.timeseries import zscore
 from pitlake.sources.prices import forward_returns, price_asof_dates, price_asof_monthly, price_panel
 
@@ -76,27 +76,33 @@ def multifactor_ic(features: DataFrame, closes: DataFrame, universe: DataFrame,
     prices from ``start`` to ``end`` + 40 days.
     """
     weights = weights or {f: 1.0 for f in HEADLINE_FACTORS}
-    pit = pit_read(features, end, list(weights), start, end)
-    scores = factor_blend(pit, weights)
-    ic = _blend_ic_by_date(scores, closes, universe, start, as_date(end) + dt.timedelta(days=PRICE_SLACK_DAYS))
+    public = visible(features, end, list(weights), start, end)
+    # Few writes repeat a key, so the rows themselves are shuffled: smaller than partly merged vintages.
+    vintages = store.deal(public, "ticker", "feature_date", "feature_name")
+    scores = factor_blend(pit_read(vintages, end), weights)
+    ic = _blend_ic_by_date(scores, public.select(F.col("feature_date").alias("date")).distinct(), closes, universe,
+                           start, as_date(end) + dt.timedelta(days=PRICE_SLACK_DAYS))
     return ic_summary(ic, [])
 
 
-def _blend_ic_by_date(scores: DataFrame, closes: DataFrame, universe: DataFrame, price_start,
+def _blend_ic_by_date(scores: DataFrame, dates: DataFrame, closes: DataFrame, universe: DataFrame, price_start,
                       price_end) -> DataFrame:
-    # The next scored date of each date. The distinct dates form a calendar, bounded by days.
-    dates = scores.select(F.col("feature_date").alias("date")).distinct()
-    nxt = dates.withColumn("next_date", F.lead("date").over(Window.orderBy("date")))
-    scored = scores.join(nxt, scores.feature_date == nxt.date).select("ticker", "date", "next_date", "score")
+    """IC of the scores on each of ``dates``, all that have one, with the returns to the next of them.
+
+    Scores and closes are both shuffled by company, and stay so until its returns are known. Either has at most
+    one row per company and day, so no company holds many."""
+    # The dates form a calendar, bounded by days.
+    calendar = dates.withColumn("next_date", F.lead("date").over(Window.orderBy("date")))
+    scored = scores.withColumnRenamed("feature_date", "date").join(F.broadcast(calendar), "date")
     scored = scored.join(universe.select("ticker"), "ticker", "left_semi")
-    panel = price_panel(closes, universe, price_start, price_end)
-    probes = scored.select("ticker", "date").unionByName(
-        scored.where(F.col("next_date").isNotNull()).select("ticker", F.col("next_date").alias("date"))
-    ).distinct()
-    px = price_asof_dates(panel, probes).select("ticker", "date", "close")
-    now = px.withColumnRenamed("close", "_c0")
-    later = px.withColumnRenamed("date", "next_date").withColumnRenamed("close", "_c1")
-    joined = scored.join(now, ["ticker", "date"], "left").join(later, ["ticker", "next_date"], "left")
-    fwd = F.when(F.col("_c0") != 0, F.col("_c1") / F.col("_c0") - 1)
-    pairs = joined.select("date", "ticker", "score", fwd.alias("fwd_ret"))
-    return spearman(pairs, ["date"], "score", "fwd_ret")
+    # The close on the next date is needed even where the company has no score then.
+    company = Window.partitionBy("ticker").orderBy("date")
+    gap = ~F.col("next_date").eqNullSafe(F.lead("date").over(company))
+    asked = scored.withColumn("days", F.when(gap, F.array("date", "next_date")).otherwise(F.array("date"))).select(
+        "ticker", "date", "score", F.explode("days").alias("day"))
+    probes = asked.select("ticker", F.col("day").alias("date"),
+                          F.when(F.col("day") == F.col("date"), F.col("score")).alias("score"))
+    panel = store.deal(price_panel(closes, universe, price_start, price_end), "ticker")
+    px = price_asof_dates(panel, probes)
+    fwd = F.when(F.col("close") != 0, F.lead("close").over(company) / F.col("close") - 1)
+    return spearman(px.select("date", "score", fwd.alias("fwd_ret")), ["date"], "score", "fwd_ret")

@@ -83,15 +83,18 @@ def forward_returns(asof: DataFrame) -> DataFrame:
 
 
 def price_asof_dates(panel: DataFrame, probes: DataFrame) -> DataFrame:
-    """Last close on or before each (ticker, date) probe, for arbitrary probe dates.
+    """Last close on or before each (ticker, date) probe, for arbitrary probe dates. Other columns of
+    ``probes`` are kept.
 
     Probe rows are unioned with price rows and a running last non-null close is taken per
     ticker in date order; probes sort after prices of the same day.
     """
     prices = panel.select("ticker", "date", F.lit(0).alias("_probe"), F.struct("date", "close").alias("_px"))
-    asks = probes.select("ticker", "date", F.lit(1).alias("_probe"), F.lit(None).cast("struct<date:date,close:double>").alias("_px"))
+    more = [c for c in probes.columns if c not in ("ticker", "date")]
+    asks = probes.select("ticker", "date", *more, F.lit(1).alias("_probe"),
+                         F.lit(None).cast("struct<date:date,close:double>").alias("_px"))
     w = (Window.partitionBy("ticker").orderBy("date", "_probe")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    both = prices.unionByName(asks).withColumn("_px", F.last("_px", ignorenulls=True).over(w))
+    both = prices.unionByName(asks, allowMissingColumns=True).withColumn("_px", F.last("_px", ignorenulls=True).over(w))
     return both.where("_probe = 1").select("ticker", "date", F.col("_px.date").alias("price_date"),
-                                           F.col("_px.close").alias("close"))
+                                           F.col("_px.close").alias("close"), *more)
