@@ -39,21 +39,24 @@ def percentile_rank(signals: DataFrame, group: Sequence[str], value: str = "sign
                   .withColumn("n_signals", F.count(F.lit(1)).over(w))
 
 
-def long_short_weights(ranked: DataFrame, group: Sequence[str]) -> DataFrame:
+def long_short_weights(ranked: DataFrame, group: Sequence[str], keep_small: bool = False) -> DataFrame:
     """On groups with 5+ signals: pct >= 0.7 shares +0.5, pct <= 0.3 shares -0.5, others 0.
 
-    Legs are not rescaled, so ties can empty one leg or both.
+    Legs are not rescaled, so ties can empty one leg or both. Groups with fewer signals are left out, or
+    with ``keep_small`` get null weights.
     """
     w = Window.partitionBy(*group)
     is_long = F.col("pct") >= F.lit(LONG_PCT)
     is_short = F.col("pct") <= F.lit(SHORT_PCT)
     n_long = F.sum(is_long.cast("int")).over(w)
     n_short = F.sum(is_short.cast("int")).over(w)
-    traded = ranked.where(F.col("n_signals") >= MIN_SIGNALS)
+    traded = F.col("n_signals") >= MIN_SIGNALS
     weight = (F.when(is_long, F.lit(LEG_WEIGHT) / n_long)
               .when(is_short, F.lit(-LEG_WEIGHT) / n_short)
               .otherwise(F.lit(0.0)))
-    return traded.withColumn("weight", weight)
+    if keep_small:
+        return ranked.withColumn("weight", F.when(traded, weight))
+    return ranked.where(traded).withColumn("weight", weight)
 
 
 def spearman(pairs: DataFrame, group: Sequence[str], x: str, y: str,

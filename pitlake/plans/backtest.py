@@ -68,26 +68,23 @@ def periods_of_signals(signals: DataFrame, factor_list: DataFrame, closes: DataF
     t1, tn = dates[0], dates[-1]
     spine = factor_list.withColumn("period_start", F.explode(month_firsts(t1, dates[-2])))
 
-    ranked = percentile_rank(signals, ["factor", "period_start"])
-    weights = long_short_weights(ranked, ["factor", "period_start"]).select(
-        "factor", "period_start", "ticker", "weight")
-
     panel_px = price_panel(closes, universe, t1, tn)
     fwd = forward_returns(price_asof_monthly(panel_px, universe, t1, tn, since=t1))
     fwd = fwd.withColumnRenamed("rebalance_date", "period_start")
 
     # One row per factor, period and company with a signal: the table every output below is
     # aggregated from. It is small next to the feature and price inputs, so it is
-    # materialised once instead of re-deriving those inputs for each aggregate.
-    book = (ranked.join(weights, ["factor", "period_start", "ticker"], "left")
-            .join(fwd, ["period_start", "ticker"], "left")
-            .select("factor", "period_start", "ticker", "signal", "n_signals", "weight", "fwd_ret"))
+    # materialised once instead of re-deriving those inputs for each aggregate. Returns are joined
+    # first, so that ranks, weights and everything after need each factor's period together only once.
+    ranked = percentile_rank(signals.join(fwd, ["period_start", "ticker"], "left"), ["factor", "period_start"])
+    book = long_short_weights(ranked, ["factor", "period_start"], keep_small=True).select(
+        "factor", "period_start", "ticker", "signal", "n_signals", "weight", "fwd_ret")
     book = store.checkpoint(book)
 
     per_period = book.groupBy("factor", "period_start").agg(
         F.count(F.lit(1)).alias("n_signals"),
         F.sum(F.col("weight") * F.coalesce(F.col("fwd_ret"), F.lit(0.0))).alias("gross"))
-    ic = spearman(book, ["factor", "period_start"], "signal", "fwd_ret").drop("n_pairs")
+    ic = spearman(store.deal(book, "factor", "period_start"), ["factor", "period_start"], "signal", "fwd_ret").drop("n_pairs")
     turnover = _turnover(book.where(F.col("weight").isNotNull()))
 
     out = (spine.join(per_period, ["factor", "period_start"], "left")
@@ -128,7 +125,9 @@ def _turnover(weights: DataFrame) -> DataFrame:
     """
     periods = weights.select("factor", "period_start").distinct()
     seq = periods.withColumn("seq", F.row_number().over(Window.partitionBy("factor").orderBy("period_start")))
-    w = weights.join(seq, ["factor", "period_start"]).select("factor", "ticker", "seq", "weight")
+    # One row per factor and month, whatever the number of companies. Weights of zero change nothing.
+    held = weights.where("weight != 0").join(F.broadcast(seq), ["factor", "period_start"])
+    w = store.deal(held.select("factor", "ticker", "seq", "weight"), "factor", "ticker")
     cur = w.select("factor", "ticker", "seq", F.col("weight").alias("_cur"), F.lit(0.0).alias("_prev"))
     prev = w.select("factor", "ticker", (F.col("seq") + 1).alias("seq"), F.lit(0.0).alias("_cur"),
                     F.col("weight").alias("_prev"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,3 +64,20 @@ def test_readiness_reports_first_failure(spark):
     assert not bad.ready and bad.reason == "too_few_dates"
     with pytest.raises(ValueError):
         bt.require_ready(bt.backtest_readiness(feats, closes, uni, "missing", "2025-01-01", "2025-06-01"))
+
+
+def test_signals_are_read_once_and_small_periods_carry_no_weights(spark, monkeypatch):
+    """Five companies trade in January and March; February has four, so March's trades start from January's."""
+    rows = [("f", D(month), f"C{i}", float(i if month != "2025-03-01" else -i))
+            for month, n in (("2025-01-01", 5), ("2025-02-01", 4), ("2025-03-01", 5)) for i in range(n)]
+    closes = spark.createDataFrame([(D("2025-01-01"), f"C{i}.NS", 5.0, None) for i in range(5)], CLOSE_SCHEMA)
+    books, checkpoint = [], bt.store.checkpoint
+    monkeypatch.setattr(bt.store, "checkpoint", lambda df: checkpoint(books.append(df) or df))
+    out = bt.periods_of_signals(
+        spark.createDataFrame(rows, "factor string, period_start date, ticker string, signal double"),
+        spark.createDataFrame([("f",)], "factor string"), closes,
+        listings(spark, [(f"C{i}", "C", "S", "T") for i in range(5)]), "2025-01-01", "2025-04-01")
+    got = {r.period_start.month: (r.n_signals, round(r.turnover, 9), r.gross, r.ic) for r in out.collect()}
+    assert got == {1: (5, 1.0, 0.0, None), 2: (4, 0.0, 0.0, None), 3: (5, 2.0, 0.0, None)}
+    plan = books[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"LogicalRDD \[factor.*signal", plan)) == 1
