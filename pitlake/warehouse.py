@@ -154,21 +154,29 @@ TICKER_SHARES = 8
 DATED = ["value", "as_of_date", "ingested_at"]
 
 
+def _own_write() -> Column:
+    """The write that a feature row's own columns tell of; every row is current when it is written."""
+    return F.struct("ingested_at", "value", "as_of_date", F.lit(True).alias("current"))
+
+
 def merge_vintages(rows: DataFrame) -> DataFrame:
     """Feature vintages merged like :func:`pitlake.operators.upsert.feature_upsert`, with their partition.
     ``current`` marks what the last computation of a date gave; earlier publications stay for point-in-time reads.
 
-    A stored row that is computed again carries what it held in ``known``. If the new value equals that, the row
+    What a stored row held that is computed ``again`` is its ``known`` value. If the new value equals that, the row
     keeps its dates. Sums taken in another order may differ in their last digits and still count as equal.
 
     Rows are shuffled once, by month and a share of the companies: a month is merged and written by up to
-    TICKER_SHARES tasks, however many tasks the session shuffles over."""
+    TICKER_SHARES tasks, however many tasks the session shuffles over. What repeats a row's own columns, its known
+    value and mostly its first write, is added after that."""
     share = F.pmod(F.hash("ticker"), F.lit(TICKER_SHARES))
+    dealt = store.deal(rows.withColumn(PART, month_key("feature_date")).withColumn("_share", share), PART, "_share")
     merged = upsert.merge_writes(
-        rows.withColumn(PART, month_key("feature_date")).withColumn("_share", share),
+        dealt.withColumn("known", F.when(F.col("again"), F.struct(*DATED))).drop("again")
+        .withColumn("first_write", F.coalesce("first_write", _own_write())),
         keys=[PART, "_share", *VINTAGE_KEYS],
         latest=[*DATED, "current"], first=["source", "source_version", "known"],
-        order=["ingested_at", "value", "as_of_date", "current"], dealt_by=[PART, "_share"])
+        order=["ingested_at", "value", "as_of_date", "current"])
     same = F.col("current") & (F.abs(F.col("known.value") - F.col("value")) <= 1e-12 * F.greatest(F.abs("value"), F.lit(1.0)))
     return merged.select(*[F.when(same, F.col(f"known.{c}")).otherwise(F.col(c)).alias(c) if c in DATED else c
                            for c in merged.columns if c not in ("_share", "known")])
@@ -217,18 +225,18 @@ class Warehouse:
         that only repeat what is current keep the dates they were first written with. ``rows`` are
         read once; the log tells how many there were."""
         now = dt.datetime.now(dt.timezone.utc)
-        held = F.struct(*DATED)
-        rows = rows.withColumn("ingested_at", F.lit(now)).withColumn("current", F.lit(True)).withColumn(
-            "known", F.when(F.lit(False), held))
+        rows = (rows.withColumn("ingested_at", F.lit(now)).withColumn("current", F.lit(True))
+                .withColumn("again", F.lit(False)).withColumn("first_write", F.when(F.lit(False), _own_write())))
         touched = distinct_parts(computed, month_key("feature_date"))
         again = F.broadcast(computed.select("source", "feature_date").distinct().withColumn("_again", F.lit(True)))
         stored = self.features.latest(touched)
         if stored is not None:
             redone = F.col("_again").isNotNull()
             stored = (stored.drop(PART).join(again, ["source", "feature_date"], "left")
-                      .withColumn("known", F.when(F.lit(keep_equal) & redone & F.col("current"), held))
+                      .withColumn("again", F.lit(keep_equal) & redone & F.col("current"))
+                      .withColumn("first_write", F.when(F.col("first_write") != _own_write(), F.col("first_write")))
                       .withColumn("current", F.col("current") & ~redone).drop("_again"))
-            rows = stored.unionByName(rows, allowMissingColumns=True)
+            rows = stored.unionByName(rows)
         if touched:
             draft = self.features.write(merge_vintages(rows), touched, batch_id)
             given = self.features.latest(touched, draft).where("current").join(again, ["source", "feature_date"], "left_semi")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pitlake import jobs
+from pitlake import jobs, store
 from pitlake.warehouse import TICKER_SHARES, Warehouse
 from tests.builders import D, FEATURE_SCHEMA, FILE_SCHEMA, report_file, ts
 
@@ -72,6 +72,24 @@ def test_a_month_is_written_by_few_tasks_and_equal_rows_keep_their_dates(spark,
     assert {r.feature_rows for r in house.features.log().collect()} == {60 * 40}
 
 
+def test_what_a_row_says_already_is_not_shuffled_twice(spark, tmp_path, monkeypatch):
+    """Of two companies computed three times, one changes in the second run."""
+    shuffled, deal = [], store.deal
+    monkeypatch.setattr(store, "deal", lambda df, *keys: deal(shuffled.append(df) or df, *keys))
+    house, day = Warehouse(spark, str(tmp_path)), D("2024-01-31")
+    computed = spark.createDataFrame([("s", day)], "source string, feature_date date")
+    for run, value in (("2024-03-01", 1.0), ("2024-03-02", 2.0), ("2024-03-03", 2.0)):
+        rows = [(t, day, "f", v, D(run), day, "s", "v1", ts(run)) for t, v in (("AAA", 1.0), ("BBB", value), ("CCC", None))]
+        house.add_features(spark.createDataFrame(rows, FEATURE_SCHEMA).drop("ingested_at"), computed, keep_equal=True)
+    sent = shuffled[-1]
+    assert "known" not in sent.columns
+    assert {r.ticker for r in sent.where("first_write is not null").collect()} == {"BBB", "CCC"}  # without a value, nothing is equal
+    got = {r.ticker: (r.value, str(r.as_of_date), r.first_write.value, str(r.first_write.as_of_date), r.first_write.current)
+           for r in house.features.latest().collect()}
+    assert got == {"AAA": (1.0, "2024-03-01", 1.0, "2024-03-01", True), "BBB": (2.0, "2024-03-02", 1.0, "2024-03-01", True),
+                   "CCC": (None, "2024-03-03", None, "2024-03-01", True)}
+
+
 def test_kept_payloads_change_only_where_files_are_new(spark, tmp_path):
     def land(*files):
         spark.createDataFrame(list(files), FILE_SCHEMA).write.mode("overwrite").parquet(f"{tmp_path}/in/report_files.parquet")
